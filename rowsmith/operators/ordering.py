@@ -173,12 +173,14 @@ def global_row_number(df: DataFrame, order, name: str = "rownum",
 
 def global_running_sum(df: DataFrame, order, value: str, name: str,
                        rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
-    """Running sum of ``value`` over rows in ``order``, row by row."""
+    """Running sum of ``value`` over rows in ``order``, row by row (NULL until a value is seen)."""
     b = bucketize(df, order, rows_per_bucket)
-    totals = {r[0]: r[1] for r in b.df.groupBy("_bucket").agg(F.sum(value)).collect()}
+    stats = {r[0]: (r[1], r[2]) for r in b.df.groupBy("_bucket").agg(F.sum(value), F.count(value)).collect()}
     frame = b.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(value).over(frame)
-    return b.df.withColumn(name, b.prefix(totals) + running).drop("_bucket")
+    running = F.coalesce(F.sum(value).over(frame), F.lit(0))
+    seen = b.prefix({k: v[1] for k, v in stats.items()}) + F.count(value).over(frame)
+    total = b.prefix({k: v[0] for k, v in stats.items()}) + running
+    return b.df.withColumn(name, F.when(seen > 0, total)).drop("_bucket")
 
 
 def global_ranks(df: DataFrame, keys, rank: str | None = "rnk", dense: str | None = "drnk",
@@ -204,8 +206,7 @@ def global_ranks(df: DataFrame, keys, rank: str | None = "rnk", dense: str | Non
         ranked = ranked.withColumn(rank, (b.prefix({k: v[1] for k, v in stats.items()}) + before + 1)
                                    .cast("bigint"))
     ranked = ranked.drop("_bucket", "_n")
-    return df.join(ranked, on=[df[n].eqNullSafe(ranked[n]) for n in names], how="inner") \
-             .drop(*[ranked[n] for n in names])
+    return _null_safe_join(df, ranked, names)
 
 
 def ntile_of(rownum: Column, n_rows: int, tiles: int) -> Column:
@@ -279,8 +280,10 @@ def page(df: DataFrame, order, offset: int, size: int, name: str = "rownum") ->
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, names: list[str]) -> DataFrame:
-    cond = [left[n].eqNullSafe(right[n]) for n in names]
-    return left.join(right, on=cond, how="inner").drop(*[right[n] for n in names])
+    """Inner join on ``names`` where NULL matches NULL; keeps the left key columns."""
+    renamed = right.select(*[F.col(c).alias("_r_" + c) if c in names else F.col(c) for c in right.columns])
+    cond = functools.reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col("_r_" + n)) for n in names])
+    return left.join(renamed, on=cond, how="inner").drop(*["_r_" + n for n in names])
 
 
 def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str = "rownum",
