@@ -63,3 +63,10 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's intermediate tables beside the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}"
+
+
+def new_table_path(spark: SparkSession, name: str) -> str:
+    """A fresh, unused location for a table this run creates, under the shared folder."""
+    import uuid
+
+    return scratch_dir(spark, f"tables/{name}-{uuid.uuid4().hex[:12]}")
