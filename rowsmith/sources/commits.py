@@ -1,0 +1,52 @@
+"""Writing several tables as one commit that readers see whole or not at all.
+
+All outputs of a job are written under a staging folder; the commit is a
+single rename of that folder to the next version number ``v00000001`` ...
+Readers open the highest version, so they never see the new product table
+without its audit rows or the reverse.  A job that fails before the rename
+leaves only a staging folder, which readers ignore.  The rename is atomic on
+HDFS and local file systems; object stores without atomic rename need a
+table format with its own commit protocol instead.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    p, fs = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(int(n[1:]) for n in names if n.startswith("v") and n[1:].isdigit())
+
+
+def commit(spark: SparkSession, root: str, outputs: dict[str, DataFrame]) -> str:
+    """Write ``outputs`` (name -> rows) as the next version under ``root``; return its path."""
+    root = root.rstrip("/")
+    staging = f"{root}/_staging-{uuid.uuid4().hex}"
+    for name, df in outputs.items():
+        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+    number = (versions(spark, root) or [0])[-1] + 1
+    target = f"{root}/v{number:08d}"
+    src, fs = _fs(spark, staging)
+    dst, _ = _fs(spark, target)
+    if fs.exists(dst) or not fs.rename(src, dst):
+        raise RuntimeError(f"commit {target} lost to a concurrent writer; staged data left at {staging}")
+    return target
+
+
+def read_latest(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of the latest complete commit under ``root``."""
+    found = versions(spark, root)
+    if not found:
+        raise FileNotFoundError(f"no commit under {root}")
+    return spark.read.parquet(f"{root.rstrip('/')}/v{found[-1]:08d}/{name}")
