@@ -1,62 +1,82 @@
-"""Walking an adjacency-list hierarchy (id, parent) with a recursive CTE.
+"""Walking an adjacency-list hierarchy (id, parent) by pointer doubling.
 
-Spark evaluates ``WITH RECURSIVE`` level by level: each step joins the rows
-found so far to their children, so the work is one shuffled join per level
-of the tree.  Every row carries its depth and the path of ids from the start,
-and the recursion fails at ``max_depth`` levels, so a cycle in the parent
-links stops the job instead of looping.
+A recursive CTE walks the tree one level per step, a join and a job per level.
+Pointer doubling gets every node's full ancestor list in ``ceil(log2(depth))``
+rounds instead: each node keeps the ancestors it already knows (nearest
+first) and a *jump* pointer to the ancestor just beyond them; one round joins
+each node to its jump target and appends that target's list, doubling the
+distance covered.  Every round is checkpointed to the shared checkpoint folder,
+which cuts the lineage and makes the loop restartable after a lost executor.
+
+The join is on the jump target, which for late rounds is mostly the root: a
+hot key on one side only, which AQE's skew-join handling splits.  If jumps
+are still pending after the rounds needed for ``max_depth`` levels, the
+parent links contain a cycle (or a chain deeper than allowed) and the job
+fails instead of looping.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def walk_down(spark: SparkSession, edges: DataFrame, id_col: str, parent_col: str,
-              seeds: DataFrame, max_depth: int = 1000) -> DataFrame:
-    """Every node reachable downward from ``seeds`` (one ``id_col`` column).
 
-    Returns ``id_col``, ``parent_col``, ``lvl`` (0 at a seed) and ``path`` (ids
-    from the seed down to the node, both included).
+def ancestors(edges: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_000) -> DataFrame:
+    """Every node with ``ups``: its ancestors nearest first (parent, grandparent, ...).
+
+    Ancestry stops at a node whose parent is NULL or is not a node.
     """
-    previous = spark.conf.get("spark.sql.cteRecursionLevelLimit", None)
-    spark.conf.set("spark.sql.cteRecursionLevelLimit", str(max_depth))
-    try:
-        query = f"""
-        WITH RECURSIVE walk({id_col}, {parent_col}, lvl, path) AS (
-          SELECT e.{id_col}, e.{parent_col}, 0, array(e.{id_col})
-          FROM {{edges}} e LEFT SEMI JOIN {{seeds}} s ON e.{id_col} = s.{id_col}
-          UNION ALL
-          SELECT e.{id_col}, e.{parent_col}, w.lvl + 1, array_append(w.path, e.{id_col})
-          FROM {{edges}} e JOIN walk w ON e.{parent_col} = w.{id_col}
-        )
-        SELECT * FROM walk
-        """
-        out = spark.sql(query, edges=edges.select(id_col, parent_col), seeds=seeds.select(id_col))
-        # Resolve the plan now, while the depth limit is in force.
-        out.schema
-        return out
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.cteRecursionLevelLimit", previous)
-
-
-def roots(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
-    """Nodes with no parent, or whose parent is not a node."""
-    parents = edges.select(F.col(id_col).alias(parent_col))
-    return (edges.where(F.col(parent_col).isNull())
-            .unionByName(edges.where(F.col(parent_col).isNotNull()).join(parents, parent_col, "left_anti"))
-            .select(id_col))
+    nodes = edges.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
+    known = nodes.select(F.col("id").alias("parent"), F.lit(True).alias("_known"))
+    state = (nodes.join(known, "parent", "left")
+             .select("id", F.when(F.col("_known"), F.array("parent")).otherwise(F.array().cast("array<long>"))
+                     .alias("ups"),
+                     F.when(F.col("_known"), F.col("parent")).alias("jump_from"))
+             .checkpoint())
+    # jump_from is the farthest known ancestor; its own list extends ours.
+    covered = 1
+    while True:
+        state, pending = _settle(state)
+        if pending == 0:
+            return state.select(F.col("id").alias(id_col), "ups")
+        if covered > max_depth:
+            raise RuntimeError(f"hierarchy deeper than {max_depth} levels or cyclic: {pending} nodes unresolved")
+        target = state.select(F.col("id").alias("jump_from"), F.col("ups").alias("_more"),
+                              F.col("jump_from").alias("_next"))
+        state = (state.join(target, "jump_from", "left")
+                 .select("id",
+                         F.when(F.col("jump_from").isNotNull(), F.concat("ups", "_more")).otherwise(F.col("ups"))
+                         .alias("ups"),
+                         F.when(F.col("jump_from").isNotNull(), F.element_at(F.concat("ups", "_more"), -1))
+                         .alias("_last"),
+                         F.col("_next"))
+                 .select("id", "ups", F.when(F.col("_next").isNotNull(), F.col("_last")).alias("jump_from")))
+        covered *= 2
+
+
+def _settle(state: DataFrame) -> tuple[DataFrame, int]:
+    """Cache a round, count its open jumps from the cache, then checkpoint it from the cache."""
+    cached = state.persist()
+    pending = cached.where(F.col("jump_from").isNotNull()).count()
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done, pending
+
+
+def descendants_of(walked: DataFrame, id_col: str, seed: int) -> DataFrame:
+    """The seed and every node below it, with ``lvl`` = distance below the seed."""
+    pos = F.array_position("ups", F.lit(seed))
+    return (walked.where((F.col(id_col) == seed) | (pos > 0))
+            .select(id_col, F.when(F.col(id_col) == seed, F.lit(0)).otherwise(pos).cast("int").alias("lvl")))
 
 
 def subtree_sizes(walked: DataFrame, id_col: str) -> DataFrame:
-    """Number of nodes strictly below each node, from the walk's paths.
+    """Number of nodes strictly below each node that has any.
 
-    Each node contributes one count to every ancestor on its path; exploding
-    the path and counting per ancestor is combined map-side, so the root (an
-    ancestor of every node) costs one partial count per task.
+    Each node adds one to every ancestor in its list; exploding the lists and
+    counting per ancestor is combined map-side, so the root (everyone's
+    ancestor) costs one partial count per task.
     """
-    below = (walked.select(F.explode(F.slice("path", 1, F.size("path") - 1)).alias(id_col))
-             .groupBy(id_col).agg(F.count(F.lit(1)).alias("total")))
-    return below
+    return (walked.select(F.explode("ups").alias(id_col))
+            .groupBy(id_col).agg(F.count(F.lit(1)).alias("total")))

@@ -5,18 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.hierarchy import roots, subtree_sizes, walk_down
+from rowsmith.operators.hierarchy import ancestors, descendants_of, subtree_sizes
 from rowsmith.sources.tables import Tables
 
 
 def employee_subordinates(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
     """The seed employee and everyone below it, with depth below the seed."""
-    t = Tables(spark, base)
-    emps = t.read("employees", "empid", "mgrid", "firstname", "lastname")
-    seeds = spark.range(1).select(F.lit(seed).cast("bigint").alias("empid"))
-    walked = walk_down(spark, emps, "empid", "mgrid", seeds)
-    return (walked.join(emps.select("empid", "firstname", "lastname"), "empid")
-            .select("empid", "mgrid", "firstname", "lastname", F.col("lvl").cast("int").alias("lvl")))
+    emps = Tables(spark, base).read("employees", "empid", "mgrid", "firstname", "lastname")
+    below = descendants_of(ancestors(emps, "empid", "mgrid"), "empid", seed)
+    return below.join(emps, "empid").select("empid", "mgrid", "firstname", "lastname", "lvl")
 
 
 EMPLOYEE_SUBORDINATES_SQL = """
@@ -31,15 +28,15 @@ SELECT empid, mgrid, firstname, lastname, CAST(lvl AS INTEGER) AS lvl FROM r
 def employee_team_sizes(spark: SparkSession, base: str, top: int = 1) -> DataFrame:
     """Direct and total reports of every employee, and depth below employee ``top``.
 
-    One walk from every root gives each employee's path; totals count how many
-    paths pass through an employee, directs count employees naming it as manager.
+    One ancestor walk serves all three: totals count how many ancestor lists
+    name an employee, directs count employees naming it as manager, depth is
+    the employee's distance below ``top`` (NULL when ``top`` is not above it).
     """
-    t = Tables(spark, base)
-    emps = t.read("employees", "empid", "mgrid")
-    walked = walk_down(spark, emps, "empid", "mgrid", roots(emps, "empid", "mgrid"))
+    emps = Tables(spark, base).read("employees", "empid", "mgrid")
+    walked = ancestors(emps, "empid", "mgrid")
     directs = (emps.where(F.col("mgrid").isNotNull()).groupBy(F.col("mgrid").alias("empid"))
                .agg(F.count(F.lit(1)).alias("directs")))
-    depth = walked.select("empid", F.when(F.col("path")[0] == top, F.col("lvl")).cast("int").alias("depth"))
+    depth = descendants_of(walked, "empid", top).select("empid", F.col("lvl").alias("depth"))
     return (emps.select("empid")
             .join(directs, "empid", "left").join(subtree_sizes(walked, "empid"), "empid", "left")
             .join(depth, "empid", "left")

@@ -70,3 +70,16 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return scratch_dir(spark, f"tables/{name}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df):
+    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+
+    An eager checkpoint runs one job to count and another to write; caching
+    first makes the write read the cached rows.  The cache is released once
+    the checkpoint files exist, so the result depends only on those files.
+    """
+    cached = df.persist()
+    done = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return done
