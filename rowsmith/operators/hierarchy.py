@@ -32,8 +32,7 @@ def ancestors(edges: DataFrame, id_col: str, parent_col: str, max_depth: int = 1
     state = (nodes.join(known, "parent", "left")
              .select("id", F.when(F.col("_known"), F.array("parent")).otherwise(F.array().cast("array<long>"))
                      .alias("ups"),
-                     F.when(F.col("_known"), F.col("parent")).alias("jump_from"))
-             .checkpoint())
+                     F.when(F.col("_known"), F.col("parent")).alias("jump_from")))
     # jump_from is the farthest known ancestor; its own list extends ours.
     covered = 1
     while True:

@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.session import cut_lineage
+
 
 @dataclass
 class Change:
@@ -25,7 +27,7 @@ class Change:
 
     def materialize(self) -> "Change":
         """Checkpoint both outputs so writing them reuses one computation and cuts lineage."""
-        return Change(self.table.checkpoint(), self.changes.checkpoint())
+        return Change(cut_lineage(self.table), cut_lineage(self.changes))
 
 
 def _true(p: Column) -> Column:

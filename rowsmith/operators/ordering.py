@@ -27,6 +27,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowsmith.session import cut_lineage
+
 ROWS_PER_BUCKET = 8_000_000
 MAX_BUCKETS = 1024
 SAMPLE_PER_BUCKET = 40
@@ -157,15 +159,19 @@ def bucketize(df: DataFrame, order, rows_per_bucket: int = ROWS_PER_BUCKET,
     if n_rows is None:
         n_rows = df.count()
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
+    if n_buckets > 1:
+        # The sample, the per-bucket totals and the final pass all read the
+        # input; materialize it once instead of recomputing its plan three times.
+        df = cut_lineage(df)
     bounds = _choose_bounds(df, keys, n_rows, n_buckets) if n_buckets > 1 else []
     n_buckets = len(bounds) + 1
     return Bucketed(df.withColumn("_bucket", _bucket_expr(keys, bounds)), keys, n_buckets)
 
 
 def global_row_number(df: DataFrame, order, name: str = "rownum",
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int = ROWS_PER_BUCKET, n_rows: int | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` (end ``order`` with a unique column)."""
-    b = bucketize(df, order, rows_per_bucket)
+    b = bucketize(df, order, rows_per_bucket, n_rows)
     counts = {r[0]: r[1] for r in b.df.groupBy("_bucket").count().collect()}
     return (b.df.withColumn(name, (b.prefix(counts) + F.row_number().over(b.window())).cast("bigint"))
             .drop("_bucket"))
@@ -221,6 +227,16 @@ def ntile_of(rownum: Column, n_rows: int, tiles: int) -> Column:
     return (F.when(rownum <= big, F.floor(first)).otherwise(F.floor(rest)) + 1).cast("int")
 
 
+def ntile_in_group(rownum: Column, n_rows: Column, tiles: int) -> Column:
+    """NTILE(tiles) within a group from the row's 1-based number and the group's row count."""
+    q = F.floor(n_rows / tiles)
+    r = n_rows - q * tiles
+    big = r * (q + 1)
+    early = F.floor((rownum - 1) / (q + 1))
+    late = r + F.floor((rownum - big - 1) / F.when(q > 0, q))
+    return (F.when(rownum <= big, early).otherwise(late) + 1).cast("int")
+
+
 def global_neighbours(df: DataFrame, key: str, prev: str, nxt: str,
                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """For each row, the previous and next value of a non-NULL, unique ``key`` in sort order.
@@ -302,7 +318,7 @@ def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str
     if n_rows <= rows_per_bucket:
         w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in keys_of(order)])
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    g = global_row_number(df, keys, "_grn", rows_per_bucket)
+    g = global_row_number(df, keys, "_grn", rows_per_bucket, n_rows)
     starts = g.groupBy(*partition).agg(F.min("_grn").alias("_start"))
     return (_null_safe_join(g, starts, partition)
             .withColumn(name, (F.col("_grn") - F.col("_start") + 1).cast("bigint"))
@@ -328,7 +344,7 @@ def partitioned_shift(df: DataFrame, partition: list[str], order, columns: list[
             out = out.withColumn(prev_prefix + c, F.lag(c).over(w)).withColumn(next_prefix + c, F.lead(c).over(w))
         return out
     keys = [Key(p) for p in partition] + okeys
-    g = global_row_number(df, keys, "_grn", rows_per_bucket)
+    g = cut_lineage(global_row_number(df, keys, "_grn", rows_per_bucket, n_rows))
     side = g.select(*[F.col(p).alias("_p_" + p) for p in partition], *[F.col(c).alias("_v_" + c) for c in columns],
                     F.col("_grn").alias("_g"))
     same = lambda: functools.reduce(lambda a, b: a & b,

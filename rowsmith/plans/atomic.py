@@ -10,6 +10,7 @@ from rowsmith.plans.maintenance import price_rise
 from rowsmith.session import new_table_path
 from rowsmith.sources import commits
 from rowsmith.sources.tables import Tables
+from rowsmith.session import cut_lineage
 
 
 def atomic_update_with_audit(spark: SparkSession, base: str, root: str | None = None,
@@ -23,5 +24,5 @@ def atomic_update_with_audit(spark: SparkSession, base: str, root: str | None =
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     root = root or new_table_path(spark, "products_with_audit")
     table, audit = price_rise(Tables(spark, base).read("products"), 1, "1.15", at)
-    commits.commit(spark, root, {"products": table.checkpoint(), "audit": audit.checkpoint()})
+    commits.commit(spark, root, {"products": cut_lineage(table), "audit": cut_lineage(audit)})
     return commits.read_latest(spark, root, "audit")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.checks import Rule, duplicate_keys, failed_rules, null_counts, orphans, rule_counts, too_long
 from rowsmith.sources.tables import Tables
+from rowsmith.session import cut_lineage
 
 # Columns declared NOT NULL, per table.
 REQUIRED = {
@@ -150,7 +151,7 @@ def validate_order_lines(spark: SparkSession, base: str, clean_path: str | None
     classified = classify_order_lines(spark, base)
     bad = classified.where(F.size("reasons") > 0)
     if clean_path or quarantine_path:
-        classified = classified.checkpoint()
+        classified = cut_lineage(classified)
         bad = classified.where(F.size("reasons") > 0)
         if clean_path:
             classified.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(clean_path)

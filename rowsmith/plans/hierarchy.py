@@ -59,3 +59,23 @@ SELECT e.empid,
        CAST((SELECT lvl FROM down WHERE down.empid = e.empid) AS INTEGER) AS depth
 FROM employees e
 """
+
+
+def employee_manager_chains(spark: SparkSession, base: str) -> DataFrame:
+    """Each employee's chain of managers, nearest first, and its length."""
+    emps = Tables(spark, base).read("employees", "empid", "mgrid")
+    walked = ancestors(emps, "empid", "mgrid")
+    return walked.select("empid", F.col("ups").alias("chain"), F.size("ups").cast("int").alias("depth"))
+
+
+EMPLOYEE_MANAGER_CHAINS_SQL = """
+WITH RECURSIVE up(empid, anc, n) AS (
+  SELECT empid, mgrid, 1 FROM employees WHERE mgrid IN (SELECT empid FROM employees)
+  UNION ALL
+  SELECT up.empid, e.mgrid, up.n + 1 FROM up JOIN employees e ON e.empid = up.anc
+  WHERE e.mgrid IN (SELECT empid FROM employees))
+SELECT e.empid,
+       COALESCE((SELECT list(anc ORDER BY n) FROM up WHERE up.empid = e.empid), CAST([] AS BIGINT[])) AS chain,
+       CAST((SELECT COUNT(*) FROM up WHERE up.empid = e.empid) AS INTEGER) AS depth
+FROM employees e
+"""

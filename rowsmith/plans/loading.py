@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.sources import order_files
 from rowsmith.sources.tables import Tables
+from rowsmith.session import cut_lineage
 
 _CLEAN = r"""
 WITH f AS (SELECT file_name, MIN(arrived_at) AS a FROM order_loads GROUP BY 1),
@@ -49,7 +50,7 @@ def load_order_files(spark: SparkSession, base: str, orders_path: str | None = N
     t = Tables(spark, base)
     accepted, rejected = order_files.load(t.read("order_loads"), t.read("sales_orders", "orderid"))
     if orders_path or quarantine_path:
-        accepted = accepted.checkpoint()
+        accepted = cut_lineage(accepted)
         if quarantine_path:
             rejected.write.mode("append").parquet(quarantine_path)
         if orders_path:

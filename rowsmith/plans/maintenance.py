@@ -17,6 +17,7 @@ from rowsmith.operators.modify import delete, delete_matching, latest_per_key, m
 from rowsmith.operators.ordering import Key, global_row_number
 from rowsmith.session import new_table_path
 from rowsmith.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Tables
+from rowsmith.session import cut_lineage
 
 CUSTOMER_COLS = list(CUSTOMER_COLUMNS)
 
@@ -126,7 +127,7 @@ def price_rise_audit(spark: SparkSession, base: str, at: dt.datetime | None = No
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     table, audit = price_rise(Tables(spark, base).read("products"), 1, "1.15", at)
     if products_path or audit_path:
-        table, audit = table.checkpoint(), audit.checkpoint()
+        table, audit = cut_lineage(table), cut_lineage(audit)
         if products_path:
             table.write.mode("errorifexists").parquet(products_path)
         if audit_path:
@@ -325,3 +326,23 @@ SELECT CAST(y.i AS INTEGER) AS orderyear,
        CAST((SELECT COUNT(*) FROM sales_orders WHERE year(orderdate) = y.i AND y.i NOT IN (2019, 2020)) AS BIGINT) AS rows_after
 FROM range(2019, 2025) AS y(i)
 """
+
+
+def delete_customers_staged_without_name(spark: SparkSession, base: str,
+                                         table_path: str | None = None) -> DataFrame:
+    """Delete the customers whose latest staged row has no company name; return the deleted rows.
+
+    A MERGE whose source is a filtered staging set and whose only clause is
+    WHEN MATCHED THEN DELETE: no update, no insert.
+    """
+    t = Tables(spark, base)
+    flagged = staged_customers(t).where(F.col("companyname").isNull())
+    result = merge(t.read("customers"), flagged, ["custid"], CUSTOMER_COLS, when_matched="delete", insert=False)
+    if table_path:
+        result.table.write.mode("errorifexists").parquet(table_path)
+    return result.changes.select("custid", F.col("old_companyname").alias("companyname"))
+
+
+DELETE_CUSTOMERS_STAGED_WITHOUT_NAME_SQL = STAGED_SOURCE_SQL + """
+SELECT c.custid, c.companyname FROM customers c JOIN src s ON s.custid = c.custid WHERE s.companyname IS NULL
+"""

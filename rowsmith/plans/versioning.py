@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators import temporal
 from rowsmith.sources.tables import PRODUCT_COLUMNS, Tables
+from rowsmith.session import cut_lineage
 
 COLS = list(PRODUCT_COLUMNS)
 OUT = ["productid", *COLS, "valid_from", "valid_to"]
@@ -38,7 +39,7 @@ def product_history_from_log(spark: SparkSession, base: str, path: str | None =
     """
     versions = product_versions(spark, base)
     if path or current_path or history_path:
-        versions = versions.checkpoint()
+        versions = cut_lineage(versions)
         sorted_v = lambda df: df.sortWithinPartitions("productid", "valid_from")
         if path:
             sorted_v(versions).write.mode("errorifexists").parquet(path)

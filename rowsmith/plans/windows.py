@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from rowsmith.functions.money import PERCENT, line_value, percent, round_to
 from rowsmith.functions.sqltext import div_half_up
-from rowsmith.operators.ordering import (Key, global_neighbours, global_ranks, global_row_number, ntile_of,
-                                         page, partitioned_ranks, partitioned_shift)
+from rowsmith.operators.ordering import (Key, global_neighbours, global_ranks, global_row_number, ntile_in_group,
+                                         ntile_of, page, partitioned_ranks, partitioned_row_number,
+                                         partitioned_shift)
+from rowsmith.session import cut_lineage
 from rowsmith.plans.common import ORDER_VALUES_CTE, order_lines_with_orders, order_values
 from rowsmith.sources.tables import Tables
 
@@ -49,9 +51,9 @@ def order_value_ranks(spark: SparkSession, base: str, tiles: int = 10) -> DataFr
     rank from distinct values with counts; the tile is arithmetic on the row
     number and the row count, so no step holds all orders in one task.
     """
-    vals = order_values(Tables(spark, base)).select("orderid", "custid", "val")
+    vals = cut_lineage(order_values(Tables(spark, base)).select("orderid", "custid", "val"))
     n = vals.count()
-    numbered = global_row_number(vals, ["val", "orderid"], "rownum")
+    numbered = global_row_number(vals, ["val", "orderid"], "rownum", n_rows=n)
     ranked = global_ranks(numbered, ["val"], "rnk", "drnk")
     return ranked.select("orderid", "custid", "val", "rownum", "rnk", "drnk",
                          ntile_of(F.col("rownum"), n, tiles).alias("tile"))
@@ -327,3 +329,24 @@ ORDER_PAGE_SQL = """
 SELECT * FROM (SELECT CAST(ROW_NUMBER() OVER (ORDER BY orderdate, orderid) AS BIGINT) AS rownum,
                       orderid, orderdate, custid, empid FROM sales_orders) WHERE rownum BETWEEN 11 AND 20
 """
+
+
+def order_value_quartiles_per_customer(spark: SparkSession, base: str, tiles: int = 4) -> DataFrame:
+    """Each customer's orders split into value quartiles (NTILE within the customer).
+
+    Row numbers come from the skew-safe per-key numbering and group sizes from
+    an aggregate joined back, so a customer with a huge order count is never
+    one window partition.
+    """
+    vals = order_values(Tables(spark, base), keep_null_custid=False).select("custid", "orderid", "val")
+    numbered = partitioned_row_number(vals, ["custid"], ["val", "orderid"], "_rn")
+    sizes = vals.groupBy("custid").agg(F.count(F.lit(1)).alias("_n"))
+    return (numbered.join(sizes, "custid")
+            .select("custid", "orderid", "val", ntile_in_group(F.col("_rn"), F.col("_n"), tiles).alias("quartile")))
+
+
+ORDER_VALUE_QUARTILES_PER_CUSTOMER_SQL = f"""
+WITH v AS ({ORDER_VALUES_CTE})
+SELECT custid, orderid, val, CAST(NTILE(4) OVER (PARTITION BY custid ORDER BY val, orderid) AS INTEGER) AS quartile
+FROM v WHERE custid IS NOT NULL
+"""

@@ -44,8 +44,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, making one only if none is set.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
-    given.  Only when it is unset (a local run or a test) is a fresh folder
-    created under the system temporary directory.
+    given; a cluster session without it is an error, because a machine-local
+    folder would not survive the loss of that machine.  Only a local-mode
+    session (a laptop run or a test) gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +54,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for cluster runs")
         configured = tempfile.mkdtemp(prefix="rowsmith-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.sources.order_files import LANDED_LINES, content_lines, latest_per_order, parse_records
 from rowsmith.streaming.state import BucketedTable
+from rowsmith.session import cut_lineage
 
 ACCEPTED = T.StructType([
     T.StructField("orderid", T.LongType()), T.StructField("orderdate", T.DateType()),
@@ -48,7 +49,7 @@ class OrderFileIngest:
             known = self.files.read(self.files.touched(arrivals))
             firsts = known.unionByName(arrivals).groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
             lines = batch.join(firsts, ["file_name", "arrived_at"], "left_semi")
-            parsed = parse_records(content_lines(lines), self.existing).checkpoint()
+            parsed = cut_lineage(parse_records(content_lines(lines), self.existing))
             (parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
              .write.mode("overwrite").parquet(f"{self.root}/rejected/batch={batch_id}"))
             accepted = latest_per_order(parsed.where(F.col("reason").isNull()))

@@ -17,6 +17,7 @@ from rowsmith.operators.modify import latest_per_key
 from rowsmith.operators.temporal import versions_from_log
 from rowsmith.sources.tables import PRODUCT_COLUMNS
 from rowsmith.streaming.state import BucketedTable
+from rowsmith.session import cut_lineage
 
 COLS = list(PRODUCT_COLUMNS)
 CHANGE_COLS = ["productid", "change_id", "op", "changed_at", *COLS]
@@ -38,7 +39,7 @@ class ProductHistory:
         new = batch.select(*CHANGE_COLS).distinct()
         buckets = self.changes.touched(new)
         merged = self.changes.read(buckets).unionByName(new).distinct()
-        counted = latest_per_key(merged, ["productid", "changed_at"], ["change_id"]).select(*CHANGE_COLS).checkpoint()
+        counted = cut_lineage(latest_per_key(merged, ["productid", "changed_at"], ["change_id"]).select(*CHANGE_COLS))
         versions = versions_from_log(counted, "productid", COLS, "changed_at", "change_id", "op")
         self.versions.replace(versions)
         self.changes.replace(counted)

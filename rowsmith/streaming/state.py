@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from rowsmith.session import cut_lineage
+
 
 def bucket_of(key: str, n: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
@@ -46,6 +48,6 @@ class BucketedTable:
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the buckets ``rows`` fall in with exactly ``rows``."""
         out = rows.select(*[f.name for f in self.schema.fields]).withColumn("bucket", bucket_of(self.key, self.buckets))
-        out = out.checkpoint()
+        out = cut_lineage(out)
         (out.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))

@@ -76,3 +76,14 @@ def test_partitioned(rows, per_bucket):
     got = (rn.select("id", "rn").join(sh.select("id", F.col("prev_v").alias("pv"), F.col("next_v").alias("nv")), "id")
            .join(rk.select("id", "r", "d"), "id"))
     assert _collect(got, ["id", "rn", "pv", "nv", "r", "d"]) == _collect(want, ["id", "rn", "pv", "nv", "r", "d"])
+
+
+@pytest.mark.parametrize("per_bucket", [10, 10_000])
+def test_ntile_in_group(rows, per_bucket):
+    from rowsmith.operators.ordering import ntile_in_group
+
+    want = rows.select("id", F.ntile(4).over(Window.partitionBy("k").orderBy("v", "id")).alias("t"))
+    rn = partitioned_row_number(rows, ["k"], ["v", "id"], "rn", rows_per_bucket=per_bucket)
+    sizes = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = rn.join(sizes, rn["k"].eqNullSafe(sizes["k"])).select("id", ntile_in_group(F.col("rn"), F.col("n"), 4).alias("t"))
+    assert _collect(got, ["id", "t"]) == _collect(want, ["id", "t"])
