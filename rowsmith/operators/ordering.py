@@ -14,7 +14,8 @@ into contiguous *buckets*:
 3. The window runs per bucket; per-bucket totals (one small row per bucket)
    are prefix-summed on the driver and added back as a literal array.
 
-Small inputs (up to ``rows_per_bucket`` rows) use a single bucket and skip the
+Small inputs (up to ``rows_per_bucket`` rows, default 8 million, or the session
+setting ``spark.rowsmith.rowsPerBucket``) use a single bucket and skip the
 sampling pass.
 """
 
@@ -152,10 +153,18 @@ class Bucketed:
         return F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
 
 
-def bucketize(df: DataFrame, order, rows_per_bucket: int = ROWS_PER_BUCKET,
+def bucket_rows(df: DataFrame, given: int | None = None) -> int:
+    """Rows per bucket: ``given``, else the session setting ``spark.rowsmith.rowsPerBucket``."""
+    if given is not None:
+        return given
+    return int(df.sparkSession.conf.get("spark.rowsmith.rowsPerBucket", str(ROWS_PER_BUCKET)))
+
+
+def bucketize(df: DataFrame, order, rows_per_bucket: int | None = None,
               n_rows: int | None = None) -> Bucketed:
     """Assign each row a contiguous bucket of the sort order given by ``order``."""
     keys = keys_of(order)
+    rows_per_bucket = bucket_rows(df, rows_per_bucket)
     if n_rows is None:
         n_rows = df.count()
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
@@ -169,7 +178,7 @@ def bucketize(df: DataFrame, order, rows_per_bucket: int = ROWS_PER_BUCKET,
 
 
 def global_row_number(df: DataFrame, order, name: str = "rownum",
-                      rows_per_bucket: int = ROWS_PER_BUCKET, n_rows: int | None = None) -> DataFrame:
+                      rows_per_bucket: int | None = None, n_rows: int | None = None) -> DataFrame:
     """Number all rows 1..N in ``order`` (end ``order`` with a unique column)."""
     b = bucketize(df, order, rows_per_bucket, n_rows)
     counts = {r[0]: r[1] for r in b.df.groupBy("_bucket").count().collect()}
@@ -178,7 +187,7 @@ def global_row_number(df: DataFrame, order, name: str = "rownum",
 
 
 def global_running_sum(df: DataFrame, order, value: str, name: str,
-                       rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                       rows_per_bucket: int | None = None) -> DataFrame:
     """Running sum of ``value`` over rows in ``order``, row by row (NULL until a value is seen)."""
     b = bucketize(df, order, rows_per_bucket)
     stats = {r[0]: (r[1], r[2]) for r in b.df.groupBy("_bucket").agg(F.sum(value), F.count(value)).collect()}
@@ -190,7 +199,7 @@ def global_running_sum(df: DataFrame, order, value: str, name: str,
 
 
 def global_ranks(df: DataFrame, keys, rank: str | None = "rnk", dense: str | None = "drnk",
-                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                 rows_per_bucket: int | None = None) -> DataFrame:
     """RANK and DENSE_RANK over the whole table.
 
     Ties are collapsed first (``groupBy`` with map-side partial counts, so one
@@ -238,7 +247,7 @@ def ntile_in_group(rownum: Column, n_rows: Column, tiles: int) -> Column:
 
 
 def global_neighbours(df: DataFrame, key: str, prev: str, nxt: str,
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int | None = None) -> DataFrame:
     """For each row, the previous and next value of a non-NULL, unique ``key`` in sort order.
 
     Inside a bucket this is LAG/LEAD; at a bucket's edges the neighbour is the
@@ -303,7 +312,7 @@ def _null_safe_join(left: DataFrame, right: DataFrame, names: list[str]) -> Data
 
 
 def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str = "rownum",
-                           rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                           rows_per_bucket: int | None = None) -> DataFrame:
     """ROW_NUMBER() OVER (PARTITION BY partition ORDER BY order), safe for hot keys.
 
     A plain partitioned window sends every row of a key to one task, so a key
@@ -315,7 +324,7 @@ def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str
     """
     keys = [Key(p) for p in partition] + keys_of(order)
     n_rows = df.count()
-    if n_rows <= rows_per_bucket:
+    if n_rows <= bucket_rows(df, rows_per_bucket):
         w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in keys_of(order)])
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
     g = global_row_number(df, keys, "_grn", rows_per_bucket, n_rows)
@@ -327,7 +336,7 @@ def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str
 
 def partitioned_shift(df: DataFrame, partition: list[str], order, columns: list[str],
                       prev_prefix: str = "prev_", next_prefix: str = "next_",
-                      rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      rows_per_bucket: int | None = None) -> DataFrame:
     """LAG and LEAD of ``columns`` within each partition, safe for hot keys.
 
     Adds ``prev_<c>`` and ``next_<c>`` (NULL at a partition's ends).  For large
@@ -337,7 +346,7 @@ def partitioned_shift(df: DataFrame, partition: list[str], order, columns: list[
     """
     n_rows = df.count()
     okeys = keys_of(order)
-    if n_rows <= rows_per_bucket:
+    if n_rows <= bucket_rows(df, rows_per_bucket):
         w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in okeys])
         out = df
         for c in columns:
@@ -360,7 +369,7 @@ def partitioned_shift(df: DataFrame, partition: list[str], order, columns: list[
 
 
 def partitioned_ranks(df: DataFrame, partition: list[str], order, rank: str = "rnk",
-                      dense: str = "drnk", rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+                      dense: str = "drnk", rows_per_bucket: int | None = None) -> DataFrame:
     """RANK and DENSE_RANK within each partition, safe for hot keys.
 
     Rows are first collapsed to one row per (partition, order value) with a
@@ -371,7 +380,7 @@ def partitioned_ranks(df: DataFrame, partition: list[str], order, rank: str = "r
     okeys = keys_of(order)
     names = [k.name for k in okeys]
     n_rows = df.count()
-    if n_rows <= rows_per_bucket:
+    if n_rows <= bucket_rows(df, rows_per_bucket):
         w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in okeys])
         return (df.withColumn(rank, F.rank().over(w).cast("bigint"))
                   .withColumn(dense, F.dense_rank().over(w).cast("bigint")))
