@@ -153,6 +153,27 @@ class Bucketed:
         return F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
 
 
+DERIVED_NODES = ("Aggregate", "Join", "Window", "Deduplicate", "Distinct", "Union", "Generate", "Expand")
+
+
+def is_derived(df: DataFrame) -> bool:
+    """Whether the optimized plan does more than scan, filter and project."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    return any(node in plan for node in DERIVED_NODES)
+
+
+def prepare(df: DataFrame) -> tuple[DataFrame, int]:
+    """The input to read repeatedly, and its row count.
+
+    The count, the sample, the per-bucket totals and the final pass all read
+    the input.  A derived input (aggregate, join, ...) is computed once and
+    checkpointed to the shared folder; a plain scan is simply read again.
+    """
+    if is_derived(df):
+        df = cut_lineage(df)
+    return df, df.count()
+
+
 def bucket_rows(df: DataFrame, given: int | None = None) -> int:
     """Rows per bucket: ``given``, else the session setting ``spark.rowsmith.rowsPerBucket``."""
     if given is not None:
@@ -166,12 +187,8 @@ def bucketize(df: DataFrame, order, rows_per_bucket: int | None = None,
     keys = keys_of(order)
     rows_per_bucket = bucket_rows(df, rows_per_bucket)
     if n_rows is None:
-        n_rows = df.count()
+        df, n_rows = prepare(df)
     n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
-    if n_buckets > 1:
-        # The sample, the per-bucket totals and the final pass all read the
-        # input; materialize it once instead of recomputing its plan three times.
-        df = cut_lineage(df)
     bounds = _choose_bounds(df, keys, n_rows, n_buckets) if n_buckets > 1 else []
     n_buckets = len(bounds) + 1
     return Bucketed(df.withColumn("_bucket", _bucket_expr(keys, bounds)), keys, n_buckets)
@@ -323,7 +340,7 @@ def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str
     split by AQE's skew handling.  NULL partition values form one group.
     """
     keys = [Key(p) for p in partition] + keys_of(order)
-    n_rows = df.count()
+    df, n_rows = prepare(df)
     if n_rows <= bucket_rows(df, rows_per_bucket):
         w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in keys_of(order)])
         return df.withColumn(name, F.row_number().over(w).cast("bigint"))
@@ -344,7 +361,7 @@ def partitioned_shift(df: DataFrame, partition: list[str], order, columns: list[
     to the rows numbered one less and one more: an equi-join on a unique,
     evenly spread number, so no key concentrates in one task.
     """
-    n_rows = df.count()
+    df, n_rows = prepare(df)
     okeys = keys_of(order)
     if n_rows <= bucket_rows(df, rows_per_bucket):
         w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in okeys])
@@ -379,7 +396,7 @@ def partitioned_ranks(df: DataFrame, partition: list[str], order, rank: str = "r
     """
     okeys = keys_of(order)
     names = [k.name for k in okeys]
-    n_rows = df.count()
+    df, n_rows = prepare(df)
     if n_rows <= bucket_rows(df, rows_per_bucket):
         w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in okeys])
         return (df.withColumn(rank, F.rank().over(w).cast("bigint"))

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from rowsmith.functions.money import PERCENT, line_value, percent, round_to
 from rowsmith.functions.sqltext import div_half_up
 from rowsmith.operators.ordering import (Key, global_neighbours, global_ranks, global_row_number, ntile_in_group,
-                                         ntile_of, page, partitioned_ranks, partitioned_row_number,
+                                         ntile_of, page, partitioned_ranks, partitioned_row_number, prepare,
                                          partitioned_shift)
-from rowsmith.session import cut_lineage
 from rowsmith.plans.common import ORDER_VALUES_CTE, order_lines_with_orders, order_values
 from rowsmith.sources.tables import Tables
 
@@ -51,8 +50,7 @@ def order_value_ranks(spark: SparkSession, base: str, tiles: int = 10) -> DataFr
     rank from distinct values with counts; the tile is arithmetic on the row
     number and the row count, so no step holds all orders in one task.
     """
-    vals = cut_lineage(order_values(Tables(spark, base)).select("orderid", "custid", "val"))
-    n = vals.count()
+    vals, n = prepare(order_values(Tables(spark, base)).select("orderid", "custid", "val"))
     numbered = global_row_number(vals, ["val", "orderid"], "rownum", n_rows=n)
     ranked = global_ranks(numbered, ["val"], "rnk", "drnk")
     return ranked.select("orderid", "custid", "val", "rownum", "rnk", "drnk",
