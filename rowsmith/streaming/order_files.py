@@ -36,9 +36,11 @@ class OrderFileIngest:
     quarantine) and ``_progress`` (the stream's checkpoint).
     """
 
-    def __init__(self, spark: SparkSession, root: str, existing_orders: DataFrame, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, existing_orders: DataFrame, buckets: int = 64,
+                 order_range: int = 1_000_000):
         self.spark, self.root = spark, root.rstrip("/")
-        self.orders = BucketedTable(spark, f"{self.root}/orders", "orderid", ACCEPTED, buckets)
+        # Order ids grow over time: range buckets keep a batch of new orders in the newest buckets.
+        self.orders = BucketedTable(spark, f"{self.root}/orders", "orderid", ACCEPTED, range_width=order_range)
         self.files = BucketedTable(spark, f"{self.root}/files", "file_name", FIRST_ARRIVALS, buckets)
         self.existing = existing_orders.select("orderid")
 

@@ -1,10 +1,13 @@
 """A keyed table stored in hash buckets, rewritten bucket by bucket.
 
-Streaming upserts touch few keys per batch.  The table is partitioned by
-``bucket = pmod(xxhash64(key), n)``; a batch reads only the buckets its keys
-fall in (partition pruning), computes their new contents, checkpoints them
-(cutting the plan's link to the files it is about to replace) and overwrites
-just those partitions with dynamic partition overwrite.  Rows are never
+Streaming upserts touch few keys per batch.  The table is partitioned by a
+bucket computed from the key: ``pmod(xxhash64(key), n)`` for keys with no
+order, or ``key div width`` for keys that grow over time (order ids), so that
+new keys fill the newest few buckets instead of touching every bucket.  A
+batch reads only the buckets its keys fall in (partition pruning), computes
+their new contents, checkpoints them (cutting the plan's link to the files it
+is about to replace) and overwrites just those partitions with dynamic
+partition overwrite.  Rows are never
 removed by the jobs that use it, so a touched bucket is never left empty.
 """
 
@@ -12,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from rowsmith.session import cut_lineage
 
@@ -21,11 +24,26 @@ def bucket_of(key: str, n: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
 
 
+def range_bucket_of(key: str, width: int) -> Column:
+    return F.floor(F.col(key) / F.lit(width)).cast("long")
+
+
 class BucketedTable:
-    """A Parquet table at ``path`` with columns ``schema``, keyed by ``key``."""
+    """A Parquet table at ``path`` with columns ``schema``, keyed by ``key``.
 
-    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = 64):
+    ``buckets`` hash buckets by default; with ``range_width`` the bucket is
+    the key divided by that width (for keys that grow over time).
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str, schema: StructType, buckets: int = 64,
+                 range_width: int | None = None):
         self.spark, self.path, self.key, self.schema, self.buckets = spark, path, key, schema, buckets
+        self.range_width = range_width
+
+    def bucket(self) -> Column:
+        if self.range_width:
+            return range_bucket_of(self.key, self.range_width)
+        return bucket_of(self.key, self.buckets)
 
     def exists(self) -> bool:
         p = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
@@ -35,19 +53,20 @@ class BucketedTable:
         """The table's rows, only from ``buckets`` if given."""
         if not self.exists():
             return self.spark.createDataFrame([], self.schema)
-        stored = StructType(self.schema.fields + [StructField("bucket", IntegerType())])
+        stored = StructType(self.schema.fields + [StructField("bucket", LongType() if self.range_width
+                                                              else IntegerType())])
         df = self.spark.read.schema(stored).parquet(self.path)
         if buckets is not None:
             df = df.where(F.col("bucket").isin(buckets))
         return df.drop("bucket")
 
     def touched(self, keys: DataFrame) -> list[int]:
-        """Buckets holding any of ``keys`` (at most ``buckets`` values, so collecting them is bounded)."""
-        return sorted(r[0] for r in keys.select(bucket_of(self.key, self.buckets).alias("b")).distinct().collect())
+        """Buckets holding any of ``keys`` (one value per touched bucket, bounded by the batch's key span)."""
+        return sorted(r[0] for r in keys.select(self.bucket().alias("b")).distinct().collect())
 
     def replace(self, rows: DataFrame) -> None:
         """Overwrite the buckets ``rows`` fall in with exactly ``rows``."""
-        out = rows.select(*[f.name for f in self.schema.fields]).withColumn("bucket", bucket_of(self.key, self.buckets))
+        out = rows.select(*[f.name for f in self.schema.fields]).withColumn("bucket", self.bucket())
         out = cut_lineage(out)
         (out.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
