@@ -27,8 +27,9 @@ def in_range(col: str, start: dt.date, end_inclusive: dt.date) -> Column:
 
 
 def open_end() -> Column:
-    return F.lit(OPEN_END).cast("timestamp_ntz")
+    return ts(OPEN_END)
 
 
 def ts(value: dt.datetime) -> Column:
-    return F.lit(value).cast("timestamp_ntz")
+    """A timestamp_ntz literal, built from text so no time zone is applied on the way."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

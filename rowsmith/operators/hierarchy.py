@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.session import ensure_checkpoint_dir
+
 
 
 def ancestors(edges: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_000) -> DataFrame:
@@ -56,6 +58,7 @@ def ancestors(edges: DataFrame, id_col: str, parent_col: str, max_depth: int = 1
 
 def _settle(state: DataFrame) -> tuple[DataFrame, int]:
     """Cache a round, count its open jumps from the cache, then checkpoint it from the cache."""
+    ensure_checkpoint_dir(state.sparkSession)
     cached = state.persist()
     pending = cached.where(F.col("jump_from").isNotNull()).count()
     done = cached.checkpoint(eager=True)

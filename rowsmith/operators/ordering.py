@@ -21,6 +21,7 @@ sampling pass.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import math
 from dataclasses import dataclass
@@ -68,12 +69,19 @@ def keys_of(order) -> list[Key]:
     return out
 
 
+def _lit(value) -> Column:
+    """A literal for a sampled key value; timestamps are taken as zone-free wall-clock times."""
+    if isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.lit(value)
+
+
 def _before(key: Key, value) -> Column:
     """Row's ``key`` sorts strictly before ``value``; never NULL."""
     c = F.col(key.name)
     if value is None:
         return c.isNotNull() if not key.nulls_go_first else F.lit(False)
-    cmp = (c < F.lit(value)) if key.ascending else (c > F.lit(value))
+    cmp = (c < _lit(value)) if key.ascending else (c > _lit(value))
     if key.nulls_go_first:
         return c.isNull() | cmp
     return c.isNotNull() & cmp
@@ -83,7 +91,7 @@ def _row_before(keys: list[Key], bound: tuple) -> Column:
     """Lexicographic 'row sorts strictly before bound'."""
     expr = F.lit(False)
     for key, value in reversed(list(zip(keys, bound))):
-        equal = F.col(key.name).eqNullSafe(F.lit(value)) if value is not None else F.col(key.name).isNull()
+        equal = F.col(key.name).eqNullSafe(_lit(value)) if value is not None else F.col(key.name).isNull()
         expr = _before(key, value) | (equal & expr)
     return expr
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.functions.dates import in_year
+from rowsmith.functions.dates import in_year, ts
 from rowsmith.operators.modify import delete, delete_matching, latest_per_key, merge, update, update_from
 from rowsmith.operators.ordering import Key, global_row_number
 from rowsmith.session import new_table_path
@@ -109,7 +109,7 @@ def price_rise(products: DataFrame, supplierid: int, factor: str, at: dt.datetim
                 {"unitprice": F.round(F.col("unitprice") * F.lit(factor).cast("decimal(10,4)"), 4)}, ["productid"])
     crossing = ch.changes.where((F.col("old_unitprice") < threshold) & (F.col("new_unitprice") >= threshold))
     audit = global_row_number(crossing, ["productid"], "lsn")
-    audit = audit.select("lsn", F.lit(at).cast("timestamp_ntz").alias("ts"), "productid",
+    audit = audit.select("lsn", ts(at).alias("ts"), "productid",
                          F.lit("unitprice").alias("colname"),
                          F.col("old_unitprice").cast("string").alias("oldval"),
                          F.col("new_unitprice").cast("string").alias("newval"))

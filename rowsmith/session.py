@@ -83,6 +83,7 @@ def cut_lineage(df):
     first makes the write read the cached rows.  The cache is released once
     the checkpoint files exist, so the result depends only on those files.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     cached = df.persist()
     done = cached.checkpoint(eager=True)
     cached.unpersist()
