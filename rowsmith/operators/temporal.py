@@ -110,3 +110,26 @@ def to_local(versions: DataFrame, zone: str) -> DataFrame:
         F.when(F.col("valid_to") == open_end(), F.col("valid_to")).otherwise(local("valid_to")).alias("valid_to_local"),
     ).withColumn("offset_minutes",
                  F.expr("CAST(timestampdiff(MINUTE, valid_from, valid_from_local) AS INT)"))
+
+
+def apply_changes(versions: DataFrame, key: str, changes: DataFrame, at: dt.datetime) -> DataFrame:
+    """Apply a batch of change rows, all committed at ``at``, to a versioned table.
+
+    ``changes`` has ``key``, ``action`` ('INSERT', 'UPDATE' or 'DELETE') and a
+    ``new_<col>`` image for every versioned column (the change rows a merge
+    returns).  A delete closes the key's open version, an insert opens one,
+    an update does both.  ``at`` must not be earlier than the versions it
+    closes; out-of-order history is built with :func:`versions_from_log`.
+    """
+    cols = [c for c in versions.columns if c not in (key, "valid_from", "valid_to")]
+    acts = changes.select(key, F.col("action").alias("_action"), *[F.col("new_" + c).alias("_n_" + c) for c in cols])
+    closing = acts.where(F.col("_action").isin("UPDATE", "DELETE")).select(key, F.lit(True).alias("_close"))
+    is_open = F.col("valid_to") == open_end()
+    kept = (versions.join(closing, key, "left")
+            .withColumn("valid_to", F.when(F.col("_close").isNotNull() & is_open, ts(at)).otherwise(F.col("valid_to")))
+            .select(*versions.columns))
+    types = {f.name: f.dataType for f in versions.schema.fields}
+    opened = (acts.where(F.col("_action").isin("INSERT", "UPDATE"))
+              .select(F.col(key).cast(types[key]).alias(key), *[F.col("_n_" + c).cast(types[c]).alias(c) for c in cols],
+                      ts(at).alias("valid_from"), open_end().alias("valid_to")))
+    return kept.unionByName(opened.select(*versions.columns))

@@ -122,3 +122,16 @@ def test_apply_updates_equals_log_build(spark):
 def test_cycling_sequence(spark):
     df = spark.range(1, 8).select(cycling(F.col("id"), 1, 1, 3).alias("s"))
     assert [r.s for r in df.collect()] == [1, 2, 3, 1, 2, 3, 1]
+
+
+def test_batches_of_change_rows_equal_the_log_build(spark):
+    def batch(rows):
+        return spark.createDataFrame(rows, "deptid int, action string, new_deptname string, new_mgrid int")
+
+    empty = spark.createDataFrame([], "deptid int, deptname string, mgrid int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    v = temporal.apply_changes(empty, "deptid", batch([(1, "INSERT", "HR", 7), (2, "INSERT", "IT", 5),
+                                                       (3, "INSERT", "Sales", 11), (4, "INSERT", "marketing", 13)]), T1)
+    v = temporal.apply_changes(v, "deptid", batch([(3, "UPDATE", "Sales and Marketing", 11), (4, "DELETE", None, None)]), T2)
+    v = temporal.apply_changes(v, "deptid", batch([(3, "UPDATE", "Sales and Marketing", 13)]), T3)
+    key = lambda r: (r.deptid, r.valid_from)
+    assert sorted(v.collect(), key=key) == sorted(departments(spark).select(*v.columns).collect(), key=key)
