@@ -182,3 +182,41 @@ SELECT productid, productname, supplierid, categoryid, CAST(ROUND(unitprice * 1.
        TIMESTAMP '2025-02-01 00:00:00', TIMESTAMP '9999-12-31 23:59:59'
 FROM products WHERE categoryid = 1
 """
+
+
+def versioned_customer_upsert(spark: SparkSession, base: str, start: dt.datetime = VERSIONING_START,
+                              at: dt.datetime = dt.datetime(2025, 4, 1)) -> DataFrame:
+    """The staging upsert recorded in a versioned customer table.
+
+    Customers start as open versions from ``start``; the merge's change rows
+    (only customers whose values really differ, plus new customers) are
+    applied at ``at``: a changed customer's version closes and a new one opens,
+    a new customer opens its first version, unchanged customers keep theirs.
+    """
+    from rowsmith.operators.modify import merge
+    from rowsmith.plans.maintenance import CUSTOMER_COLS, staged_customers
+
+    t = Tables(spark, base)
+    customers = t.read("customers", "custid", *CUSTOMER_COLS)
+    changes = merge(customers, staged_customers(t), ["custid"], CUSTOMER_COLS, when_matched="changed").changes
+    return temporal.apply_changes(temporal.enable(customers, start), "custid", changes, at)
+
+
+def _versioned_upsert_sql() -> str:
+    from rowsmith.plans.maintenance import CUSTOMER_COLS, STAGED_SOURCE_SQL
+
+    cols = ", ".join(CUSTOMER_COLS)
+    differs = " OR ".join(f"c.{col} IS DISTINCT FROM s.{col}" for col in CUSTOMER_COLS)
+    return STAGED_SOURCE_SQL + f""",
+d AS (SELECT s.*, c.custid AS old_id FROM src s LEFT JOIN customers c ON c.custid = s.custid
+      WHERE c.custid IS NULL OR {differs})
+SELECT c.custid, {", ".join("c." + x for x in CUSTOMER_COLS)}, TIMESTAMP '2025-01-01 00:00:00' AS valid_from,
+       CASE WHEN c.custid IN (SELECT custid FROM d) THEN TIMESTAMP '2025-04-01 00:00:00'
+            ELSE TIMESTAMP '9999-12-31 23:59:59' END AS valid_to
+FROM customers c
+UNION ALL
+SELECT custid, {cols}, TIMESTAMP '2025-04-01 00:00:00', TIMESTAMP '9999-12-31 23:59:59' FROM d
+"""
+
+
+VERSIONED_CUSTOMER_UPSERT_SQL = _versioned_upsert_sql()
