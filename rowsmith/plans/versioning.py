@@ -144,6 +144,15 @@ def product_versions_local_time(spark: SparkSession, base: str, zone: str = "Ame
     return local.select("productid", "valid_from", "valid_from_local", "valid_to_local", "offset_minutes")
 
 
+_LOCAL = "timezone('America/Los_Angeles', timezone('UTC', {c}))"
+PRODUCT_VERSIONS_LOCAL_TIME_SQL = VERSIONS_CTE + f"""
+SELECT productid, valid_from, {_LOCAL.format(c="valid_from")} AS valid_from_local,
+       CASE WHEN valid_to = TIMESTAMP '9999-12-31 23:59:59' THEN valid_to ELSE {_LOCAL.format(c="valid_to")} END
+         AS valid_to_local,
+       CAST(date_diff('minute', valid_from, {_LOCAL.format(c="valid_from")}) AS INTEGER) AS offset_minutes
+FROM v
+"""
+
 VERSIONING_START = dt.datetime(2025, 1, 1)
 
 
