@@ -73,4 +73,5 @@ class OrderFileIngest:
         return self.orders.read().drop("arrived_at")
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/rejected")
+        """Quarantined lines; a line quarantined again by a replayed batch is listed once."""
+        return self.spark.read.parquet(f"{self.root}/rejected").drop("batch").distinct()
