@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.dates import in_year
 from rowsmith.operators.keys import allocate_ranges, assign_keys, cycling, high_water_mark
 from rowsmith.operators.ordering import global_row_number
-from rowsmith.plans.loading import _CLEAN, accepted_orders
+from rowsmith.plans.loading import LOADED_ORDERS_CTE, accepted_orders
 from rowsmith.sources import order_files
 from rowsmith.sources.tables import Tables
 
@@ -20,7 +20,7 @@ def assign_order_keys(spark: SparkSession, base: str) -> DataFrame:
     return assign_keys(rows, ["orderdate", "orderid"], top + 1, "new_orderid").select("orderid", "new_orderid")
 
 
-ASSIGN_ORDER_KEYS_SQL = _CLEAN + """
+ASSIGN_ORDER_KEYS_SQL = LOADED_ORDERS_CTE + """
 SELECT orderid, (SELECT MAX(orderid) FROM sales_orders) + ROW_NUMBER() OVER (ORDER BY orderdate, orderid) AS new_orderid
 FROM acc
 """
@@ -36,7 +36,7 @@ def allocate_key_ranges(spark: SparkSession, base: str) -> DataFrame:
     return out.select("file_name", "n_lines", "first_key", "last_key")
 
 
-ALLOCATE_KEY_RANGES_SQL = _CLEAN + """,
+ALLOCATE_KEY_RANGES_SQL = LOADED_ORDERS_CTE + """,
 n AS (SELECT file_name, arrived_at, COUNT(*) AS n_lines FROM c GROUP BY 1, 2),
 s AS (SELECT file_name, n_lines,
              (SELECT MAX(orderid) FROM sales_orders) + SUM(n_lines) OVER (ORDER BY arrived_at, file_name) AS last_key FROM n)

@@ -11,7 +11,7 @@ from rowsmith.sources import order_files
 from rowsmith.sources.tables import Tables
 from rowsmith.session import cut_lineage
 
-_CLEAN = r"""
+LOADED_ORDERS_CTE = r"""
 WITH f AS (SELECT file_name, MIN(arrived_at) AS a FROM order_loads GROUP BY 1),
 l AS (SELECT o.*, regexp_replace(o.line, '\r$', '') AS t
       FROM order_loads o JOIN f ON f.file_name = o.file_name AND f.a = o.arrived_at),
@@ -58,7 +58,7 @@ def load_order_files(spark: SparkSession, base: str, orders_path: str | None = N
     return accepted.drop("arrived_at")
 
 
-LOAD_ORDER_FILES_SQL = _CLEAN + "SELECT orderid, orderdate, empid, custid, file_name, line_no FROM acc"
+LOAD_ORDER_FILES_SQL = LOADED_ORDERS_CTE + "SELECT orderid, orderdate, empid, custid, file_name, line_no FROM acc"
 
 
 def reject_order_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +68,7 @@ def reject_order_lines(spark: SparkSession, base: str) -> DataFrame:
     return rejected
 
 
-REJECT_ORDER_LINES_SQL = _CLEAN + "SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL"
+REJECT_ORDER_LINES_SQL = LOADED_ORDERS_CTE + "SELECT file_name, line_no, line, reason FROM r WHERE reason IS NOT NULL"
 
 
 def as_orders(accepted: DataFrame, schema) -> DataFrame:
@@ -92,7 +92,7 @@ def append_loaded_orders(spark: SparkSession, base: str) -> DataFrame:
     return orders.unionByName(as_orders(accepted_orders(spark, base), orders.schema))
 
 
-APPEND_LOADED_ORDERS_SQL = _CLEAN + """
+APPEND_LOADED_ORDERS_SQL = LOADED_ORDERS_CTE + """
 SELECT orderid, custid, empid, orderdate, requireddate, shippeddate, shipperid, freight, shipname, shipaddress,
        shipcity, shipregion, shippostalcode, shipcountry FROM sales_orders
 UNION ALL
