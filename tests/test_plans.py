@@ -17,6 +17,10 @@ BOUNDED_SINGLE_PARTITION = {"top_freight_countries", "order_page", "union_of_top
                             "allocate_key_ranges"}
 
 
+# Range or cross joins against a fixed literal table of a few rows, broadcast by design.
+LITERAL_NESTED_LOOP = {"freight_band_orders", "employee_copies"}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -47,6 +51,8 @@ def test_plan_shape(spark, small_buckets, fn, sql):
     assert not any(node in plan for node in PYTHON_NODES), plan
     if fn.__name__ not in BOUNDED_SINGLE_PARTITION:
         assert not _unbounded_single_partition(plan), plan
+    if fn.__name__ not in LITERAL_NESTED_LOOP:
+        assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan, plan
 
 
 ORDERING_QUERIES = ["assign_order_keys", "allocate_key_ranges", "rekey_customers", "cycle_sequence_orders",
