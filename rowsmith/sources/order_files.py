@@ -26,23 +26,27 @@ LANDED_LINES = T.StructType([
 REASONS = ("fields", "orderid", "orderdate", "empid", "custid", "exists")
 
 
-def read_landed_files(spark, path: str) -> DataFrame:
-    """Raw lines of the delimited files under ``path`` in the landed-lines schema.
-
-    Each file is read whole (one row per file, so line numbers are exact),
-    split on line feeds only (a carriage return stays part of its line, as
-    landed), and numbered from 1.  The file's modification time is its arrival
-    time.  One task reads one file, so this suits the many modest files a
-    landing folder receives rather than single huge files.
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Landed lines from whole-file text rows (``value`` plus the file ``_metadata``).
+
+    Each file is split on line feeds only (a carriage return stays part of its
+    line, as landed) and numbered from 1; a final line feed ends the last line
+    rather than starting an empty one.  The file's modification time is its
+    arrival time.  One task handles one file, which suits the many modest
+    files a landing folder receives.
     """
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("file_name"),
-                     F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-                     F.split(F.regexp_replace("value", "\n$", ""), "\n", -1).alias("lines")))
-    return files.select("file_name", F.posexplode("lines").alias("pos", "line"), "arrived_at").select(
+    split = files.select(F.col("_metadata.file_path").alias("file_name"),
+                         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+                         F.split(F.regexp_replace("value", "\\n$", ""), "\\n", -1).alias("lines"))
+    return split.select("file_name", F.posexplode("lines").alias("pos", "line"), "arrived_at").select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "arrived_at")
 
 
+def read_landed_files(spark, path: str) -> DataFrame:
+    """Raw lines of the delimited files under ``path`` in the landed-lines schema."""
+    return lines_of_files(spark.read.text(path, wholetext=True))
+
+
 def first_arrivals(lines: DataFrame) -> DataFrame:
     """Only the lines of each file name's earliest arrival.
 

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsmith.sources.order_files import LANDED_LINES, content_lines, latest_per_order, parse_records
+from rowsmith.sources.order_files import (LANDED_LINES, content_lines, latest_per_order, lines_of_files,
+                                          parse_records)
 from rowsmith.streaming.state import BucketedTable
 from rowsmith.session import cut_lineage
 
@@ -61,10 +62,19 @@ class OrderFileIngest:
         finally:
             batch.unpersist()
 
-    def start(self, landing: str, max_files_per_trigger: int = 1) -> StreamingQuery:
-        """Process every landed file not yet processed, then stop (restartable)."""
-        stream = (self.spark.readStream.schema(LANDED_LINES).option("maxFilesPerTrigger", max_files_per_trigger)
-                  .parquet(landing))
+    def start(self, landing: str, max_files_per_trigger: int = 1, raw: bool = False) -> StreamingQuery:
+        """Process every landed file not yet processed, then stop (restartable).
+
+        ``landing`` holds landed lines as Parquet in the declared schema, or
+        with ``raw=True`` the delimited files themselves, read whole.
+        """
+        if raw:
+            files = (self.spark.readStream.format("text").option("wholetext", True)
+                     .option("maxFilesPerTrigger", max_files_per_trigger).load(landing))
+            stream = lines_of_files(files)
+        else:
+            stream = (self.spark.readStream.schema(LANDED_LINES)
+                      .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
         return (stream.writeStream.foreachBatch(self.apply)
                 .option("checkpointLocation", f"{self.root}/_progress")
                 .trigger(availableNow=True).start())

@@ -75,3 +75,26 @@ def test_product_stream_equals_history_from_log(spark, scratch, base):
     assert_same_rows(rows_of_spark(job.result()), want, "stream")
     job.apply(log, 99)  # redeliver the whole log once more
     assert_same_rows(rows_of_spark(job.result()), want, "replay")
+
+
+def test_order_stream_reads_raw_files(spark, scratch):
+    from rowsmith.sources import order_files
+
+    # Made-up landed files: CRLF endings, a blank line, a bad date, a resent order with a new employee.
+    landing = os.path.join(scratch, "raw")
+    os.makedirs(landing)
+    texts = [("o1.csv", "orderid,orderdate,empid,custid\r\n1,2025-01-01,5,7\r\n\r\n2,2025-13-01,5,\r\n"),
+             ("o2.csv", "orderid,orderdate,empid,custid\n3,2025-01-03,6,\n1,2025-01-01,9,7\n")]
+    existing = spark.createDataFrame([(100,)], "orderid long")
+    job = OrderFileIngest(spark, os.path.join(scratch, "job"), existing)
+    for i, (name, text) in enumerate(texts):
+        path = os.path.join(landing, name)
+        with open(path, "w", newline="") as f:
+            f.write(text)
+        os.utime(path, (1_700_000_000 + i,) * 2)
+        job.start(landing, raw=True).awaitTermination()
+    got = sorted((r.orderid, r.empid, r.custid) for r in job.result().collect())
+    assert got == [(1, 9, 7), (3, 6, None)]
+    want, _ = order_files.load(order_files.read_landed_files(spark, landing), existing)
+    assert sorted((r.orderid, r.empid, r.custid) for r in want.collect()) == got
+    assert [(r.line_no, r.reason) for r in job.rejected().collect()] == [(4, "orderdate")]
