@@ -25,6 +25,7 @@ import datetime as dt
 import functools
 import math
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -69,43 +70,61 @@ def keys_of(order) -> list[Key]:
     return out
 
 
-def _lit(value) -> Column:
-    """A literal for a sampled key value; timestamps are taken as zone-free wall-clock times."""
+def _sql_literal(value) -> str:
+    """``value`` (a sampled key value) as a SQL literal of its own type."""
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, int):
+        return f"{value}L"
+    if isinstance(value, Decimal):
+        scale = min(max(-value.as_tuple().exponent, 0), 38)
+        return f"CAST('{format(value, 'f')}' AS DECIMAL(38, {scale}))"
+    if isinstance(value, float):
+        return f"CAST('{value!r}' AS DOUBLE)"
     if isinstance(value, dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-    return F.lit(value)
+        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
+    if isinstance(value, dt.date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise TypeError(f"unsupported sort key value {value!r}")
 
 
-def _before(key: Key, value) -> Column:
-    """Row's ``key`` sorts strictly before ``value``; never NULL."""
-    c = F.col(key.name)
+def _before_sql(key: Key, value) -> str:
+    """SQL for: the row's ``key`` sorts strictly before ``value``; never NULL."""
+    c = f"`{key.name}`"
     if value is None:
-        return c.isNotNull() if not key.nulls_go_first else F.lit(False)
-    cmp = (c < _lit(value)) if key.ascending else (c > _lit(value))
+        return f"({c} IS NOT NULL)" if not key.nulls_go_first else "FALSE"
+    cmp = f"({c} {'<' if key.ascending else '>'} {_sql_literal(value)})"
     if key.nulls_go_first:
-        return c.isNull() | cmp
-    return c.isNotNull() & cmp
+        return f"({c} IS NULL OR {cmp})"
+    return f"({c} IS NOT NULL AND {cmp})"
 
 
-def _row_before(keys: list[Key], bound: tuple) -> Column:
-    """Lexicographic 'row sorts strictly before bound'."""
-    expr = F.lit(False)
+def _row_before_sql(keys: list[Key], bound: tuple) -> str:
+    """SQL for the lexicographic 'row sorts strictly before bound'."""
+    expr = "FALSE"
     for key, value in reversed(list(zip(keys, bound))):
-        equal = F.col(key.name).eqNullSafe(_lit(value)) if value is not None else F.col(key.name).isNull()
-        expr = _before(key, value) | (equal & expr)
+        c = f"`{key.name}`"
+        equal = f"({c} IS NULL)" if value is None else f"({c} <=> {_sql_literal(value)})"
+        expr = f"({_before_sql(key, value)} OR ({equal} AND {expr}))"
     return expr
 
 
 def _bucket_expr(keys: list[Key], bounds: list[tuple]) -> Column:
-    """Index of the bucket a row falls in: the number of bounds at or before it."""
+    """Index of the bucket a row falls in: the number of bounds at or before it.
 
-    def search(lo: int, hi: int) -> Column:
+    A binary search over the bounds written as nested CASE expressions, built
+    as SQL text and parsed once.
+    """
+
+    def search(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(_row_before(keys, bounds[mid]), search(lo, mid)).otherwise(search(mid + 1, hi))
+        return f"CASE WHEN {_row_before_sql(keys, bounds[mid])} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
 
-    return search(0, len(bounds)) if bounds else F.lit(0)
+    return F.expr(search(0, len(bounds))) if bounds else F.lit(0)
 
 
 def _sort_tuple(keys: list[Key]):

@@ -87,3 +87,20 @@ def test_ntile_in_group(rows, per_bucket):
     sizes = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     got = rn.join(sizes, rn["k"].eqNullSafe(sizes["k"])).select("id", ntile_in_group(F.col("rn"), F.col("n"), 4).alias("t"))
     assert _collect(got, ["id", "t"]) == _collect(want, ["id", "t"])
+
+
+def test_bucket_bounds_of_every_key_type(spark):
+    """Sampled bounds of strings (with quotes), decimals, dates and timestamps become exact SQL literals."""
+    import datetime as dt
+    from decimal import Decimal
+
+    # Made-up rows covering awkward literal values.
+    data = [(i, f"name {i % 7} 'q' \\\\ x" if i % 5 else None, Decimal(i % 13) / Decimal(8),
+             dt.date(2020, 1, 1) + dt.timedelta(days=i % 11), dt.datetime(2021, 1, 1, 0, 0, i % 60))
+            for i in range(300)]
+    df = spark.createDataFrame(data, "id long, s string, d decimal(10,4), day date, t timestamp_ntz")
+    for order in (["s", "id"], [Key("d", False), "id"], ["day", Key("t", False), "id"]):
+        keys = [k if isinstance(k, Key) else Key(k) for k in order]
+        want = df.withColumn("rn", F.row_number().over(Window.orderBy(*[k.sort_col() for k in keys])).cast("long"))
+        got = global_row_number(df, order, "rn", rows_per_bucket=20)
+        assert _collect(got, ["id", "rn"]) == _collect(want, ["id", "rn"])
