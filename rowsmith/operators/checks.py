@@ -24,12 +24,17 @@ def null_counts(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
 
 
 def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Key values held by more than one row, with row and distinct-row counts."""
+    """Key values held by more than one row, with row and distinct-row counts.
+
+    Keys are counted first (a plain count, combined map-side); the costlier
+    distinct-row count then runs only over the rows of repeated keys, which
+    are normally a small fraction of the table.
+    """
     others = [c for c in df.columns if c not in keys]
-    return (df.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_distinct(F.struct(*others)).alias("n_distinct"))
-            .where(F.col("n_rows") > 1))
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
+    distinct_rows = (df.join(repeated.select(*keys), keys, "left_semi").distinct()
+                     .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_distinct")))
+    return repeated.join(distinct_rows, keys)
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
