@@ -384,3 +384,39 @@ WITH b(band, lo, hi) AS (VALUES ('low', 0, 50), ('mid', 50, 500), ('high', 500,
 SELECT o.orderid, o.freight, b.band FROM sales_orders o
 LEFT JOIN b ON o.freight >= b.lo AND (b.hi IS NULL OR o.freight < b.hi)
 """
+
+
+def customers_of_country_any_spelling(spark: SparkSession, base: str, country: str = "USA") -> DataFrame:
+    """Customers of a country however its name was typed: case ignored, surrounding blanks dropped.
+
+    The comparison uses the case-insensitive ``UTF8_LCASE`` collation on the
+    trimmed value, so 'usa', ' USA ' and 'Usa' all match 'USA'.
+    """
+    t = Tables(spark, base)
+    folded = F.collate(F.trim(F.col("country")), "UTF8_LCASE")
+    return t.read("customers", "custid", "country").where(folded == F.lit(country.strip()))
+
+
+CUSTOMERS_OF_COUNTRY_ANY_SPELLING_SQL = """
+SELECT custid, country FROM customers WHERE lower(trim(country)) = 'usa'
+"""
+
+
+def country_spelling_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Per country folded to trimmed lower case: how many raw spellings and customers it has.
+
+    A data-quality report for cleaning the country column: a folded country
+    with more than one spelling has variants to fix.
+    """
+    t = Tables(spark, base)
+    return (t.read("customers", "country")
+            .groupBy(F.lower(F.trim("country")).alias("country_key"))
+            .agg(F.count_distinct("country").cast("bigint").alias("spellings"),
+                 F.count(F.lit(1)).cast("bigint").alias("customers")))
+
+
+COUNTRY_SPELLING_VARIANTS_SQL = """
+SELECT lower(trim(country)) AS country_key, CAST(COUNT(DISTINCT country) AS BIGINT) AS spellings,
+       CAST(COUNT(*) AS BIGINT) AS customers
+FROM customers GROUP BY 1
+"""
