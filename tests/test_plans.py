@@ -68,3 +68,27 @@ def test_multi_bucket_results_match_sql(spark, small_buckets, fn, sql):
 
     base = os.path.join(data_root(), "sf0.001")
     assert_same_rows(rows_of_spark(fn(spark, base)), rows_of_duckdb(duckdb_over(base), sql), fn.__name__)
+
+
+def _scans(df) -> list[str]:
+    return [line for line in _plan(df).splitlines() if "FileScan parquet" in line]
+
+
+def test_date_range_and_columns_reach_the_scan(spark):
+    from rowsmith.plans import lookups
+
+    scans = _scans(lookups.orders_in_month(spark, os.path.join(data_root(), "sf0.001")))
+    assert len(scans) == 1
+    assert "GreaterThanOrEqual(orderdate,2024-06-01)" in scans[0] and "LessThan(orderdate,2024-07-01)" in scans[0]
+    assert "ReadSchema: struct<orderid:bigint,custid:bigint,empid:bigint,orderdate:date>" in scans[0]
+
+
+def test_country_filter_and_pruning_in_joins(spark):
+    from rowsmith.plans import lookups, windows
+
+    base = os.path.join(data_root(), "sf0.001")
+    scans = _scans(lookups.country_order_summary(spark, base))
+    assert any("EqualTo(country,USA)" in s for s in scans)
+    assert any("ReadSchema: struct<orderid:bigint,qty:smallint>" in s for s in scans)
+    lines = [s for s in _scans(windows.order_value_share(spark, base)) if "order_details" in s]
+    assert lines and all("productid" not in s.split("ReadSchema:")[1] for s in lines)
