@@ -8,7 +8,6 @@ in a single pass.
 
 from __future__ import annotations
 
-import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,8 +76,8 @@ def failed_rules(rules: list[Rule]) -> Column:
 
 
 def too_long(df: DataFrame, table: str, key: str, lengths: dict[str, int]) -> DataFrame:
-    """Values longer (in characters) than their declared length, one row per value."""
-    parts = [df.where(F.length(c) > n).select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                                               F.col(key).alias("row_key"), F.length(c).alias("length"))
-             for c, n in lengths.items()]
-    return functools.reduce(DataFrame.unionAll, parts)
+    """Values longer (in characters) than their declared length, one row per value, in one scan."""
+    hits = F.array(*[F.when(F.length(c) > n, F.struct(F.lit(c).alias("column_name"), F.length(c).alias("length")))
+                     for c, n in lengths.items()])
+    return (df.select(F.col(key).alias("row_key"), F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
+            .select(F.lit(table).alias("table_name"), "h.column_name", "row_key", "h.length"))
