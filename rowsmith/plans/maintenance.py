@@ -16,7 +16,7 @@ from rowsmith.functions.dates import in_year, ts
 from rowsmith.operators.modify import delete, delete_matching, latest_per_key, merge, update, update_from
 from rowsmith.operators.ordering import Key, global_row_number
 from rowsmith.session import new_table_path
-from rowsmith.sources.tables import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, Tables
+from rowsmith.sources.tables import CUSTOMER_COLUMNS, Tables
 from rowsmith.session import cut_lineage
 
 CUSTOMER_COLS = list(CUSTOMER_COLUMNS)

@@ -1,7 +1,6 @@
 """Small literal datasets with hand-derived results: reshaping, merges and versions."""
 
 import datetime as dt
-from decimal import Decimal
 
 from pyspark.sql import functions as F
 
