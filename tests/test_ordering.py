@@ -104,3 +104,37 @@ def test_bucket_bounds_of_every_key_type(spark):
         want = df.withColumn("rn", F.row_number().over(Window.orderBy(*[k.sort_col() for k in keys])).cast("long"))
         got = global_row_number(df, order, "rn", rows_per_bucket=20)
         assert _collect(got, ["id", "rn"]) == _collect(want, ["id", "rn"])
+
+
+def _python_ntile(n_rows: int, tiles: int) -> list[int]:
+    """NTILE by its definition: the first n % tiles groups hold one extra row."""
+    q, r = divmod(n_rows, tiles)
+    out = []
+    for g in range(tiles):
+        out += [g + 1] * (q + (1 if g < r else 0))
+    return out
+
+
+def test_ntile_arithmetic_matches_definition(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from rowsmith.operators.ordering import ntile_in_group
+
+    cases = []
+
+    @settings(max_examples=40, deadline=None)
+    @given(st.integers(min_value=1, max_value=60), st.integers(min_value=1, max_value=12))
+    def collect(n, tiles):
+        cases.append((n, tiles))
+
+    collect()
+    rows = [(n, tiles, k) for n, tiles in cases for k in range(1, n + 1)]
+    df = spark.createDataFrame(rows, "n long, tiles int, k long")
+    got = {}
+    for tiles in sorted({t for _, t in cases}):
+        part = df.where(F.col("tiles") == tiles).select("n", "k", ntile_in_group(F.col("k"), F.col("n"), tiles).alias("t"))
+        for r in part.collect():
+            got[(r.n, tiles, r.k)] = r.t
+    for n, tiles in cases:
+        assert [got[(n, tiles, k)] for k in range(1, n + 1)] == _python_ntile(n, tiles)
