@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.modify import latest_per_key
 from rowsmith.sources.tables import CUSTOMER_COLUMNS
-from rowsmith.streaming.state import BucketedTable
+from rowsmith.streaming.state import BucketedTable, existing_buckets, sized_buckets
 
 COLS = ["custid", *CUSTOMER_COLUMNS]
 
@@ -23,14 +23,25 @@ class CustomerMerge:
     """Customer table (with the stamp of the last applied staged row) under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str, customers: DataFrame, staging_schema: T.StructType,
-                 buckets: int = 64):
+                 buckets: int | None = None):
+        """``buckets`` fixes the hash-bucket count; by default it is sized from the starting table
+        (about a million customers per bucket) and kept in the table folder's name for restarts."""
         self.spark, self.root = spark, root.rstrip("/")
         self.staging_schema = staging_schema
-        schema = T.StructType([customers.schema[c] for c in COLS]
-                              + [T.StructField("staged_at", T.TimestampNTZType()),
-                                 T.StructField("stage_id", T.LongType())])
-        self.table = BucketedTable(spark, f"{self.root}/customers", "custid", schema, buckets)
+        self.schema = T.StructType([customers.schema[c] for c in COLS]
+                                   + [T.StructField("staged_at", T.TimestampNTZType()),
+                                      T.StructField("stage_id", T.LongType())])
         self.customers = customers
+        self.buckets = buckets
+        self._table = None
+
+    @property
+    def table(self) -> BucketedTable:
+        if self._table is None:
+            n = existing_buckets(self.spark, self.root, "customers") or self.buckets \
+                or sized_buckets(self.customers.count())
+            self._table = BucketedTable(self.spark, f"{self.root}/customers-b{n}", "custid", self.schema, n)
+        return self._table
 
     def bootstrap(self) -> None:
         """Load the starting customer table once (no applied stamp yet)."""

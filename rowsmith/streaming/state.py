@@ -70,3 +70,21 @@ class BucketedTable:
         out = cut_lineage(out)
         (out.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(self.path))
+
+
+def sized_buckets(rows: int, rows_per_bucket: int = 1_000_000, minimum: int = 64, maximum: int = 65_536) -> int:
+    """A hash-bucket count that keeps buckets near ``rows_per_bucket`` rows."""
+    return max(minimum, min(maximum, -(-rows // rows_per_bucket)))
+
+
+def existing_buckets(spark: SparkSession, root: str, name: str) -> int | None:
+    """The bucket count recorded in the name of an existing ``<name>-b<count>`` folder under ``root``."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(root)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return None
+    for status in fs.listStatus(p):
+        folder = status.getPath().getName()
+        if folder.startswith(name + "-b") and folder[len(name) + 2:].isdigit():
+            return int(folder[len(name) + 2:])
+    return None

@@ -65,6 +65,10 @@ def test_customer_stream_equals_batch_upsert(spark, scratch, base):
     assert_same_rows(rows_of_spark(job.result()), want, "stream")
     job.apply(staging, 99)
     assert_same_rows(rows_of_spark(job.result()), want, "replay")
+    # A restarted job (a new object, even one asking for another size) finds the recorded bucket count.
+    again = CustomerMerge(spark, os.path.join(scratch, "job"), t.read("customers"), staging.schema, buckets=8)
+    assert again.table.buckets == job.table.buckets == 64
+    assert_same_rows(rows_of_spark(again.result()), want, "restart")
 
 
 def test_product_stream_equals_history_from_log(spark, scratch, base):
