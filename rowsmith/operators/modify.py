@@ -92,7 +92,8 @@ def changed_columns(columns: list[str], left: str = "_t_", right: str = "_s_") -
 
 
 def merge(target: DataFrame, source: DataFrame, key: list[str], columns: list[str], *,
-          when_matched: str | None = "update", insert: bool = True, delete_not_in_source: bool = False) -> Change:
+          when_matched: str | None = "update", insert: bool = True, delete_not_in_source: bool = False,
+          check_source: bool = True) -> Change:
     """MERGE target USING source ON key.
 
     when_matched: "update" (every match), "changed" (only rows whose values
@@ -104,7 +105,16 @@ def merge(target: DataFrame, source: DataFrame, key: list[str], columns: list[st
     so NULL-valued columns never decide whether a row matched.  The change
     rows carry ``action``, ``old_<col>`` and ``new_<col>`` and a sorted
     ``changed`` list of differing columns.
+
+    As in SQL, a source row that would change a target row more than once
+    is an error: with ``check_source`` (one aggregate over the source keys)
+    a repeated source key raises; callers whose source is already reduced to
+    one row per key can skip the check.
     """
+    if check_source:
+        repeated = source.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
+        if repeated:
+            raise ValueError(f"merge source holds key {tuple(repeated[0])[:-1]} more than once")
     t = target.select(*key, *[F.col(c).alias("_t_" + c) for c in columns]).withColumn("_in_t", F.lit(True))
     s = source.select(*key, *[F.col(c).alias("_s_" + c) for c in columns]).withColumn("_in_s", F.lit(True))
     how = "full" if (insert or delete_not_in_source) else "left"

@@ -35,7 +35,7 @@ def staged_customers(t: Tables) -> DataFrame:
 
 def customer_upsert(spark: SparkSession, base: str, **options):
     t = Tables(spark, base)
-    return merge(t.read("customers"), staged_customers(t), ["custid"], CUSTOMER_COLS, **options)
+    return merge(t.read("customers"), staged_customers(t), ["custid"], CUSTOMER_COLS, check_source=False, **options)
 
 
 def merge_customer_staging(spark: SparkSession, base: str, table_path: str | None = None,
@@ -337,7 +337,8 @@ def delete_customers_staged_without_name(spark: SparkSession, base: str,
     """
     t = Tables(spark, base)
     flagged = staged_customers(t).where(F.col("companyname").isNull())
-    result = merge(t.read("customers"), flagged, ["custid"], CUSTOMER_COLS, when_matched="delete", insert=False)
+    result = merge(t.read("customers"), flagged, ["custid"], CUSTOMER_COLS, when_matched="delete", insert=False,
+                   check_source=False)
     if table_path:
         result.table.write.mode("errorifexists").parquet(table_path)
     return result.changes.select("custid", F.col("old_companyname").alias("companyname"))

@@ -207,7 +207,8 @@ def versioned_customer_upsert(spark: SparkSession, base: str, start: dt.datetime
 
     t = Tables(spark, base)
     customers = t.read("customers", "custid", *CUSTOMER_COLS)
-    changes = merge(customers, staged_customers(t), ["custid"], CUSTOMER_COLS, when_matched="changed").changes
+    changes = merge(customers, staged_customers(t), ["custid"], CUSTOMER_COLS, when_matched="changed",
+                    check_source=False).changes
     return temporal.apply_changes(temporal.enable(customers, start), "custid", changes, at)
 
 

@@ -134,3 +134,11 @@ def test_batches_of_change_rows_equal_the_log_build(spark):
     v = temporal.apply_changes(v, "deptid", batch([(3, "UPDATE", "Sales and Marketing", 13)]), T3)
     key = lambda r: (r.deptid, r.valid_from)
     assert sorted(v.collect(), key=key) == sorted(departments(spark).select(*v.columns).collect(), key=key)
+
+
+def test_merge_rejects_a_repeated_source_key(spark):
+    import pytest
+
+    target, source = _merge_inputs(spark)
+    with pytest.raises(ValueError):
+        merge(target, source.unionAll(source.where("custid = 6")), ["custid"], ["companyname", "phone", "address"])

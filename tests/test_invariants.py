@@ -35,7 +35,8 @@ def test_changed_only_merge_is_idempotent(spark, folder):
     base = os.path.join(data_root(), folder)
     staged = maintenance.staged_customers(Tables(spark, base))
     first = maintenance.customer_upsert(spark, base, when_matched="changed")
-    second = merge(first.table, staged, ["custid"], maintenance.CUSTOMER_COLS, when_matched="changed")
+    second = merge(first.table, staged, ["custid"], maintenance.CUSTOMER_COLS, when_matched="changed",
+                   check_source=False)
     assert second.changes.where("action = 'UPDATE'").count() == 0
 
 
