@@ -105,3 +105,13 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     after[cuts[cuts > 0] - 1] = False
     ends = np.flatnonzero(inside & ~after) + 1
     return span_hashes(_BYTE_VALUES[data], starts, ends), np.searchsorted(starts, offsets)
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Eight-byte numbers with equal byte places together, which compresses small ones."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def numbers(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that :func:`planes` packed."""
+    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
