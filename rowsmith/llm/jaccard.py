@@ -12,8 +12,9 @@ Segments that several documents share give pairs to look at; the distance of
 bit sketches, a lower bound of the true difference, drops most of the chance
 pairs, and the shingles themselves decide about the rest.  First every document
 is compared with one other of its segment.  Where that leaves documents of a
-segment apart, all pairs between their groups are looked at, so no link that
-joins two groups is lost.
+segment apart, each is compared with the closest of another group, and at last
+all pairs between groups are looked at, so no link that joins two groups is
+lost.  Pairs within a group, which are most of them, are never made.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.bytetext import chunks, mix, text_bytes, words
+from rowsmith.llm.bytetext import chunks, mix, numbers, planes, text_bytes, words
 from rowsmith.llm.components import connected_components
 from rowsmith.session import cut_lineage, new_table_path
 
@@ -119,9 +120,9 @@ def segment_keys(values: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[
 
 
 def bit_sketches(values: np.ndarray, bounds: np.ndarray) -> list[bytes]:
-    """For each text the parity of its shingles over a power of two of bits, at least as many as shingles."""
+    """For each text the parity of its shingles over a power of two of bits, at least twice as many as shingles."""
     size = np.diff(bounds)
-    bits = np.maximum(64, 1 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    bits = np.maximum(64, 2 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
     start = np.cumsum(bits) - bits
     at = np.repeat(start, size) + (values & np.repeat(bits - 1, size).astype(np.uint64)).astype(np.int64)
     packed = np.packbits(np.bincount(at, minlength=int(bits.sum())).astype(np.uint8) & 1, bitorder="little")
@@ -162,15 +163,6 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, print_a long, print_b long, sketch binary")
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Eight-byte numbers with equal byte places together, which compresses small ones."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _numbers(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).reshape(-1).view(kind)
-
-
 def _stars(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
     """Each key once with its smallest document, and (key, smallest, other) for every other one."""
     order = np.argsort(keys)
@@ -201,20 +193,20 @@ def shared_segments(docs: DataFrame, n_shingles: int, percent: int) -> DataFrame
             cuts = [np.concatenate([[0], np.searchsorted(x, edges), [len(x)]]) for x in (keys, star[0])]
             for b in range(buckets):
                 one, two = slice(cuts[0][b], cuts[0][b + 1]), slice(cuts[1][b], cuts[1][b + 1])
-                rows.append((b, _planes(keys[one]), _planes(ids[one]), *(_planes(x[two]) for x in star)))
+                rows.append((b, planes(keys[one]), planes(ids[one]), *(planes(x[two]) for x in star)))
             return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], columns)
 
         for part, values, bounds in _parts(batches):
-            numbers = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+            named = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
             keys, row = segment_keys(values, bounds, percent)
-            held.append((keys, numbers[row]))
+            held.append((keys, named[row]))
             if sum(len(h[0]) for h in held) >= _FLUSH_KEYS:
                 yield send()
         if held:
             yield send()
 
     def meet(table: pa.Table) -> pa.Table:
-        keys, ids, *star = (np.concatenate([_numbers(x.as_py(), kind) for x in table.column(c)])
+        keys, ids, *star = (np.concatenate([numbers(x.as_py(), kind) for x in table.column(c)])
                             for c, kind in zip(columns[1:], (np.uint64, np.int64, np.uint64, np.int64, np.int64)))
         _, _, found = _stars(keys, ids)
         return pa.table([pa.array(np.concatenate([a, b]).view(np.int64)) for a, b in zip(found, star)],
@@ -297,8 +289,13 @@ def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, percent: int)
         _verified(near.where("not same").select("a", "b"), docs, percent)))
 
 
-def _pairs_between_groups(shared: DataFrame, parts: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a segment's documents that stand in different groups and may be alike."""
+def _pairs_between_groups(shared: DataFrame, parts: DataFrame, sketches: DataFrame, percent: int,
+                          closest: bool) -> DataFrame:
+    """Pairs of a segment's documents that stand in different groups and may be alike.
+
+    With ``closest`` a document outside the segment's largest group gives only
+    the pair with the least distance, without it all its pairs.
+    """
     def group_of(column: str) -> DataFrame:
         return parts.select(F.col("node").alias(column), F.col("component").alias(f"{column}_group"))
 
@@ -324,13 +321,19 @@ def _pairs_between_groups(shared: DataFrame, parts: DataFrame, sketches: DataFra
         bits = np.stack([_fold(np.frombuffer(d, dtype=np.uint64), count) for d in data])
         a, b = [], []
         crossed = place.min() != place.max()
-        for k in range(len(ids) - 1):
-            rest = slice(k + 1, None)
-            far = np.bitwise_count(bits[rest] ^ bits[k]).sum(axis=1, dtype=np.int64)
-            fits = (groups[rest] != groups[k]) & (far * (100 + percent) <= (100 - percent) * (sizes[rest] + sizes[k]))
+        _, group = np.unique(groups, return_inverse=True)
+        small = group != np.bincount(group).argmax()
+        for k in np.flatnonzero(small):
+            far = np.bitwise_count(bits ^ bits[k]).sum(axis=1, dtype=np.int64)
+            fits = (group != group[k]) & (far * (100 + percent) <= (100 - percent) * (sizes + sizes[k]))
             if crossed:
-                fits &= place[rest] != place[k]
-            hit = ids[rest][fits]
+                fits &= place != place[k]
+            if closest:
+                hit = ids[[np.where(fits, far, far.max() + 1).argmin()]] if fits.any() else ids[:0]
+            else:
+                # Two documents outside the largest group meet twice.
+                fits[:k] &= ~small[:k]
+                hit = ids[fits]
             a += np.minimum(hit, ids[k]).tolist()
             b += np.maximum(hit, ids[k]).tolist()
         return a, b
@@ -384,9 +387,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = copies.unionByName(_links(
         shared.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), named, sketches, percent))
     parts = cut_lineage(connected_components(links))
-    more = _links(_pairs_between_groups(shared, parts, sketches, percent), named, sketches, percent)
-    if more.take(1):
-        parts = connected_components(more.unionByName(
-            parts.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    for closest in (True, False):
+        more = _links(_pairs_between_groups(shared, parts, sketches, percent, closest), named, sketches, percent)
+        if more.take(1):
+            parts = cut_lineage(connected_components(more.unionByName(
+                parts.select(F.col("node").alias("a"), F.col("component").alias("b")))))
     return every.select("doc_id", "n_shingles").join(parts, F.col("doc_id") == F.col("node"), "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
