@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, jaccard, langid, packing, quality, sharding
+from rowsmith.llm import bpe, embeddings, jaccard, langid, ngrams, packing, quality, sharding
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
     model = langid.fit(docs.where(~held_out))
     return langid.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    return embeddings.near_duplicates(_table(spark, folder, "embeddings"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of six sevenths of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    scored = ngrams.score(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
