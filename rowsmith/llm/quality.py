@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowsmith.session import cut_lineage
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -24,16 +26,6 @@ STRICT_LIMITS = {"symbols": 0.1, "lines": 0.35}
 SUSPECT_TIMES = 2.0
 
 
-def _repeat_words(words: Column, n: Column) -> tuple[Column, Column]:
-    """Sorted fingerprints of all 3-word windows, each with its place in the low bits, and the mask of the place."""
-    mask = (F.pow(F.lit(2.0), F.ceil(F.log2(n + F.lit(1)))) - 1).cast("long")
-    marks = F.transform(
-        F.sequence(F.lit(0), n - 3),
-        lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        .bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")))
-    return F.when(n >= 3, F.sort_array(marks)).otherwise(F.array().cast("array<long>")), mask
-
-
 def measure(docs: DataFrame) -> DataFrame:
     """Counts over every whole text, as ``doc_id``, ``source`` and the measures.
 
@@ -46,26 +38,34 @@ def measure(docs: DataFrame) -> DataFrame:
                         F.array_remove(F.split(text, SPACE), "").alias("words"),
                         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     symbols = sum((F.octet_length("text") - F.octet_length(F.replace("text", F.lit(c))) for c in SYMBOLS), F.lit(0))
-    counted = split.select("doc_id", "source", "words", F.size("words").alias("n_words"),
+    # The low bits of a window's fingerprint give way to its place; the mask keeps the others.
+    upper = F.bitwise_not((F.pow(F.lit(2.0), F.ceil(F.log2(F.size("words") + 1))) - 1).cast("long"))
+    counted = split.select("doc_id", "source", F.transform("words", lambda w: F.xxhash64(w)).alias("prints"),
+                           upper.alias("upper"), F.size("words").cast("long").alias("n_words"),
                            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                            symbols.cast("long").alias("n_symbols"),
                            F.size("lines").cast("long").alias("n_lines"),
                            (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"))
-    marks, mask = _repeat_words(F.col("words"), F.col("n_words"))
-    marked = counted.drop("words").columns
-    windows = counted.select(*marked, marks.alias("marks"), mask.alias("mask"))
+    counts = [c for c in counted.columns if c != "prints"]
+
+    def window(first: Column, i: Column) -> Column:
+        return F.xxhash64(first, F.get("prints", i + 1), F.get("prints", i + 2)) \
+            .bitwiseAND(F.col("upper")).bitwiseOR(i.cast("long"))
+
+    marks = F.transform(F.slice("prints", F.lit(1), F.greatest(F.size("prints") - 2, F.lit(0))), window)
+    windows = counted.select(*counts, F.sort_array(marks).alias("marks"))
 
     def same(x: Column, other: Column) -> Column:
-        return F.coalesce(x.bitwiseXOR(other).bitwiseAND(F.bitwise_not(F.col("mask"))) == 0, F.lit(False))
+        return x.bitwiseXOR(other).bitwiseAND(F.col("upper")) == 0
 
     places = F.filter("marks", lambda x, i: same(x, F.get("marks", i + 1)) | same(x, F.get("marks", i - 1)))
-    placed = windows.select(*marked, F.sort_array(F.transform(places, lambda x: x.bitwiseAND(F.col("mask"))))
-                            .alias("places"))
+    placed = windows.select(*counts, F.sort_array(F.transform(
+        places, lambda x: x.bitwiseAND(F.bitwise_not(F.col("upper"))))).alias("places"))
     # A window covers three words, fewer when the next repeated window starts among them.
     covered = F.aggregate(
         F.transform("places", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - x, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, x: total + x)
-    return placed.select(*marked, covered.alias("n_repeat_words")).withColumn("n_words", F.col("n_words").cast("long"))
+    return placed.select(*counts, covered.alias("n_repeat_words")).drop("upper")
 
 
 def breaks(limits: dict[str, float]) -> Column:
@@ -111,8 +111,8 @@ def judge(docs: DataFrame) -> DataFrame:
     each get a row; an empty table gives none; columns other than ``doc_id``,
     ``text`` and ``source`` are dropped.
     """
-    measured = measure(docs).withColumn(
-        "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words")))
+    measured = cut_lineage(measure(docs).withColumn(
+        "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     hosts = host_verdicts(measured).select(F.col("source").alias("host"), "host_rate", "suspect")
     joined = measured.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
     broken = F.when(F.col("suspect"), breaks(STRICT_LIMITS)).otherwise(breaks(USUAL_LIMITS))
