@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, embeddings, jaccard, langid, ngrams, packing, quality, sharding
+from rowsmith.llm import bpe, embeddings, jaccard, langid, ngrams, packing, quality, sharding, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -62,3 +62,13 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(fold(7) == 2, F.lit(False))
     scored = ngrams.score(docs, ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of all documents, learned from the labels of two thirds of them."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.coalesce(fold(3) == 1, F.lit(False))
+    labels = _table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    machine = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return toxicity.predict(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
