@@ -23,7 +23,7 @@ from rowsmith.llm.bytetext import chunks, mix, numbers, planes, text_bytes, word
 from rowsmith.session import cut_lineage
 
 #: Tokens that a task works on at once.
-_BLOCK_TOKENS = 2_000_000
+_BLOCK_TOKENS = 1_000_000
 #: Bytes of text whose words one bucket should count.
 _BUCKET_BYTES = 16 << 20
 #: Bits of a word pair's fingerprint.
