@@ -1,41 +1,26 @@
 """Whole-table orderings without funnelling every row through one task.
 
 A window with ``ORDER BY`` but no ``PARTITION BY`` makes Spark move the whole
-input into a single partition.  The functions here instead cut the sort order
-into contiguous *buckets*:
-
-1. A bounded random sample of the sort keys is collected (at most
-   ``SAMPLE_PER_BUCKET`` rows per bucket, like Spark's own range partitioner)
-   and sorted on the driver to pick bucket boundaries on the *full* sort key,
-   tie-breakers included, so one heavily repeated leading value is still split.
-2. Each row's bucket is a pure function of its key values (a binary search
-   written as nested ``CASE`` expressions), so recomputing a lost partition
-   gives the same answer however the data is split.
-3. The window runs per bucket; per-bucket totals (one small row per bucket)
-   are prefix-summed on the driver and added back as a literal array.
-
-Small inputs (up to ``rows_per_bucket`` rows, default 8 million, or the session
-setting ``spark.rowsmith.rowsPerBucket``) use a single bucket and skip the
-sampling pass.
+input into a single partition.  The functions here range-partition the input on
+the *full* sort key instead, tie-breakers included, so that a heavily repeated
+leading value is split too.  Each range is sorted by itself, every row is marked
+with its range and its place there, and the result is checkpointed, which fixes
+the marks.  Totals of the ranges (one small row each) are added up on the driver
+and tell each row what lies before its range.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import functools
-import math
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.session import cut_lineage
 
-ROWS_PER_BUCKET = 8_000_000
-MAX_BUCKETS = 1024
-SAMPLE_PER_BUCKET = 40
-SEED = 17
+#: ``monotonically_increasing_id`` keeps the partition above this many bits and the row below.
+PLACE_BITS = 33
 
 
 @dataclass(frozen=True)
@@ -70,202 +55,76 @@ def keys_of(order) -> list[Key]:
     return out
 
 
-def _sql_literal(value) -> str:
-    """``value`` (a sampled key value) as a SQL literal of its own type."""
-    if isinstance(value, bool):
-        return "TRUE" if value else "FALSE"
-    if isinstance(value, int):
-        return f"{value}L"
-    if isinstance(value, Decimal):
-        scale = min(max(-value.as_tuple().exponent, 0), 38)
-        return f"CAST('{format(value, 'f')}' AS DECIMAL(38, {scale}))"
-    if isinstance(value, float):
-        return f"CAST('{value!r}' AS DOUBLE)"
-    if isinstance(value, dt.datetime):
-        return f"TIMESTAMP_NTZ '{value.isoformat(sep=' ')}'"
-    if isinstance(value, dt.date):
-        return f"DATE '{value.isoformat()}'"
-    if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    raise TypeError(f"unsupported sort key value {value!r}")
-
-
-def _before_sql(key: Key, value) -> str:
-    """SQL for: the row's ``key`` sorts strictly before ``value``; never NULL."""
-    c = f"`{key.name}`"
-    if value is None:
-        return f"({c} IS NOT NULL)" if not key.nulls_go_first else "FALSE"
-    cmp = f"({c} {'<' if key.ascending else '>'} {_sql_literal(value)})"
-    if key.nulls_go_first:
-        return f"({c} IS NULL OR {cmp})"
-    return f"({c} IS NOT NULL AND {cmp})"
-
-
-def _row_before_sql(keys: list[Key], bound: tuple) -> str:
-    """SQL for the lexicographic 'row sorts strictly before bound'."""
-    expr = "FALSE"
-    for key, value in reversed(list(zip(keys, bound))):
-        c = f"`{key.name}`"
-        equal = f"({c} IS NULL)" if value is None else f"({c} <=> {_sql_literal(value)})"
-        expr = f"({_before_sql(key, value)} OR ({equal} AND {expr}))"
-    return expr
-
-
-def _bucket_expr(keys: list[Key], bounds: list[tuple]) -> Column:
-    """Index of the bucket a row falls in: the number of bounds at or before it.
-
-    A binary search over the bounds written as nested CASE expressions, built
-    as SQL text and parsed once.
-    """
-
-    def search(lo: int, hi: int) -> str:
-        if lo == hi:
-            return str(lo)
-        mid = (lo + hi) // 2
-        return f"CASE WHEN {_row_before_sql(keys, bounds[mid])} THEN {search(lo, mid)} ELSE {search(mid + 1, hi)} END"
-
-    return F.expr(search(0, len(bounds))) if bounds else F.lit(0)
-
-
-def _sort_tuple(keys: list[Key]):
-    def cmp(a: tuple, b: tuple) -> int:
-        for key, x, y in zip(keys, a, b):
-            if x is None and y is None:
-                continue
-            if x is None or y is None:
-                first = -1 if key.nulls_go_first else 1
-                return first if x is None else -first
-            if x != y:
-                less = x < y
-                return (-1 if less else 1) if key.ascending else (1 if less else -1)
-        return 0
-
-    return functools.cmp_to_key(cmp)
-
-
-def _choose_bounds(df: DataFrame, keys: list[Key], n_rows: int, n_buckets: int) -> list[tuple]:
-    names = [k.name for k in keys]
-    fraction = min(1.0, SAMPLE_PER_BUCKET * n_buckets / max(n_rows, 1))
-    sample = [tuple(r) for r in df.select(*names).sample(fraction=fraction, seed=SEED).collect()]
-    if not sample:
-        return []
-    sample.sort(key=_sort_tuple(keys))
-    bounds: list[tuple] = []
-    for i in range(1, n_buckets):
-        b = sample[min(len(sample) - 1, i * len(sample) // n_buckets)]
-        if not bounds or _sort_tuple(keys)(b) != _sort_tuple(keys)(bounds[-1]):
-            bounds.append(b)
-    return bounds
-
-
 @dataclass
-class Bucketed:
-    """A frame with a ``_bucket`` column whose values follow the sort order."""
+class Ranged:
+    """A frame in sort order: ``_range`` numbers its ranges, ``_place`` the rows of each from 0."""
 
     df: DataFrame
-    keys: list[Key]
-    n_buckets: int
+    n_ranges: int
 
     def window(self) -> Window:
-        return Window.partitionBy("_bucket").orderBy(*[k.sort_col() for k in self.keys])
+        return Window.partitionBy("_range").orderBy("_place")
 
-    def prefix(self, totals: dict[int, object], start=0) -> Column:
-        """Literal per-bucket offsets: the sum of ``totals`` over earlier buckets."""
-        acc, offsets = start, []
-        for b in range(self.n_buckets):
+    def before(self, totals: dict[int, object]) -> Column:
+        """The sum of ``totals`` over the ranges before a row's own."""
+        acc, offsets = 0, []
+        for k in range(self.n_ranges):
             offsets.append(acc)
-            acc = acc + (totals.get(b) or 0)
-        if self.n_buckets == 1:
-            return F.lit(offsets[0])
-        return F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_bucket") + 1)
-
+            acc = acc + (totals.get(k) or 0)
+        return F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_range") + 1)
 
-DERIVED_NODES = ("Aggregate", "Join", "Window", "Deduplicate", "Distinct", "Union", "Generate", "Expand")
+    def totals(self, *aggregates: Column) -> dict[int, tuple]:
+        return {r[0]: tuple(r)[1:] for r in self.df.groupBy("_range").agg(*aggregates).collect()}
 
 
-def is_derived(df: DataFrame) -> bool:
-    """Whether the optimized plan does more than scan, filter and project."""
-    plan = df._jdf.queryExecution().optimizedPlan().toString()
-    return any(node in plan for node in DERIVED_NODES)
-
-
-def prepare(df: DataFrame) -> tuple[DataFrame, int]:
-    """The input to read repeatedly, and its row count.
-
-    The count, the sample, the per-bucket totals and the final pass all read
-    the input.  A derived input (aggregate, join, ...) is computed once and
-    checkpointed to the shared folder; a plain scan is simply read again.
-    """
-    if is_derived(df):
-        df = cut_lineage(df)
-    return df, df.count()
+def in_order(df: DataFrame, order) -> Ranged:
+    """Range-partition and sort ``df`` by ``order``; the input is computed once."""
+    cols = [k.sort_col() for k in keys_of(order)]
+    placed = cut_lineage(df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+                         .withColumn("_place", F.monotonically_increasing_id()))
+    ranged = placed.withColumn("_range", F.shiftright("_place", PLACE_BITS).cast("int")) \
+        .withColumn("_place", F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
+    last = ranged.agg(F.max("_range")).first()[0]
+    return Ranged(ranged, 1 if last is None else last + 1)
 
 
-def bucket_rows(df: DataFrame, given: int | None = None) -> int:
-    """Rows per bucket: ``given``, else the session setting ``spark.rowsmith.rowsPerBucket``."""
-    if given is not None:
-        return given
-    return int(df.sparkSession.conf.get("spark.rowsmith.rowsPerBucket", str(ROWS_PER_BUCKET)))
-
-
-def bucketize(df: DataFrame, order, rows_per_bucket: int | None = None,
-              n_rows: int | None = None) -> Bucketed:
-    """Assign each row a contiguous bucket of the sort order given by ``order``."""
-    keys = keys_of(order)
-    rows_per_bucket = bucket_rows(df, rows_per_bucket)
-    if n_rows is None:
-        df, n_rows = prepare(df)
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n_rows / rows_per_bucket)))
-    bounds = _choose_bounds(df, keys, n_rows, n_buckets) if n_buckets > 1 else []
-    n_buckets = len(bounds) + 1
-    return Bucketed(df.withColumn("_bucket", _bucket_expr(keys, bounds)), keys, n_buckets)
-
-
-def global_row_number(df: DataFrame, order, name: str = "rownum",
-                      rows_per_bucket: int | None = None, n_rows: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order, name: str = "rownum") -> DataFrame:
     """Number all rows 1..N in ``order`` (end ``order`` with a unique column)."""
-    b = bucketize(df, order, rows_per_bucket, n_rows)
-    counts = {r[0]: r[1] for r in b.df.groupBy("_bucket").count().collect()}
-    return (b.df.withColumn(name, (b.prefix(counts) + F.row_number().over(b.window())).cast("bigint"))
-            .drop("_bucket"))
+    r = in_order(df, order)
+    counts = {k: v[0] for k, v in r.totals(F.count(F.lit(1))).items()}
+    return r.df.withColumn(name, (r.before(counts) + F.col("_place") + 1).cast("bigint")).drop("_range", "_place")
 
 
-def global_running_sum(df: DataFrame, order, value: str, name: str,
-                       rows_per_bucket: int | None = None) -> DataFrame:
+def global_running_sum(df: DataFrame, order, value: str, name: str) -> DataFrame:
     """Running sum of ``value`` over rows in ``order``, row by row (NULL until a value is seen)."""
-    b = bucketize(df, order, rows_per_bucket)
-    stats = {r[0]: (r[1], r[2]) for r in b.df.groupBy("_bucket").agg(F.sum(value), F.count(value)).collect()}
-    frame = b.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    r = in_order(df, order)
+    stats = r.totals(F.sum(value), F.count(value))
+    frame = r.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = F.coalesce(F.sum(value).over(frame), F.lit(0))
-    seen = b.prefix({k: v[1] for k, v in stats.items()}) + F.count(value).over(frame)
-    total = b.prefix({k: v[0] for k, v in stats.items()}) + running
-    return b.df.withColumn(name, F.when(seen > 0, total)).drop("_bucket")
+    seen = r.before({k: v[1] for k, v in stats.items()}) + F.count(value).over(frame)
+    total = r.before({k: v[0] for k, v in stats.items()}) + running
+    return r.df.withColumn(name, F.when(seen > 0, total)).drop("_range", "_place")
 
 
-def global_ranks(df: DataFrame, keys, rank: str | None = "rnk", dense: str | None = "drnk",
-                 rows_per_bucket: int | None = None) -> DataFrame:
+def global_ranks(df: DataFrame, keys, rank: str | None = "rnk", dense: str | None = "drnk") -> DataFrame:
     """RANK and DENSE_RANK over the whole table.
 
     Ties are collapsed first (``groupBy`` with map-side partial counts, so one
-    value repeated a billion times becomes one row), the distinct values are
-    numbered with the bucketed scheme, and the ranks are joined back on the key.
+    value repeated a billion times becomes one row), the distinct values are put
+    in order, and the ranks are joined back on the key.
     """
     ks = keys_of(keys)
     names = [k.name for k in ks]
-    values = df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n"))
-    b = bucketize(values, ks, rows_per_bucket)
-    stats = {r[0]: (r[1], r[2]) for r in b.df.groupBy("_bucket").agg(F.count(F.lit(1)), F.sum("_n")).collect()}
-    w = b.window()
-    ranked = b.df
+    r = in_order(df.groupBy(*names).agg(F.count(F.lit(1)).alias("_n")), ks)
+    stats = r.totals(F.count(F.lit(1)), F.sum("_n"))
+    ranked = r.df
     if dense:
-        ranked = ranked.withColumn(dense, (b.prefix({k: v[0] for k, v in stats.items()})
-                                           + F.row_number().over(w)).cast("bigint"))
-    if rank:
-        before = F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
-        ranked = ranked.withColumn(rank, (b.prefix({k: v[1] for k, v in stats.items()}) + before + 1)
+        ranked = ranked.withColumn(dense, (r.before({k: v[0] for k, v in stats.items()}) + F.col("_place") + 1)
                                    .cast("bigint"))
-    ranked = ranked.drop("_bucket", "_n")
-    return _null_safe_join(df, ranked, names)
+    if rank:
+        smaller = F.sum("_n").over(r.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+        ranked = ranked.withColumn(rank, (r.before({k: v[1] for k, v in stats.items()}) + smaller + 1).cast("bigint"))
+    return _null_safe_join(df, ranked.drop("_range", "_place", "_n"), names)
 
 
 def ntile_of(rownum: Column, n_rows: int, tiles: int) -> Column:
@@ -290,36 +149,29 @@ def ntile_in_group(rownum: Column, n_rows: Column, tiles: int) -> Column:
     return (F.when(rownum <= big, early).otherwise(late) + 1).cast("int")
 
 
-def global_neighbours(df: DataFrame, key: str, prev: str, nxt: str,
-                      rows_per_bucket: int | None = None) -> DataFrame:
+def global_neighbours(df: DataFrame, key: str, prev: str, nxt: str) -> DataFrame:
     """For each row, the previous and next value of a non-NULL, unique ``key`` in sort order.
 
-    Inside a bucket this is LAG/LEAD; at a bucket's edges the neighbour is the
-    maximum of the nearest earlier non-empty bucket or the minimum of the
-    nearest later one, taken from a one-row-per-bucket summary.
+    Inside a range this is LAG/LEAD; at its edges the neighbour is the largest
+    value of the nearest earlier range or the smallest of the nearest later one.
     """
-    b = bucketize(df, [key], rows_per_bucket)
-    edges = {r[0]: (r[1], r[2]) for r in b.df.groupBy("_bucket").agg(F.min(key), F.max(key)).collect()}
-    prev_max, next_min, last = [], [None] * b.n_buckets, None
-    for i in range(b.n_buckets):
+    r = in_order(df, [key])
+    edges = r.totals(F.min(key), F.max(key))
+    prev_max, next_min, last, following = [], [None] * r.n_ranges, None, None
+    for k in range(r.n_ranges):
         prev_max.append(last)
-        if i in edges:
-            last = edges[i][1]
-    following = None
-    for i in reversed(range(b.n_buckets)):
-        next_min[i] = following
-        if i in edges:
-            following = edges[i][0]
+        last = edges[k][1] if k in edges else last
+    for k in reversed(range(r.n_ranges)):
+        next_min[k] = following
+        following = edges[k][0] if k in edges else following
     dtype = df.schema[key].dataType.simpleString()
-    w = Window.partitionBy("_bucket").orderBy(key)
 
     def lookup(values: list) -> Column:
-        arr = F.array(*[F.lit(v).cast(dtype) for v in values])
-        return F.element_at(arr, F.col("_bucket") + 1)
+        return F.element_at(F.array(*[F.lit(v).cast(dtype) for v in values]), F.col("_range") + 1)
 
-    return (b.df.withColumn(prev, F.coalesce(F.lag(key).over(w), lookup(prev_max)))
-            .withColumn(nxt, F.coalesce(F.lead(key).over(w), lookup(next_min)))
-            .drop("_bucket"))
+    return (r.df.withColumn(prev, F.coalesce(F.lag(key).over(r.window()), lookup(prev_max)))
+            .withColumn(nxt, F.coalesce(F.lead(key).over(r.window()), lookup(next_min)))
+            .drop("_range", "_place"))
 
 
 def top_n_per_group(df: DataFrame, group, order, n: int, name: str | None = None) -> DataFrame:
@@ -355,23 +207,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, names: list[str]) -> Data
     return left.join(renamed, on=cond, how="inner").drop(*["_r_" + n for n in names])
 
 
-def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str = "rownum",
-                           rows_per_bucket: int | None = None) -> DataFrame:
+def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str = "rownum") -> DataFrame:
     """ROW_NUMBER() OVER (PARTITION BY partition ORDER BY order), safe for hot keys.
 
     A plain partitioned window sends every row of a key to one task, so a key
-    holding a third of the data makes one straggler.  For large inputs the rows
-    are numbered globally in (partition, order) order with the bucketed scheme;
-    a key's numbers are then its global numbers minus the key's first number.
-    The per-key minimum is a map-side-combined aggregate and the join back is
-    split by AQE's skew handling.  NULL partition values form one group.
+    holding a third of the data makes one straggler.  Here the rows are numbered
+    globally in (partition, order) order; a key's numbers are then its global
+    numbers minus the key's first number.  The per-key minimum is combined before
+    the shuffle and the join back is split by AQE's skew handling.  NULL
+    partition values form one group.
     """
-    keys = [Key(p) for p in partition] + keys_of(order)
-    df, n_rows = prepare(df)
-    if n_rows <= bucket_rows(df, rows_per_bucket):
-        w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in keys_of(order)])
-        return df.withColumn(name, F.row_number().over(w).cast("bigint"))
-    g = global_row_number(df, keys, "_grn", rows_per_bucket, n_rows)
+    g = global_row_number(df, [Key(p) for p in partition] + keys_of(order), "_grn")
     starts = g.groupBy(*partition).agg(F.min("_grn").alias("_start"))
     return (_null_safe_join(g, starts, partition)
             .withColumn(name, (F.col("_grn") - F.col("_start") + 1).cast("bigint"))
@@ -379,62 +225,52 @@ def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str
 
 
 def partitioned_shift(df: DataFrame, partition: list[str], order, columns: list[str],
-                      prev_prefix: str = "prev_", next_prefix: str = "next_",
-                      rows_per_bucket: int | None = None) -> DataFrame:
+                      prev_prefix: str = "prev_", next_prefix: str = "next_") -> DataFrame:
     """LAG and LEAD of ``columns`` within each partition, safe for hot keys.
 
-    Adds ``prev_<c>`` and ``next_<c>`` (NULL at a partition's ends).  For large
-    inputs each row is numbered globally in (partition, order) order and joined
-    to the rows numbered one less and one more: an equi-join on a unique,
-    evenly spread number, so no key concentrates in one task.
+    Adds ``prev_<c>`` and ``next_<c>`` (NULL at a partition's ends).  Rows in
+    (partition, order) order find their neighbours inside their own range; the
+    first and last row of each range are collected and serve the ranges beside it.
     """
-    df, n_rows = prepare(df)
-    okeys = keys_of(order)
-    if n_rows <= bucket_rows(df, rows_per_bucket):
-        w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in okeys])
-        out = df
-        for c in columns:
-            out = out.withColumn(prev_prefix + c, F.lag(c).over(w)).withColumn(next_prefix + c, F.lead(c).over(w))
-        return out
-    keys = [Key(p) for p in partition] + okeys
-    g = cut_lineage(global_row_number(df, keys, "_grn", rows_per_bucket, n_rows))
-    side = g.select(*[F.col(p).alias("_p_" + p) for p in partition], *[F.col(c).alias("_v_" + c) for c in columns],
-                    F.col("_grn").alias("_g"))
-    same = lambda: functools.reduce(lambda a, b: a & b,
-                                    [F.col(p).eqNullSafe(F.col("_p_" + p)) for p in partition], F.lit(True))
-    prev = g.join(side, F.col("_grn") - 1 == F.col("_g"), "left")
-    for c in columns:
-        prev = prev.withColumn(prev_prefix + c, F.when(same(), F.col("_v_" + c)))
-    prev = prev.drop(*side.columns)
-    nxt = prev.join(side, F.col("_grn") + 1 == F.col("_g"), "left")
-    for c in columns:
-        nxt = nxt.withColumn(next_prefix + c, F.when(same(), F.col("_v_" + c)))
-    return nxt.drop(*side.columns, "_grn")
+    r = in_order(df, [Key(p) for p in partition] + keys_of(order))
+    row = F.struct(*[F.col(p).alias(f"p{k}") for k, p in enumerate(partition)],
+                   *[F.col(c).alias(f"v{k}") for k, c in enumerate(columns)])
+    ends = r.df.groupBy("_range").agg(F.min_by(row, "_place").alias("first"), F.max_by(row, "_place").alias("last"))
+    spark = df.sparkSession
+    edges = ends.orderBy("_range").collect()
+    kind = ends.schema["first"].dataType.simpleString()
+    beside = spark.createDataFrame(
+        [(e["_range"], edges[k - 1]["last"] if k else None, edges[k + 1]["first"] if k + 1 < len(edges) else None)
+         for k, e in enumerate(edges)], f"_range int, _earlier {kind}, _later {kind}")
+    out = r.df.withColumn("_row", row).join(F.broadcast(beside), "_range") \
+        .withColumn("_prev", F.coalesce(F.lag("_row").over(r.window()), F.col("_earlier"))) \
+        .withColumn("_next", F.coalesce(F.lead("_row").over(r.window()), F.col("_later")))
+    for side, prefix in (("_prev", prev_prefix), ("_next", next_prefix)):
+        same = functools.reduce(lambda a, b: a & b, [F.col(f"{side}.p{k}").eqNullSafe(F.col(p))
+                                                     for k, p in enumerate(partition)], F.col(side).isNotNull())
+        for k, c in enumerate(columns):
+            out = out.withColumn(prefix + c, F.when(same, F.col(f"{side}.v{k}")))
+    return out.drop("_row", "_earlier", "_later", "_prev", "_next", "_range", "_place")
 
 
 def partitioned_ranks(df: DataFrame, partition: list[str], order, rank: str = "rnk",
-                      dense: str = "drnk", rows_per_bucket: int | None = None) -> DataFrame:
+                      dense: str = "drnk") -> DataFrame:
     """RANK and DENSE_RANK within each partition, safe for hot keys.
 
     Rows are first collapsed to one row per (partition, order value) with a
-    count; ranks are prefix counts over those rows within each partition,
-    computed globally and shifted by each partition's start as in
-    :func:`partitioned_row_number`, then joined back on the value.
+    count; ranks are prefix counts over those rows in order, less what lies
+    before the partition's first row, joined back on the value.
     """
     okeys = keys_of(order)
     names = [k.name for k in okeys]
-    df, n_rows = prepare(df)
-    if n_rows <= bucket_rows(df, rows_per_bucket):
-        w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in okeys])
-        return (df.withColumn(rank, F.rank().over(w).cast("bigint"))
-                  .withColumn(dense, F.dense_rank().over(w).cast("bigint")))
-    values = df.groupBy(*partition, *names).agg(F.count(F.lit(1)).alias("_n"))
-    keys = [Key(p) for p in partition] + okeys
-    g = global_row_number(values, keys, "_grn", rows_per_bucket)
-    g = global_running_sum(g, keys, "_n", "_cum", rows_per_bucket)
-    starts = g.groupBy(*partition).agg(F.min("_grn").alias("_g0"), F.min(F.col("_cum") - F.col("_n")).alias("_c0"))
+    r = in_order(df.groupBy(*partition, *names).agg(F.count(F.lit(1)).alias("_n")), [Key(p) for p in partition] + okeys)
+    stats = r.totals(F.count(F.lit(1)), F.sum("_n"))
+    smaller = F.sum("_n").over(r.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    g = r.df.withColumn("_grn", r.before({k: v[0] for k, v in stats.items()}) + F.col("_place")) \
+        .withColumn("_cum", r.before({k: v[1] for k, v in stats.items()}) + smaller).drop("_range", "_place", "_n")
+    starts = g.groupBy(*partition).agg(F.min("_grn").alias("_g0"), F.min("_cum").alias("_c0"))
     ranked = (_null_safe_join(g, starts, partition)
               .withColumn(dense, (F.col("_grn") - F.col("_g0") + 1).cast("bigint"))
-              .withColumn(rank, (F.col("_cum") - F.col("_n") - F.col("_c0") + 1).cast("bigint"))
+              .withColumn(rank, (F.col("_cum") - F.col("_c0") + 1).cast("bigint"))
               .select(*partition, *names, rank, dense))
     return _null_safe_join(df, ranked, partition + names)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rowsmith.functions.money import PERCENT, line_value, percent, round_to
 from rowsmith.functions.sqltext import div_half_up
 from rowsmith.operators.ordering import (Key, global_neighbours, global_ranks, global_row_number, ntile_in_group,
-                                         ntile_of, page, partitioned_ranks, partitioned_row_number, prepare,
+                                         ntile_of, page, partitioned_ranks, partitioned_row_number,
                                          partitioned_shift)
 from rowsmith.plans.common import ORDER_VALUES_CTE, order_lines_with_orders, order_values
 from rowsmith.sources.tables import Tables
@@ -46,12 +46,13 @@ FROM v JOIN c ON c.custid = v.custid
 def order_value_ranks(spark: SparkSession, base: str, tiles: int = 10) -> DataFrame:
     """All orders ranked by value: row number, rank, dense rank and NTILE.
 
-    The row number comes from the bucketed global ordering; rank and dense
+    The row number comes from the range-partitioned ordering; rank and dense
     rank from distinct values with counts; the tile is arithmetic on the row
     number and the row count, so no step holds all orders in one task.
     """
-    vals, n = prepare(order_values(Tables(spark, base)).select("orderid", "custid", "val"))
-    numbered = global_row_number(vals, ["val", "orderid"], "rownum", n_rows=n)
+    vals = order_values(Tables(spark, base)).select("orderid", "custid", "val")
+    numbered = global_row_number(vals, ["val", "orderid"], "rownum")
+    n = numbered.count()
     ranked = global_ranks(numbered, ["val"], "rnk", "drnk")
     return ranked.select("orderid", "custid", "val", "rownum", "rnk", "drnk",
                          ntile_of(F.col("rownum"), n, tiles).alias("tile"))

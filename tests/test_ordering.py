@@ -1,7 +1,6 @@
-"""The bucketed orderings must equal plain windows, whatever the bucket size.
+"""The range-partitioned orderings must equal plain windows, with one range or many.
 
-A tiny ``rows_per_bucket`` forces many buckets; the input has a hot key (a
-third of the rows), NULL keys and ties.
+The input has a hot key (a third of the rows), NULL keys and ties.
 """
 
 import pytest
@@ -24,73 +23,77 @@ def rows(spark):
     return spark.createDataFrame(data, "id long, k long, v long")
 
 
+@pytest.fixture(params=[1, 13])
+def ranges(request, spark):
+    """How many ranges an ordering gets, however small its input."""
+    spark.conf.set("spark.sql.shuffle.partitions", request.param)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield request.param
+    spark.conf.set("spark.sql.shuffle.partitions", 8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
 def _collect(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
-@pytest.mark.parametrize("per_bucket", [10, 97, 10_000])
-def test_global_row_number(rows, per_bucket):
+def test_global_row_number(rows, ranges):
     want = rows.withColumn("rn", F.row_number().over(Window.orderBy(F.col("v").desc_nulls_last(), "id")).cast("long"))
-    got = global_row_number(rows, [Key("v", False), "id"], "rn", rows_per_bucket=per_bucket)
+    got = global_row_number(rows, [Key("v", False), "id"], "rn")
     assert _collect(got, ["id", "rn"]) == _collect(want, ["id", "rn"])
 
 
-@pytest.mark.parametrize("per_bucket", [10, 10_000])
-def test_global_ranks_and_ntile(rows, per_bucket):
+def test_global_ranks_and_ntile(rows, ranges):
     w = Window.orderBy("v")
     want = rows.select("id", F.rank().over(w).alias("r"), F.dense_rank().over(w).alias("d"),
                        F.ntile(7).over(Window.orderBy("v", "id")).alias("t"))
-    got = global_ranks(rows, ["v"], "r", "d", rows_per_bucket=per_bucket)
-    got = global_row_number(got, ["v", "id"], "rn", rows_per_bucket=per_bucket)
+    got = global_ranks(rows, ["v"], "r", "d")
+    got = global_row_number(got, ["v", "id"], "rn")
     got = got.select("id", "r", "d", ntile_of(F.col("rn"), rows.count(), 7).alias("t"))
     assert _collect(got, ["id", "r", "d", "t"]) == _collect(want, ["id", "r", "d", "t"])
 
 
-@pytest.mark.parametrize("per_bucket", [10, 10_000])
-def test_running_sum(rows, per_bucket):
+def test_running_sum(rows, ranges):
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = rows.withColumn("s", F.sum("v").over(w))
-    got = global_running_sum(rows, ["id"], "v", "s", rows_per_bucket=per_bucket)
+    got = global_running_sum(rows, ["id"], "v", "s")
     assert _collect(got, ["id", "s"]) == _collect(want, ["id", "s"])
 
 
-@pytest.mark.parametrize("per_bucket", [10, 10_000])
-def test_neighbours(rows, per_bucket):
+def test_neighbours(rows, ranges):
     w = Window.orderBy("id")
-    want = rows.select("id", F.lag("id").over(w).alias("p"), F.lead("id").over(w).alias("n"))
-    got = global_neighbours(rows.where(F.col("id") % 5 != 0), "id", "p", "n", rows_per_bucket=per_bucket)
-    want = global_neighbours(rows.where(F.col("id") % 5 != 0), "id", "p", "n", rows_per_bucket=10_000)
+    gaps = rows.where(F.col("id") % 5 != 0)
+    want = gaps.select("id", F.lag("id").over(w).alias("p"), F.lead("id").over(w).alias("n"))
+    got = global_neighbours(gaps, "id", "p", "n")
     assert _collect(got, ["id", "p", "n"]) == _collect(want, ["id", "p", "n"])
 
 
-@pytest.mark.parametrize("per_bucket", [10, 10_000])
-def test_partitioned(rows, per_bucket):
+def test_partitioned(rows, ranges):
     w = Window.partitionBy("k").orderBy("v", "id")
     wr = Window.partitionBy("k").orderBy(F.col("v").desc())
     want = rows.select("id", F.row_number().over(w).cast("long").alias("rn"),
                        F.lag("v").over(w).alias("pv"), F.lead("v").over(w).alias("nv"),
                        F.rank().over(wr).cast("long").alias("r"), F.dense_rank().over(wr).cast("long").alias("d"))
-    rn = partitioned_row_number(rows, ["k"], ["v", "id"], "rn", rows_per_bucket=per_bucket)
-    sh = partitioned_shift(rows, ["k"], ["v", "id"], ["v"], rows_per_bucket=per_bucket)
-    rk = partitioned_ranks(rows, ["k"], [Key("v", False)], "r", "d", rows_per_bucket=per_bucket)
+    rn = partitioned_row_number(rows, ["k"], ["v", "id"], "rn")
+    sh = partitioned_shift(rows, ["k"], ["v", "id"], ["v"])
+    rk = partitioned_ranks(rows, ["k"], [Key("v", False)], "r", "d")
     got = (rn.select("id", "rn").join(sh.select("id", F.col("prev_v").alias("pv"), F.col("next_v").alias("nv")), "id")
            .join(rk.select("id", "r", "d"), "id"))
     assert _collect(got, ["id", "rn", "pv", "nv", "r", "d"]) == _collect(want, ["id", "rn", "pv", "nv", "r", "d"])
 
 
-@pytest.mark.parametrize("per_bucket", [10, 10_000])
-def test_ntile_in_group(rows, per_bucket):
+def test_ntile_in_group(rows, ranges):
     from rowsmith.operators.ordering import ntile_in_group
 
     want = rows.select("id", F.ntile(4).over(Window.partitionBy("k").orderBy("v", "id")).alias("t"))
-    rn = partitioned_row_number(rows, ["k"], ["v", "id"], "rn", rows_per_bucket=per_bucket)
+    rn = partitioned_row_number(rows, ["k"], ["v", "id"], "rn")
     sizes = rows.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
     got = rn.join(sizes, rn["k"].eqNullSafe(sizes["k"])).select("id", ntile_in_group(F.col("rn"), F.col("n"), 4).alias("t"))
     assert _collect(got, ["id", "t"]) == _collect(want, ["id", "t"])
 
 
-def test_bucket_bounds_of_every_key_type(spark):
-    """Sampled bounds of strings (with quotes), decimals, dates and timestamps become exact SQL literals."""
+def test_keys_of_every_type(spark, ranges):
+    """Strings, decimals, dates and timestamps, in both directions."""
     import datetime as dt
     from decimal import Decimal
 
@@ -102,7 +105,7 @@ def test_bucket_bounds_of_every_key_type(spark):
     for order in (["s", "id"], [Key("d", False), "id"], ["day", Key("t", False), "id"]):
         keys = [k if isinstance(k, Key) else Key(k) for k in order]
         want = df.withColumn("rn", F.row_number().over(Window.orderBy(*[k.sort_col() for k in keys])).cast("long"))
-        got = global_row_number(df, order, "rn", rows_per_bucket=20)
+        got = global_row_number(df, order, "rn")
         assert _collect(got, ["id", "rn"]) == _collect(want, ["id", "rn"])
 
 

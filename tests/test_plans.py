@@ -12,9 +12,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 # Queries whose single-partition step is bounded by construction: a top-n or page
 # (at most n rows), or a window over a per-year aggregate (one row per year).
 BOUNDED_SINGLE_PARTITION = {"top_freight_countries", "order_page", "union_of_top_n", "delete_oldest_orders",
-                            "update_latest_orders_freight", "running_qty_by_year",
-                            # numbers landed files: only a couple of files at the smallest scale, one bucket
-                            "allocate_key_ranges"}
+                            "update_latest_orders_freight", "running_qty_by_year"}
 
 
 # Range or cross joins against a fixed literal table of a few rows, broadcast by design.
@@ -38,15 +36,15 @@ def _unbounded_single_partition(plan: str) -> list[str]:
 
 
 @pytest.fixture
-def small_buckets(spark):
-    """Force the multi-bucket plans of the whole-table orderings even on small tables."""
-    spark.conf.set("spark.rowsmith.rowsPerBucket", "10")
+def many_ranges(spark):
+    """Several ranges for every whole-table ordering, however small the table."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
-    spark.conf.unset("spark.rowsmith.rowsPerBucket")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
 @pytest.mark.parametrize("fn,sql", PAIRS)
-def test_plan_shape(spark, small_buckets, fn, sql):
+def test_plan_shape(spark, fn, sql):
     plan = _plan(fn(spark, os.path.join(data_root(), "sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES), plan
     if fn.__name__ not in BOUNDED_SINGLE_PARTITION:
@@ -63,7 +61,7 @@ ORDERING_QUERIES = ["assign_order_keys", "allocate_key_ranges", "rekey_customers
 
 
 @pytest.mark.parametrize("fn,sql", [p for p in PAIRS if p.values[0].__name__ in ORDERING_QUERIES])
-def test_multi_bucket_results_match_sql(spark, small_buckets, fn, sql):
+def test_results_over_many_ranges_match_sql(spark, many_ranges, fn, sql):
     from tests.sqlcheck import assert_same_rows, duckdb_over, rows_of_duckdb, rows_of_spark
 
     base = os.path.join(data_root(), "sf0.001")
