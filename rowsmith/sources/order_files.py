@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowsmith.session import cut_lineage
+
 HEADER = "orderid,orderdate,empid,custid"
 
 # Declared schema of the landed lines.
@@ -60,13 +62,13 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
 
 def content_lines(lines: DataFrame) -> DataFrame:
     """Lines with one trailing carriage return dropped (as ``text``), minus headers and blank lines."""
-    text = F.regexp_replace("line", "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     return (lines.withColumn("text", text)
-            .where((F.col("text") != HEADER) & ~F.col("text").rlike("^[ \t]*$")))
+            .where((F.col("text") != HEADER) & ~F.col("text").rlike(r"^[ \t]*\z")))
 
 
 def _digits(c: Column) -> Column:
-    return c.rlike("^[0-9]+$") & c.try_cast("bigint").isNotNull()
+    return c.rlike(r"^[0-9]+\z") & c.try_cast("bigint").isNotNull()
 
 
 def parse_records(lines: DataFrame, existing_ids: DataFrame) -> DataFrame:
@@ -77,7 +79,7 @@ def parse_records(lines: DataFrame, existing_ids: DataFrame) -> DataFrame:
     """
     fields = F.split("text", ",", -1)
     f = [F.trim(F.get(fields, i)) for i in range(4)]
-    date_ok = f[1].rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(f[1], "yyyy-MM-dd").isNotNull()
+    date_ok = f[1].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(f[1], "yyyy-MM-dd").isNotNull()
     cust_ok = (f[3] == "") | _digits(f[3])
     parsed = lines.select(
         "*",
@@ -111,13 +113,15 @@ def latest_per_order(records: DataFrame) -> DataFrame:
             .select("orderid", "_w.orderdate", "_w.empid", "_w.custid", "_w.file_name", "_w.line_no", "_w.arrived_at"))
 
 
-def load(lines: DataFrame, existing_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted, rejected) for a batch of landed lines.
+def load(lines: DataFrame, existing_ids: DataFrame, once: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(accepted, rejected) for a batch of landed lines; with ``once`` both come from one checkpointed parse.
 
     accepted: orderid, orderdate, empid, custid, file_name, line_no, arrived_at
     rejected: file_name, line_no, line, reason
     """
     parsed = parse_records(content_lines(first_arrivals(lines)), existing_ids)
+    if once:
+        parsed = cut_lineage(parsed)
     accepted = latest_per_order(parsed.where(F.col("reason").isNull()))
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return accepted, rejected
