@@ -9,10 +9,9 @@ distance covered.  Every round is checkpointed to the shared checkpoint folder,
 which cuts the lineage and makes the loop restartable after a lost executor.
 
 The join is on the jump target, which for late rounds is mostly the root: a
-hot key on one side only, which AQE's skew-join handling splits.  If jumps
-are still pending after the rounds needed for ``max_depth`` levels, the
-parent links contain a cycle (or a chain deeper than allowed) and the job
-fails instead of looping.
+hot key on one side only, which AQE's skew-join handling splits.  A node that
+turns up among its own ancestors is on a cycle, and the job fails instead of
+looping; depth has no limit.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from rowsmith.session import ensure_checkpoint_dir
 
 
 
-def ancestors(edges: DataFrame, id_col: str, parent_col: str, max_depth: int = 10_000) -> DataFrame:
+def ancestors(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Every node with ``ups``: its ancestors nearest first (parent, grandparent, ...).
 
     Ancestry stops at a node whose parent is NULL or is not a node.
@@ -36,13 +35,12 @@ def ancestors(edges: DataFrame, id_col: str, parent_col: str, max_depth: int = 1
                      .alias("ups"),
                      F.when(F.col("_known"), F.col("parent")).alias("jump_from")))
     # jump_from is the farthest known ancestor; its own list extends ours.
-    covered = 1
     while True:
-        state, pending = _settle(state)
+        state, pending, cyclic = _settle(state)
+        if cyclic is not None:
+            raise RuntimeError(f"the parent links of node {cyclic} lead back to it")
         if pending == 0:
             return state.select(F.col("id").alias(id_col), "ups")
-        if covered > max_depth:
-            raise RuntimeError(f"hierarchy deeper than {max_depth} levels or cyclic: {pending} nodes unresolved")
         target = state.select(F.col("id").alias("jump_from"), F.col("ups").alias("_more"),
                               F.col("jump_from").alias("_next"))
         state = (state.join(target, "jump_from", "left")
@@ -53,17 +51,16 @@ def ancestors(edges: DataFrame, id_col: str, parent_col: str, max_depth: int = 1
                          .alias("_last"),
                          F.col("_next"))
                  .select("id", "ups", F.when(F.col("_next").isNotNull(), F.col("_last")).alias("jump_from")))
-        covered *= 2
 
 
-def _settle(state: DataFrame) -> tuple[DataFrame, int]:
-    """Cache a round, count its open jumps from the cache, then checkpoint it from the cache."""
+def _settle(state: DataFrame) -> tuple[DataFrame, int, int | None]:
+    """Checkpoint a round; also its open jumps, and the first node that is its own ancestor."""
     ensure_checkpoint_dir(state.sparkSession)
     cached = state.persist()
-    pending = cached.where(F.col("jump_from").isNotNull()).count()
+    pending, cyclic = cached.agg(F.count("jump_from"), F.min(F.when(F.array_contains("ups", F.col("id")), F.col("id")))).first()
     done = cached.checkpoint(eager=True)
     cached.unpersist()
-    return done, pending
+    return done, pending, cyclic
 
 
 def descendants_of(walked: DataFrame, id_col: str, seed: int) -> DataFrame:
