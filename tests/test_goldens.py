@@ -9,113 +9,98 @@ from rowsmith.operators.keys import cycling
 from rowsmith.operators.modify import merge
 from rowsmith.operators.reshape import pivot, unpivot
 
-# Made-up small order table (orderid, orderdate, empid, custid, qty).
-SMALL_ORDERS = [
-    (10001, dt.date(2014, 12, 24), 2, "A", 12), (10005, dt.date(2014, 12, 24), 1, "B", 20),
-    (10006, dt.date(2015, 1, 18), 1, "C", 14), (20001, dt.date(2015, 2, 12), 2, "B", 12),
-    (20002, dt.date(2016, 2, 16), 1, "C", 20), (30001, dt.date(2014, 8, 2), 3, "A", 10),
-    (30003, dt.date(2016, 4, 18), 2, "B", 15), (30004, dt.date(2014, 4, 18), 3, "C", 22),
-    (30007, dt.date(2016, 9, 7), 3, "D", 30), (40001, dt.date(2015, 1, 9), 2, "A", 40),
-    (40005, dt.date(2016, 2, 12), 3, "A", 10),
+# Made-up rides of a bicycle hire: ride, day, depot, rider, kilometres.
+RIDES = [
+    (1, dt.date(2021, 3, 5), 7, "ana", 4), (2, dt.date(2021, 3, 5), 7, "ben", 9), (3, dt.date(2021, 11, 20), 8, "ana", 3),
+    (4, dt.date(2022, 3, 5), 7, "ana", 6), (5, dt.date(2022, 3, 31), 8, "ana", 5), (6, dt.date(2022, 7, 1), 8, "cho", 8),
+    (7, dt.date(2022, 7, 1), 9, "ben", 2),
 ]
 
 
-def small_orders(spark):
-    return spark.createDataFrame(SMALL_ORDERS, "orderid int, orderdate date, empid int, custid string, qty int")
+def rides(spark):
+    return spark.createDataFrame(RIDES, "ride int, day date, depot int, rider string, km int")
 
 
-def test_pivot_sum_and_count(spark):
-    df = small_orders(spark)
-    by_cust = pivot(df, ["empid"], "custid", ["A", "B", "C", "D"], F.sum("qty"), ["A", "B", "C", "D"])
-    assert sorted(tuple(r) for r in by_cust.collect()) == [
-        (1, None, 20, 34, None), (2, 52, 27, None, None), (3, 20, None, 22, 30)]
-    by_year = pivot(df.withColumn("y", F.year("orderdate")), ["empid"], "y", [2014, 2015, 2016],
-                    F.count(F.lit(1)), ["y2014", "y2015", "y2016"], fill=0)
-    assert sorted(tuple(r) for r in by_year.collect()) == [(1, 1, 1, 1), (2, 1, 2, 1), (3, 2, 0, 2)]
-    unp = unpivot(by_cust, ["empid"], ["A", "B", "C", "D"], "custid", "qty", keep_nulls=False)
-    assert unp.count() == 7
-    assert unpivot(by_cust, ["empid"], ["A", "B", "C", "D"], "custid", "qty").count() == 12
+def test_pivot_and_unpivot(spark):
+    riders = ["ana", "ben", "cho"]
+    by_rider = pivot(rides(spark), ["depot"], "rider", riders, F.sum("km"), riders)
+    assert sorted(tuple(r) for r in by_rider.collect()) == [(7, 10, 9, None), (8, 8, None, 8), (9, None, 2, None)]
+    by_year = pivot(rides(spark).withColumn("y", F.year("day")), ["depot"], "y", [2021, 2022],
+                    F.count(F.lit(1)), ["y2021", "y2022"], fill=0)
+    assert sorted(tuple(r) for r in by_year.collect()) == [(7, 2, 1), (8, 1, 2), (9, 0, 1)]
+    assert sorted(tuple(r) for r in unpivot(by_rider, ["depot"], riders, "rider", "km", keep_nulls=False).collect()) == [
+        (7, "ana", "10"), (7, "ben", "9"), (8, "ana", "8"), (8, "cho", "8"), (9, "ben", "2")]
+    assert unpivot(by_rider, ["depot"], riders, "rider", "km").count() == 9
 
 
 def test_cube_rollup_grouping_sets(spark):
-    df = small_orders(spark)
-    cube = df.cube("empid", "custid").agg(F.sum("qty").alias("q"), F.grouping_id().alias("g"))
-    assert cube.count() == 15
-    assert cube.where("g = 3").first()["q"] == 205
-    roll = df.rollup(F.year("orderdate"), F.month("orderdate"), F.dayofmonth("orderdate")).count()
-    assert roll.count() == 22
-    sets = (df.withColumn("y", F.year("orderdate"))
-            .groupingSets([["empid", "custid", "y"], ["empid", "y"], ["custid", "y"]], "empid", "custid", "y")
-            .agg(F.grouping_id("empid", "custid", "y").alias("g")))
-    counts = {r["g"]: r["count"] for r in sets.groupBy("g").count().collect()}
-    assert counts == {0: 11, 2: 8, 4: 10}
+    df = rides(spark).withColumn("y", F.year("day"))
+    cube = df.cube("depot", "rider").agg(F.sum("km").alias("km"), F.grouping_id().alias("g"))
+    # Five pairs, three depots, three riders and the total.
+    assert cube.count() == 12
+    assert cube.where("g = 3").first()["km"] == 37
+    # Five days in four months of two years, and the total.
+    assert df.rollup("y", F.month("day"), F.dayofmonth("day")).count().count() == 12
+    sets = df.groupingSets([["depot", "rider", "y"], ["depot", "y"], ["rider", "y"]], "depot", "rider", "y") \
+        .agg(F.grouping_id("depot", "rider", "y").alias("g"))
+    assert {r["g"]: r["count"] for r in sets.groupBy("g").count().collect()} == {0: 7, 2: 5, 4: 5}
 
 
 def _merge_inputs(spark):
-    schema = "custid int, companyname string, phone string, address string"
-    target = spark.createDataFrame([(i, f"cust {i}", f"({i}) 111", f"addr {i}") for i in range(1, 6)], schema)
-    source = spark.createDataFrame([
-        (2, "cust 2 renamed", "(2) 111", "addr 2"), (3, "cust 3", "(3) 111", "addr 3"),
-        (5, "cust 5 new", "(5) 999", "addr 5 new"), (6, "cust 6", "(6) 111", "addr 6"),
-        (7, "cust 7", "(7) 111", "addr 7")], schema)
-    return target, source
+    # Made-up furniture stock and a delivery: one price changes, one row is the same, one is new.
+    schema = "sku int, label string, price int, shelf string"
+    stock = spark.createDataFrame([(10, "lamp", 15, "A"), (20, "desk", 80, "B"), (30, "sofa", 300, None)], schema)
+    delivery = spark.createDataFrame([(50, "rug", 40, "C"), (30, "sofa", 300, None), (20, "desk", 75, "B")], schema)
+    return stock, delivery
 
 
 def _actions(change):
-    return {a: sorted(r["custid"] for r in change.changes.where(F.col("action") == a).collect())
-            for a in ("UPDATE", "INSERT", "DELETE")}
+    return sorted((r["action"], r["sku"]) for r in change.changes.collect())
 
 
 def test_merge_variants(spark):
-    target, source = _merge_inputs(spark)
-    cols = ["companyname", "phone", "address"]
-    up = merge(target, source, ["custid"], cols)
-    assert sorted(r[0] for r in up.table.select("custid").collect()) == [1, 2, 3, 4, 5, 6, 7]
-    assert _actions(up) == {"UPDATE": [2, 3, 5], "INSERT": [6, 7], "DELETE": []}
-    sync = merge(target, source, ["custid"], cols, delete_not_in_source=True)
-    assert sorted(r[0] for r in sync.table.select("custid").collect()) == [2, 3, 5, 6, 7]
-    assert _actions(sync) == {"UPDATE": [2, 3, 5], "INSERT": [6, 7], "DELETE": [1, 4]}
-    changed = merge(target, source, ["custid"], cols, when_matched="changed")
-    assert _actions(changed) == {"UPDATE": [2, 5], "INSERT": [6, 7], "DELETE": []}
-    assert {r["custid"]: r["changed"] for r in changed.changes.collect()}[2] == ["companyname"]
-    again = merge(changed.table, source, ["custid"], cols, when_matched="changed")
-    assert again.changes.count() == 0
-
-
-T1, T2, T3 = dt.datetime(2018, 8, 21, 19, 25, 15), dt.datetime(2018, 8, 21, 19, 37, 36), dt.datetime(2018, 8, 21, 19, 38, 58)
-
-
-def departments(spark):
-    # Made-up change log of four departments over three commits.
-    log = [
-        (1, 1, "insert", T1, "HR", 7), (2, 2, "insert", T1, "IT", 5), (3, 3, "insert", T1, "Sales", 11),
-        (4, 4, "insert", T1, "marketing", 13),
-        (3, 5, "update", T2, "Sales and Marketing", 11), (4, 6, "delete", T2, None, None),
-        (3, 7, "update", T3, "Sales and Marketing", 13),
-    ]
-    df = spark.createDataFrame(log, "deptid int, change_id int, op string, at timestamp_ntz, deptname string, mgrid int")
-    return temporal.versions_from_log(df, "deptid", ["deptname", "mgrid"], "at", "change_id", "op")
+    stock, delivery = _merge_inputs(spark)
+    cols = ["label", "price", "shelf"]
+    up = merge(stock, delivery, ["sku"], cols, once=True)
+    assert sorted(tuple(r) for r in up.table.select("sku", "price").collect()) == [(10, 15), (20, 75), (30, 300), (50, 40)]
+    assert _actions(up) == [("INSERT", 50), ("UPDATE", 20), ("UPDATE", 30)]
+    sync = merge(stock, delivery, ["sku"], cols, delete_not_in_source=True)
+    assert sorted(r[0] for r in sync.table.select("sku").collect()) == [20, 30, 50]
+    assert _actions(sync) == [("DELETE", 10), ("INSERT", 50), ("UPDATE", 20), ("UPDATE", 30)]
+    changed = merge(stock, delivery, ["sku"], cols, when_matched="changed")
+    assert _actions(changed) == [("INSERT", 50), ("UPDATE", 20)]
+    assert {r["sku"]: r["changed"] for r in changed.changes.collect()}[20] == ["price"]
+    assert merge(changed.table, delivery, ["sku"], cols, when_matched="changed").changes.count() == 0
+
+
+MAY2, MAY9, JUNE1 = dt.datetime(2023, 5, 2, 8), dt.datetime(2023, 5, 9, 8), dt.datetime(2023, 6, 1, 12, 30)
+
+
+def sensors(spark):
+    # Made-up log of three sensors: one is taken down, one changes twice, one comes late.
+    log = [(1, 1, "insert", MAY2, "attic", 30), (2, 2, "insert", MAY2, "cellar", 12), (2, 3, "update", MAY9, "cellar", 15),
+           (1, 4, "delete", JUNE1, None, None), (3, 5, "insert", JUNE1, "porch", 25), (2, 6, "update", JUNE1, "laundry", 15)]
+    df = spark.createDataFrame(log, "sensor int, change_id int, op string, at timestamp_ntz, room string, alarm int")
+    return temporal.versions_from_log(df, "sensor", ["room", "alarm"], "at", "change_id", "op")
 
 
 def test_versions_and_period_reads(spark):
-    v = departments(spark)
-    assert v.count() == 6
-    assert temporal.current(v).count() == 3
+    v = sensors(spark)
+    assert v.count() == 5
+    assert sorted(r["sensor"] for r in temporal.current(v).collect()) == [2, 3]
     assert temporal.history(v).count() == 3
-    assert temporal.as_of(v, dt.datetime(2018, 8, 21, 19, 38)).count() == 3
-    assert temporal.from_to(v, T2, T3).count() == 3
-    assert temporal.between(v, T2, T3).count() == 4
-    assert temporal.contained_in(v, T1, T3).count() == 3
+    assert sorted(r["alarm"] for r in temporal.as_of(v, dt.datetime(2023, 5, 5)).collect()) == [12, 30]
+    assert temporal.from_to(v, MAY9, JUNE1).count() == 2
+    assert temporal.between(v, MAY9, JUNE1).count() == 4
+    assert temporal.contained_in(v, MAY2, JUNE1).count() == 3
 
 
-def test_apply_updates_equals_log_build(spark):
-    plain = spark.createDataFrame([(1, "HR", 7), (2, "IT", 5), (3, "Sales", 11)], "deptid int, deptname string, mgrid int")
-    v = temporal.enable(plain, T1)
-    v = temporal.apply_updates(v, "deptid", spark.createDataFrame([(3, "Sales and Marketing")], "deptid int, deptname string"), T2)
-    v = temporal.apply_updates(v, "deptid", spark.createDataFrame([(3, 13)], "deptid int, mgrid int"), T3)
-    rows = sorted((r.deptid, r.deptname, r.mgrid, r.valid_from) for r in v.collect())
-    assert rows == [(1, "HR", 7, T1), (2, "IT", 5, T1), (3, "Sales", 11, T1),
-                    (3, "Sales and Marketing", 11, T2), (3, "Sales and Marketing", 13, T3)]
+def test_updates_close_and_open_versions(spark):
+    v = temporal.enable(spark.createDataFrame([(2, "cellar", 12), (4, "hall", 20)], "sensor int, room string, alarm int"), MAY2)
+    v = temporal.apply_updates(v, "sensor", spark.createDataFrame([(2, 15)], "sensor int, alarm int"), MAY9)
+    v = temporal.apply_updates(v, "sensor", spark.createDataFrame([(2, "laundry")], "sensor int, room string"), JUNE1)
+    assert sorted((r.sensor, r.valid_from, r.room, r.alarm) for r in v.collect()) == [
+        (2, MAY2, "cellar", 12), (2, MAY9, "cellar", 15), (2, JUNE1, "laundry", 15), (4, MAY2, "hall", 20)]
 
 
 def test_cycling_sequence(spark):
@@ -124,21 +109,29 @@ def test_cycling_sequence(spark):
 
 
 def test_batches_of_change_rows_equal_the_log_build(spark):
-    def batch(rows):
-        return spark.createDataFrame(rows, "deptid int, action string, new_deptname string, new_mgrid int")
+    v = spark.createDataFrame([], "sensor int, room string, alarm int, valid_from timestamp_ntz, valid_to timestamp_ntz")
+    for at, rows in ((MAY2, [(1, "INSERT", "attic", 30), (2, "INSERT", "cellar", 12)]), (MAY9, [(2, "UPDATE", "cellar", 15)]),
+                     (JUNE1, [(3, "INSERT", "porch", 25), (2, "UPDATE", "laundry", 15), (1, "DELETE", None, None)])):
+        batch = spark.createDataFrame(rows, "sensor int, action string, new_room string, new_alarm int")
+        v = temporal.apply_changes(v, "sensor", batch, at)
+    key = lambda r: (r.sensor, r.valid_from)
+    assert sorted(v.collect(), key=key) == sorted(sensors(spark).select(*v.columns).collect(), key=key)
+
+
+def test_hierarchies_may_be_deep_but_not_cyclic(spark):
+    import pytest
+
+    from rowsmith.operators.hierarchy import ancestors
 
-    empty = spark.createDataFrame([], "deptid int, deptname string, mgrid int, valid_from timestamp_ntz, valid_to timestamp_ntz")
-    v = temporal.apply_changes(empty, "deptid", batch([(1, "INSERT", "HR", 7), (2, "INSERT", "IT", 5),
-                                                       (3, "INSERT", "Sales", 11), (4, "INSERT", "marketing", 13)]), T1)
-    v = temporal.apply_changes(v, "deptid", batch([(3, "UPDATE", "Sales and Marketing", 11), (4, "DELETE", None, None)]), T2)
-    v = temporal.apply_changes(v, "deptid", batch([(3, "UPDATE", "Sales and Marketing", 13)]), T3)
-    key = lambda r: (r.deptid, r.valid_from)
-    assert sorted(v.collect(), key=key) == sorted(departments(spark).select(*v.columns).collect(), key=key)
+    chain = spark.range(1, 301).select("id", F.when(F.col("id") > 1, F.col("id") - 1).alias("boss"))
+    assert {r["id"]: len(r["ups"]) for r in ancestors(chain, "id", "boss").collect()} == {k: k - 1 for k in range(1, 301)}
+    with pytest.raises(RuntimeError):
+        ancestors(spark.createDataFrame([(1, 3), (2, 1), (3, 2), (4, 1)], "id long, boss long"), "id", "boss")
 
 
 def test_merge_rejects_a_repeated_source_key(spark):
     import pytest
 
-    target, source = _merge_inputs(spark)
+    stock, delivery = _merge_inputs(spark)
     with pytest.raises(ValueError):
-        merge(target, source.unionAll(source.where("custid = 6")), ["custid"], ["companyname", "phone", "address"])
+        merge(stock, delivery.unionAll(delivery.where("sku = 50")), ["sku"], ["label", "price", "shelf"])
