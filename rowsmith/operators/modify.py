@@ -2,9 +2,8 @@
 
 Plain Parquet tables cannot be changed in place, so each statement returns a
 :class:`Change`: the new table and the change rows (old and new images) that
-the statement would report.  Both are lazy views of one plan; callers that
-write both should checkpoint the plan once (see :func:`Change.materialize`) so
-the two outputs come from the same computation.
+the statement would report.  Both are lazy views of one plan; a merge whose two
+outputs are both written is computed once with ``once``.
 """
 
 from __future__ import annotations
@@ -25,10 +24,6 @@ class Change:
     table: DataFrame
     changes: DataFrame
 
-    def materialize(self) -> "Change":
-        """Checkpoint both outputs so writing them reuses one computation and cuts lineage."""
-        return Change(cut_lineage(self.table), cut_lineage(self.changes))
-
 
 def _true(p: Column) -> Column:
     return F.coalesce(p, F.lit(False))
@@ -93,7 +88,7 @@ def changed_columns(columns: list[str], left: str = "_t_", right: str = "_s_") -
 
 def merge(target: DataFrame, source: DataFrame, key: list[str], columns: list[str], *,
           when_matched: str | None = "update", insert: bool = True, delete_not_in_source: bool = False,
-          check_source: bool = True) -> Change:
+          check_source: bool = True, once: bool = False) -> Change:
     """MERGE target USING source ON key.
 
     when_matched: "update" (every match), "changed" (only rows whose values
@@ -109,7 +104,8 @@ def merge(target: DataFrame, source: DataFrame, key: list[str], columns: list[st
     As in SQL, a source row that would change a target row more than once
     is an error: with ``check_source`` (one aggregate over the source keys)
     a repeated source key raises; callers whose source is already reduced to
-    one row per key can skip the check.
+    one row per key can skip the check.  With ``once`` the join is checkpointed,
+    so that the table and the change rows come from one computation.
     """
     if check_source:
         repeated = source.groupBy(*key).count().where(F.col("count") > 1).limit(1).collect()
@@ -135,6 +131,8 @@ def merge(target: DataFrame, source: DataFrame, key: list[str], columns: list[st
     if delete_not_in_source:
         action = F.when(in_t & ~in_s, F.lit("DELETE")).otherwise(action)
     j = j.withColumn("action", action)
+    if once:
+        j = cut_lineage(j)
     types = {f.name: f.dataType for f in target.schema.fields}
     take_source = F.col("action").isin("UPDATE", "INSERT")
     keep = (in_t & F.coalesce(F.col("action") != "DELETE", F.lit(True))) | (F.col("action") == "INSERT")

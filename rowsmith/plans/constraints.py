@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators.checks import Rule, duplicate_keys, failed_rules, null_counts, orphans, rule_counts, too_long
 from rowsmith.sources.tables import Tables
-from rowsmith.session import cut_lineage
+from rowsmith.session import cut_lineage, save_table
 
 # Columns declared NOT NULL, per table.
 REQUIRED = {
@@ -143,21 +143,14 @@ def classify_order_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_order_lines(spark: SparkSession, base: str, clean_path: str | None = None,
                          quarantine_path: str | None = None) -> DataFrame:
-    """Quarantined order lines with every rule they break; clean lines optionally written.
+    """Order lines that break a rule, with every rule they break.
 
-    With paths given, the classified lines are checkpointed once and both
-    tables are written from that one result.
+    The lines are classified once; clean ones are written to a new table and the
+    others to the quarantine table, which is returned.
     """
-    classified = classify_order_lines(spark, base)
-    bad = classified.where(F.size("reasons") > 0)
-    if clean_path or quarantine_path:
-        classified = cut_lineage(classified)
-        bad = classified.where(F.size("reasons") > 0)
-        if clean_path:
-            classified.where(F.size("reasons") == 0).drop("reasons").write.mode("errorifexists").parquet(clean_path)
-        if quarantine_path:
-            bad.write.mode("errorifexists").parquet(quarantine_path)
-    return bad
+    classified = cut_lineage(classify_order_lines(spark, base))
+    save_table(classified.where(F.size("reasons") == 0).drop("reasons"), "order_details", clean_path)
+    return save_table(classified.where(F.size("reasons") > 0), "rejected_order_details", quarantine_path)
 
 
 VALIDATE_ORDER_LINES_SQL = """

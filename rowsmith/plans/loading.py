@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.sources import order_files
 from rowsmith.sources.tables import Tables
-from rowsmith.session import cut_lineage
+from rowsmith.session import new_table_path, save_table
 
 LOADED_ORDERS_CTE = r"""
 WITH f AS (SELECT file_name, MIN(arrived_at) AS a FROM order_loads GROUP BY 1),
@@ -42,17 +42,13 @@ def load_order_files(spark: SparkSession, base: str, orders_path: str | None = N
                      quarantine_path: str | None = None) -> DataFrame:
     """Typed order rows from the landed files, one per order id.
 
-    With paths given, rejected lines are written to the quarantine table and
-    accepted rows appended to the order table, both from one checkpointed parse.
+    Rejected lines are appended to the quarantine table and accepted rows to
+    the order table, both from one checkpointed parse.
     """
     t = Tables(spark, base)
-    accepted, rejected = order_files.load(t.read("order_loads"), t.read("sales_orders", "orderid"))
-    if orders_path or quarantine_path:
-        accepted = cut_lineage(accepted)
-        if quarantine_path:
-            rejected.write.mode("append").parquet(quarantine_path)
-        if orders_path:
-            as_orders(accepted, t.read("sales_orders").schema).write.mode("append").parquet(orders_path)
+    accepted, rejected = order_files.load(t.read("order_loads"), t.read("sales_orders", "orderid"), once=True)
+    save_table(rejected, "rejected_order_lines", quarantine_path, append=True)
+    save_table(as_orders(accepted, t.read("sales_orders").schema), "loaded_orders", orders_path, append=True)
     return accepted.drop("arrived_at")
 
 
@@ -83,11 +79,12 @@ def as_orders(accepted: DataFrame, schema) -> DataFrame:
     return accepted.select(*cols)
 
 
-def append_loaded_orders(spark: SparkSession, base: str) -> DataFrame:
-    """The order table with the accepted loaded orders appended."""
-    t = Tables(spark, base)
-    orders = t.read("sales_orders")
-    return orders.unionByName(as_orders(accepted_orders(spark, base), orders.schema))
+def append_loaded_orders(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """A copy of the order table to which the accepted loaded orders are appended."""
+    orders = Tables(spark, base).read("sales_orders")
+    path = path or new_table_path(spark, "sales_orders")
+    save_table(orders, "sales_orders", path)
+    return save_table(as_orders(accepted_orders(spark, base), orders.schema), "sales_orders", path, append=True)
 
 
 APPEND_LOADED_ORDERS_SQL = LOADED_ORDERS_CTE + """

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from rowsmith.functions.dates import in_year, ts
 from rowsmith.operators.modify import delete, delete_matching, latest_per_key, merge, update, update_from
 from rowsmith.operators.ordering import Key, global_row_number
-from rowsmith.session import new_table_path
+from rowsmith.session import cut_lineage, new_table_path, save_table
 from rowsmith.sources.tables import CUSTOMER_COLUMNS, Tables
-from rowsmith.session import cut_lineage
 
 CUSTOMER_COLS = list(CUSTOMER_COLUMNS)
 
@@ -40,15 +39,10 @@ def customer_upsert(spark: SparkSession, base: str, **options):
 
 def merge_customer_staging(spark: SparkSession, base: str, table_path: str | None = None,
                            changes_path: str | None = None) -> DataFrame:
-    """Upsert the staging batch into customers; optionally write the table and its change rows."""
-    result = customer_upsert(spark, base)
-    if table_path or changes_path:
-        result = result.materialize()
-        if table_path:
-            result.table.write.mode("errorifexists").parquet(table_path)
-        if changes_path:
-            result.changes.write.mode("errorifexists").parquet(changes_path)
-    return result.table
+    """Upsert the staging batch into customers; write the new table and the change rows of the same merge."""
+    result = customer_upsert(spark, base, once=True)
+    save_table(result.changes, "customer_changes", changes_path)
+    return save_table(result.table, "customers", table_path)
 
 
 _UPSERT_COLS = ", ".join(f"CASE WHEN s.custid IS NOT NULL THEN s.{c} ELSE c.{c} END AS {c}" for c in CUSTOMER_COLS)
@@ -58,17 +52,18 @@ FROM customers c FULL JOIN src s ON s.custid = c.custid
 """
 
 
-def sync_customers_from_staging(spark: SparkSession, base: str) -> DataFrame:
-    """Make customers equal to the staging batch: update, insert, and delete the rest."""
-    return customer_upsert(spark, base, delete_not_in_source=True).table
+def sync_customers_from_staging(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Make customers equal to the staging batch (update, insert, delete the rest) and write the new table."""
+    return save_table(customer_upsert(spark, base, delete_not_in_source=True).table, "customers", table_path)
 
 
 SYNC_CUSTOMERS_FROM_STAGING_SQL = STAGED_SOURCE_SQL + "SELECT custid, " + ", ".join(CUSTOMER_COLS) + " FROM src"
 
 
-def merge_customers_changed_only(spark: SparkSession, base: str) -> DataFrame:
-    """Customers the merge really touches, with the columns that change."""
-    result = customer_upsert(spark, base, when_matched="changed")
+def merge_customers_changed_only(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
+    """Customers the merge really touches, with the columns that change; the new table is written."""
+    result = customer_upsert(spark, base, when_matched="changed", once=True)
+    save_table(result.table, "customers", table_path)
     return result.changes.select("custid", "action", "changed")
 
 
@@ -121,17 +116,14 @@ def price_rise_audit(spark: SparkSession, base: str, at: dt.datetime | None = No
     """Raise supplier 1's prices by 15% and return the audit rows of rises crossing 20.
 
     ``at`` defaults to the current UTC time, fixed once so every row and both
-    outputs carry the same stamp.  With paths, the checkpointed new table and
-    the audit rows are written from one computation.
+    outputs carry the same stamp.  The new products table is written and the
+    audit rows are appended to the audit table.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     table, audit = price_rise(Tables(spark, base).read("products"), 1, "1.15", at)
-    if products_path or audit_path:
-        table, audit = cut_lineage(table), cut_lineage(audit)
-        if products_path:
-            table.write.mode("errorifexists").parquet(products_path)
-        if audit_path:
-            audit.write.mode("append").parquet(audit_path)
+    save_table(table, "products", products_path)
+    audit = cut_lineage(audit)
+    save_table(audit, "price_audit", audit_path, append=True)
     return audit
 
 
@@ -161,10 +153,8 @@ def archive_old_orders(spark: SparkSession, base: str, before: dt.date = dt.date
     """Delete orders placed before ``before`` and return the deleted rows for the archive."""
     orders = Tables(spark, base).read("sales_orders")
     ch = delete(orders, F.col("orderdate") < F.lit(before))
-    if remaining_path:
-        ch.table.write.mode("errorifexists").parquet(remaining_path)
-    if archive_path:
-        ch.changes.write.mode("append").parquet(archive_path)
+    save_table(ch.table, "sales_orders", remaining_path)
+    save_table(ch.changes, "archived_orders", archive_path, append=True)
     return ch.changes.select("orderid", "orderdate", "empid", "custid")
 
 
@@ -177,8 +167,7 @@ def delete_orders_of_country(spark: SparkSession, base: str, country: str = "USA
     t = Tables(spark, base)
     custs = t.read("customers", "custid", "country").where(F.col("country") == country)
     ch = delete_matching(t.read("sales_orders"), custs, ["custid"])
-    if remaining_path:
-        ch.table.write.mode("errorifexists").parquet(remaining_path)
+    save_table(ch.table, "sales_orders", remaining_path)
     return ch.changes.select("orderid", "custid")
 
 
@@ -194,8 +183,7 @@ def update_line_discount(spark: SparkSession, base: str, productid: int = 1, poi
     lines = Tables(spark, base).read("order_details")
     ch = update(lines, F.col("productid") == productid,
                 {"discount": F.col("discount") + F.lit(points).cast("decimal(4,3)")}, ["orderid", "productid"])
-    if table_path:
-        ch.table.write.mode("errorifexists").parquet(table_path)
+    save_table(ch.table, "order_details", table_path)
     return ch.changes.select("orderid", "productid", "old_discount", "new_discount")
 
 
@@ -213,8 +201,7 @@ def update_orders_from_customers(spark: SparkSession, base: str, country: str =
            .select("custid", F.col("country").alias("shipcountry"), F.col("region").alias("shipregion"),
                    F.col("city").alias("shipcity")))
     ch = update_from(t.read("sales_orders"), src, ["custid"], ["shipcountry", "shipregion", "shipcity"], ["orderid"])
-    if table_path:
-        ch.table.write.mode("errorifexists").parquet(table_path)
+    save_table(ch.table, "sales_orders", table_path)
     return ch.changes.select("orderid", F.col("new_shipcountry").alias("shipcountry"),
                              F.col("new_shipregion").alias("shipregion"), F.col("new_shipcity").alias("shipcity"))
 
@@ -235,8 +222,7 @@ def delete_oldest_orders(spark: SparkSession, base: str, n: int = 50,
     """Delete the first n orders in (orderdate, orderid) order and return their keys."""
     orders = Tables(spark, base).read("sales_orders")
     ch = delete_matching(orders, _first_n_keys(orders, [Key("orderdate"), Key("orderid")], n), ["orderid"])
-    if remaining_path:
-        ch.table.write.mode("errorifexists").parquet(remaining_path)
+    save_table(ch.table, "sales_orders", remaining_path)
     return ch.changes.select("orderid", "orderdate")
 
 
@@ -248,10 +234,9 @@ def update_latest_orders_freight(spark: SparkSession, base: str, n: int = 50, ad
     """Raise the freight of the n most recent orders; old and new freight per order."""
     orders = Tables(spark, base).read("sales_orders")
     keys = _first_n_keys(orders, [Key("orderdate", False), Key("orderid", False)], n).withColumn("_hit", F.lit(True))
-    marked = orders.join(F.broadcast(keys), "orderid", "left")
+    marked = orders.join(keys, "orderid", "left")
     ch = update(marked, F.col("_hit"), {"freight": F.col("freight") + F.lit(add).cast("decimal(19,4)")}, ["orderid"])
-    if table_path:
-        ch.table.drop("_hit").write.mode("errorifexists").parquet(table_path)
+    save_table(ch.table.drop("_hit"), "sales_orders", table_path)
     return ch.changes.select("orderid", "old_freight", "new_freight")
 
 
@@ -265,9 +250,7 @@ def store_price_rank(spark: SparkSession, base: str, table_path: str | None = No
     """Store each product's position by price (descending, then productid) as a column."""
     products = Tables(spark, base).read("products")
     ranked = global_row_number(products, [Key("unitprice", False), Key("productid")], "price_rank")
-    if table_path:
-        ranked.write.mode("errorifexists").parquet(table_path)
-    return ranked.select("productid", "price_rank")
+    return save_table(ranked, "products", table_path).select("productid", "price_rank")
 
 
 STORE_PRICE_RANK_SQL = """
@@ -339,8 +322,7 @@ def delete_customers_staged_without_name(spark: SparkSession, base: str,
     flagged = staged_customers(t).where(F.col("companyname").isNull())
     result = merge(t.read("customers"), flagged, ["custid"], CUSTOMER_COLS, when_matched="delete", insert=False,
                    check_source=False)
-    if table_path:
-        result.table.write.mode("errorifexists").parquet(table_path)
+    save_table(result.table, "customers", table_path)
     return result.changes.select("custid", F.col("old_companyname").alias("companyname"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.operators import temporal
 from rowsmith.sources.tables import PRODUCT_COLUMNS, Tables
-from rowsmith.session import cut_lineage
+from rowsmith.session import save_table
 
 COLS = list(PRODUCT_COLUMNS)
 OUT = ["productid", *COLS, "valid_from", "valid_to"]
@@ -32,21 +32,17 @@ def product_versions(spark: SparkSession, base: str) -> DataFrame:
 
 def product_history_from_log(spark: SparkSession, base: str, path: str | None = None,
                              current_path: str | None = None, history_path: str | None = None) -> DataFrame:
-    """All product versions with validity periods; optionally written whole or split in two.
+    """All product versions with validity periods, written whole and on request also split in two.
 
-    Written tables are clustered by (productid, valid_from) within files so
+    The tables are clustered by (productid, valid_from) within files so
     that point-in-time reads can skip row groups by their statistics.
     """
-    versions = product_versions(spark, base)
-    if path or current_path or history_path:
-        versions = cut_lineage(versions)
-        sorted_v = lambda df: df.sortWithinPartitions("productid", "valid_from")
-        if path:
-            sorted_v(versions).write.mode("errorifexists").parquet(path)
-        if current_path:
-            sorted_v(temporal.current(versions, keep_period=True)).write.mode("errorifexists").parquet(current_path)
-        if history_path:
-            sorted_v(temporal.history(versions)).write.mode("errorifexists").parquet(history_path)
+    sorted_v = lambda df: df.sortWithinPartitions("productid", "valid_from")
+    versions = save_table(sorted_v(product_versions(spark, base)), "product_versions", path)
+    if current_path:
+        save_table(sorted_v(temporal.current(versions, keep_period=True)), "current_products", current_path)
+    if history_path:
+        save_table(sorted_v(temporal.history(versions)), "product_history", history_path)
     return versions
 
 
@@ -161,9 +157,7 @@ def enable_product_versioning(spark: SparkSession, base: str, at: dt.datetime =
     """Products as open versions from ``at``, with a new launchdate column defaulting to 1900-01-01."""
     products = Tables(spark, base).read("products", "productid", *COLS)
     versioned = temporal.enable(products, at, {"launchdate": F.lit(dt.date(1900, 1, 1))})
-    if path:
-        versioned.write.mode("errorifexists").parquet(path)
-    return versioned
+    return save_table(versioned, "product_versions", path)
 
 
 ENABLE_PRODUCT_VERSIONING_SQL = """

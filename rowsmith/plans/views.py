@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.operators.ordering import Key, top_n_per_group
+from rowsmith.session import save_table
 from rowsmith.sources.tables import Tables
 
 YEAR_QTY_VIEW = "customer_year_qty"
@@ -55,27 +56,17 @@ def run_saved_query(spark: SparkSession, text: str, args: dict, **frames: DataFr
     return spark.sql(text, args=args, **frames)
 
 
-def append_to(results: DataFrame | None, rows: DataFrame) -> DataFrame:
-    """INSERT ... EXEC: append a result to a results table of the same columns."""
-    return rows if results is None else results.unionByName(rows)
-
-
 def saved_query_append(spark: SparkSession, base: str, custid: int = 1,
                        fromdate: dt.date = dt.date(2024, 1, 1), todate: dt.date = dt.date(2024, 12, 31),
                        results_path: str | None = None) -> DataFrame:
     """Run the saved order query for one customer and append it to a results table.
 
-    With ``results_path`` the rows are appended to that Parquet table and the
-    whole table is returned; otherwise the results table starts empty.
+    The whole results table is returned.  Without ``results_path`` it is a new one.
     """
     orders = Tables(spark, base).read("sales_orders", "orderid", "custid", "empid", "orderdate")
     rows = run_saved_query(spark, CUSTOMER_ORDERS_IN_RANGE,
                            {"custid": custid, "fromdate": fromdate, "todate": todate}, orders=orders)
-    if results_path is None:
-        empty = spark.createDataFrame([], rows.schema)
-        return append_to(empty, rows)
-    rows.write.mode("append").parquet(results_path)
-    return spark.read.parquet(results_path)
+    return save_table(rows, "order_results", results_path, append=True)
 
 
 SAVED_QUERY_APPEND_SQL = """

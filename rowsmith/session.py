@@ -76,6 +76,17 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return scratch_dir(spark, f"tables/{name}-{uuid.uuid4().hex[:12]}")
 
 
+def save_table(df, name: str, path: str | None = None, append: bool = False):
+    """Write ``df`` as a table and return the table read back.
+
+    Without a ``path`` a new location under the shared folder is taken.  An
+    existing table is only ever added to, and only with ``append``.
+    """
+    path = path or new_table_path(df.sparkSession, name)
+    df.write.mode("append" if append else "errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df):
     """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
 
