@@ -68,7 +68,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of all documents, learned from the labels of two thirds of them."""
     docs = _table(spark, folder, "documents")
     held_out = F.coalesce(fold(3) == 1, F.lit(False))
-    labels = _table(spark, folder, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    machine = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
     return toxicity.predict(docs, machine).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

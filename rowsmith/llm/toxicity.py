@@ -148,22 +148,24 @@ def telling_words(toxic: list[set[bytes]], clean: Counter, n_clean: int) -> tupl
     return sorted(w for w, n in counts.items() if not clean[w] and n * surprise > SIGNIFICANCE), counts
 
 
-def fit(labelled: DataFrame) -> dict | None:
-    """A machine trained on ``text`` and ``toxic`` (0 or 1), from a bounded sample of all rows.
+def fit(docs: DataFrame, labels: DataFrame) -> dict | None:
+    """A machine trained on texts and their ``toxic`` labels (0 or 1), from a bounded sample.
 
-    Up to about ``SAMPLE_DOCS`` of each kind are drawn by a hash of the text.
+    About ``SAMPLE_DOCS`` labels of each kind are drawn from all rows by a hash
+    of ``doc_id``; only these are broadcast to find their texts.
     Labels are for documents, so the toxic words are found first: those that
     chance doesn't explain, then what the machine finds like them.  Without toxic
     and clean examples, or words that tell them apart, there is no machine.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)")
+    rows = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return None
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE_DOCS / sizes[1])).otherwise(min(1.0, SAMPLE_DOCS / sizes[0]))
-    sample = sorted((r["toxic"], r["text"]) for r in
-                    rows.where(draw < share).select("toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect())
+    drawn_texts = docs.where("text is not null").join(F.broadcast(rows.where(draw < share)), "doc_id") \
+        .select("toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
+    sample = sorted((r["toxic"], r["text"]) for r in drawn_texts)
     every = np.bincount(np.frombuffer("".join(t for _, t in sample).encode(), dtype=np.uint8), minlength=256)
     every[:128] = 0
     common = [int(b) for b in np.argsort(-every, kind="stable")[: SYMBOLS - 28] if every[b]]
