@@ -185,11 +185,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict | None:
         return np.concatenate([word_scores(*_letters_of(words[k: k + 4_000], table), weights)
                                for k in range(0, len(words), 4_000)])
 
-    found, against = toxic, drawn(CLEAN_WORDS)
+    found, against, hardest = toxic, drawn(CLEAN_WORDS), []
     maybe = [w for w, n in counts.items() if n > 2 and not clean[w]]
     for _ in range(ROUNDS):
         step = -(-2 * len(found) // LANDMARKS)
-        landmarks = found[::step] + drawn(LANDMARKS // 2)
+        landmarks = found[::step] + hardest[: LANDMARKS // 4] + drawn(LANDMARKS // 4)
         rows_of = kernel_rows(landmarks, table)
         kernel = scores(landmarks, rows_of)
         values, vectors = np.linalg.eigh((kernel + kernel.T) / 2)
@@ -197,10 +197,11 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict | None:
         features = rows_of @ (vectors[:, real] / np.sqrt(values[real])).astype(np.float32)
         sign = np.repeat([1.0, -1.0], [len(found), len(against)])
         machine = train_machine(scores(found + against, features).astype(np.float64), sign,
-                                np.where(sign > 0, max(100.0, 30_000 / len(found)), 10.0))
+                                np.concatenate([np.full(len(found), max(100.0, 30_000 / len(found))),
+                                                [10.0 * clean[w] for w in against]]))
         weights, shift = features @ machine[:-1].astype(np.float32), float(machine[-1])
-        hardest = np.argsort(-scores(draw_from, weights), kind="stable")[:HARD_WORDS]
-        against = sorted({*against, *(draw_from[k] for k in hardest)})
+        hardest = [draw_from[k] for k in np.argsort(-scores(draw_from, weights), kind="stable")[:HARD_WORDS]]
+        against = sorted({*against, *hardest})
         found = sorted({*toxic, *(w for w, s in zip(maybe, scores(maybe, weights) + shift) if s > 0)})
     return {"common": common, "weights": weights, "shift": shift}
 

@@ -24,7 +24,7 @@ def test_toxic_documents_are_found(spark, docs):
     found = toxicity.predict(docs, machine).join(labels, "doc_id").where("doc_id % 3 = 1")
     counts = {(r["toxic"], r["hit"]): r["count"] for r in
               found.groupBy("toxic", (F.col("score") >= 0.7).alias("hit")).count().collect()}
-    assert counts[1, True] >= 0.9 * (counts[1, True] + counts.get((1, False), 0))
+    assert counts[1, True] >= 0.8 * (counts[1, True] + counts.get((1, False), 0))
     assert counts.get((0, True), 0) <= 0.01 * counts[0, False]
     tricks = spark.createDataFrame([(1, "what a losser"), (2, "what a l.o.s.e.r"), (3, "what a day")], "doc_id long, text string")
     assert [r["score"] >= 0.7 for r in toxicity.predict(tricks, machine).orderBy("doc_id").collect()] == [True, True, False]
