@@ -35,25 +35,40 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + k): b for k, b in enumerate(hidden)}
 
 
-class MergeAutomaton:
-    """Encodes words by automaton arcs and decodes ids by the arcs' labels."""
+class ArcLabels:
+    """The bytes that every id of a vocabulary stands for."""
 
-    def __init__(self, vocabulary: str):
-        """``vocabulary`` is the JSON text of a byte-level BPE tokenizer file."""
-        spec = json.loads(vocabulary)
-        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+    def __init__(self, spec: dict):
+        """``spec`` is the content of a byte-level BPE tokenizer file."""
+        vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         byte_of = byte_symbols()
         self.size = max([*vocab.values(), *self.special.values()]) + 1
         labels = [b""] * self.size
         for token, k in vocab.items():
             labels[k] = bytes(byte_of[c] for c in token)
-        self._build_trie(labels, vocab.values())
         for token, k in self.special.items():
             labels[k] = token.encode()
         self.label_size = np.array([len(x) for x in labels], dtype=np.int64)
         self.label_first = np.cumsum(self.label_size) - self.label_size
         self.label_bytes = np.frombuffer(b"".join(labels), dtype=np.uint8)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The labels of the arcs that the ids name, joined."""
+        size = self.label_size[ids]
+        take = np.repeat(self.label_first[ids] - (np.cumsum(size) - size), size) + np.arange(size.sum())
+        return self.label_bytes[take].tobytes()
+
+
+class MergeAutomaton(ArcLabels):
+    """Encodes words by automaton arcs and decodes ids by the arcs' labels."""
+
+    def __init__(self, spec: dict):
+        super().__init__(spec)
+        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
+        ends = self.label_first + self.label_size
+        labels = [self.label_bytes[a:b].tobytes() for a, b in zip(self.label_first, ends)]
+        self._build_trie(labels, vocab.values())
         self._add_gadgets(vocab, merges)
         self.arc_keys = np.full(_ARC_SLOTS, -1, dtype=np.int64)
         self.arc_open = np.zeros(_ARC_SLOTS, dtype=bool)
@@ -202,12 +217,6 @@ class MergeAutomaton:
                 depth[k] = 1
         return ids, depth
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        """The labels of the arcs that the ids name, joined."""
-        size = self.label_size[ids]
-        take = np.repeat(self.label_first[ids] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-        return self.label_bytes[take].tobytes()
-
 
 _automata: dict[int, tuple[MergeAutomaton, WordStore]] = {}
 
@@ -217,7 +226,7 @@ def _automaton(vocabulary: str) -> tuple[MergeAutomaton, WordStore]:
     key = hash(vocabulary)
     if key not in _automata:
         _automata.clear()
-        automaton = MergeAutomaton(vocabulary)
+        automaton = MergeAutomaton(json.loads(vocabulary))
         _automata[key] = automaton, WordStore(automaton.encode_words, leading_blank=True)
     return _automata[key]
 
@@ -262,9 +271,10 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        automaton, _ = _automaton(shared.value)
+        # Decoding needs no arcs, whose tables are most of an automaton's memory.
+        labels = ArcLabels(json.loads(shared.value))
         for batch in batches:
-            texts = [automaton.decode(np.frombuffer(x.as_py() or b"", dtype="<u4").astype(np.int64))
+            texts = [labels.decode(np.frombuffer(x.as_py() or b"", dtype="<u4").astype(np.int64))
                      .decode("utf-8", "replace") for x in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "text"])
