@@ -89,10 +89,8 @@ class MergeAutomaton(ArcLabels):
                 node = following
             token_at[node] = k
             paths[k] = labels[k]
-        self.moves = np.zeros((len(nodes), 256), dtype=np.int32)
-        for node, out in enumerate(nodes):
-            if out:
-                self.moves[node, list(out)] = list(out.values())
+        moves = sorted((node << 8 | b, to) for node, out in enumerate(nodes) for b, to in out.items())
+        self.move_keys, self.move_to = np.array([*moves, (-1, 0)], dtype=np.int64).T.copy()
         self.token_at = np.array(token_at, dtype=np.int64)
         self.shorter = np.full(self.size, _NONE, dtype=np.int64)
         for k, label in paths.items():
@@ -153,11 +151,17 @@ class MergeAutomaton(ArcLabels):
             self.arc_open[slots[keep]] = found[keep]
         return found
 
+    def _move(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
+        """The node that each byte leads to, or 0."""
+        keys = node << 8 | byte
+        at = np.searchsorted(self.move_keys[:-1], keys)
+        return np.where(self.move_keys[at] == keys, self.move_to[at], 0)
+
     def _longest(self, data: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
         best = np.full(len(at), _NONE, dtype=np.int64)
         node, row, at = np.zeros(len(at), dtype=np.int64), np.arange(len(at)), at.copy()
         while len(row):
-            node = self.moves[node, data[at]]
+            node = self._move(node, data[at])
             token = self.token_at[node]
             hit = (node > 0) & (token != _NONE)
             best[row[hit]] = token[hit]
