@@ -384,11 +384,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shared_segments(named, total, percent).write.parquet(path)
     shared = spark.read.parquet(path)
     sketches = filled.dropDuplicates(["doc_id"])
+    # Copies have the same segments and stand in one group, so the first of them speaks for all between groups.
+    firsts = sketches.join(copies.where("a != b"), F.col("doc_id") == F.col("a"), "left_anti")
     links = copies.unionByName(_links(
         shared.select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), named, sketches, percent))
     parts = cut_lineage(connected_components(links))
     for closest in (True, False):
-        more = _links(_pairs_between_groups(shared, parts, sketches, percent, closest), named, sketches, percent)
+        more = _links(_pairs_between_groups(shared, parts, firsts, percent, closest), named, firsts, percent)
         if more.take(1):
             parts = cut_lineage(connected_components(more.unionByName(
                 parts.select(F.col("node").alias("a"), F.col("component").alias("b")))))
