@@ -35,8 +35,8 @@ PERCENT = 80
 #: Documents of one chunk are told apart by as many upper bits of a shingle's sort key.
 _DOC_BITS = 12
 #: Segment keys that one task gathers before it sends them out, and that one bucket should get.
-_FLUSH_KEYS = 2_000_000
-_BUCKET_KEYS = 2_000_000
+_FLUSH_KEYS = 1_000_000
+_BUCKET_KEYS = 1_000_000
 #: Members of a shared segment that are compared with one another in one piece.
 _BLOCK = 4_096
 #: Bits that tell which documents need their shingles compared.
@@ -186,8 +186,9 @@ def shared_segments(docs: DataFrame, n_shingles: int, percent: int) -> DataFrame
         held: list[tuple[np.ndarray, np.ndarray]] = []
 
         def send() -> pa.RecordBatch:
-            keys, ids, star = _stars(*(np.concatenate([h[k] for h in held]) for k in (0, 1)))
+            keys, ids = (np.concatenate(parts) for parts in zip(*held))
             held.clear()
+            keys, ids, star = _stars(keys, ids)
             rows = []
             edges = np.array([b * (1 << 64) // buckets for b in range(1, buckets)], dtype=np.uint64)
             cuts = [np.concatenate([[0], np.searchsorted(x, edges), [len(x)]]) for x in (keys, star[0])]
