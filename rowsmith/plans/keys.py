@@ -9,6 +9,7 @@ from rowsmith.functions.dates import in_year
 from rowsmith.operators.keys import allocate_ranges, assign_keys, cycling, high_water_mark
 from rowsmith.operators.ordering import global_row_number
 from rowsmith.plans.loading import LOADED_ORDERS_CTE, accepted_orders
+from rowsmith.session import new_table_path, save_table
 from rowsmith.sources import order_files
 from rowsmith.sources.tables import Tables
 
@@ -67,3 +68,26 @@ CYCLE_SEQUENCE_ORDERS_SQL = """
 SELECT orderid, CAST((ROW_NUMBER() OVER (ORDER BY orderdate, orderid) - 1) % 1000 + 1 AS BIGINT) AS seq
 FROM sales_orders WHERE orderdate >= DATE '2024-01-01' AND orderdate < DATE '2025-01-01'
 """
+
+
+def insert_with_identity_output(spark: SparkSession, base: str) -> DataFrame:
+    """Last names of US, then of UK employees, inserted under identity keys; returns the inserted rows.
+
+    Each insert's rows are stored as a table of their own and added to the
+    target from there, so the returned keys are those that the target holds.
+    """
+    people = Tables(spark, base).read("employees", "empid", "lastname", "country")
+    path, top = new_table_path(spark, "identity-target"), 0
+    for country in ("USA", "UK"):
+        rows = assign_keys(people.where(F.col("country") == country), ["empid", "lastname"], top + 1, "keycol")
+        inserted = save_table(rows.select("keycol", F.col("lastname").alias("datacol")), "inserted-rows")
+        target = save_table(inserted, "identity-target", path, append=True)
+        top = high_water_mark(target, "keycol")
+    return target
+
+
+INSERT_WITH_IDENTITY_OUTPUT_SQL = """
+SELECT ROW_NUMBER() OVER (ORDER BY country = 'UK', empid NULLS FIRST, lastname NULLS FIRST) AS keycol,
+       lastname AS datacol
+FROM employees WHERE country IN ('USA', 'UK')
+"""
