@@ -130,7 +130,7 @@ def price_rise_audit(spark: SparkSession, base: str, at: dt.datetime | None = No
 def refresh_product_prices(spark: SparkSession, base: str) -> DataFrame:
     """Products updated or deleted from their latest logged change; nothing inserted."""
     t = Tables(spark, base)
-    changes = t.read("product_changes", "productid", "change_id", "op", "unitprice").distinct()
+    changes = t.read("product_changes", "productid", "change_id", "op", "unitprice")
     last = latest_per_key(changes, ["productid"], ["change_id"])
     products = t.read("products")
     removed = delete_matching(products, last.where(F.col("op") == "delete"), ["productid"]).table

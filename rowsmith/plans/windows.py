@@ -196,7 +196,7 @@ def category_sales_by_month(spark: SparkSession, base: str) -> DataFrame:
 
     Line values are summed per (month, product) before joining products, so
     the best-selling product's many lines become one row per month before the
-    product join; categories (a fixed handful of rows) are broadcast.
+    product join.
     """
     t = Tables(spark, base)
     lines = t.read("order_details", "orderid", "productid", "qty", "unitprice", "discount")
@@ -206,7 +206,7 @@ def category_sales_by_month(spark: SparkSession, base: str) -> DataFrame:
                    .agg(F.sum(line_value()).alias("_raw")))
     cats = t.read("categories", "categoryid", "categoryname")
     sales = (per_product.join(t.read("products", "productid", "categoryid"), "productid")
-             .join(F.broadcast(cats), "categoryid")
+             .join(cats, "categoryid")
              .groupBy("ordermonth", "categoryname")
              .agg(round_to(F.sum("_raw"), 2, "decimal(38,2)").alias("sales")))
     month = sales.groupBy("ordermonth").agg(F.sum("sales").alias("_monthsales"))
