@@ -52,8 +52,8 @@ def _positions(pairs: np.ndarray, level: int, probe: int, size: np.ndarray) -> n
 
 
 def build_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The Bloom filter of all pairs seen twice or more, as bytes of eight bits."""
-    levels = np.frexp(counts)[1] - 1
+    """The Bloom filter of all pairs, as bytes of eight bits.  A pair seen once has one entry."""
+    levels = np.frexp(counts)[1]
     size = max(64, -(-int(levels.sum()) * BITS_PER_ENTRY // 8) * 8)
     bits = np.zeros(size, dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
@@ -64,14 +64,14 @@ def build_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def read_counts(pairs: np.ndarray, start: np.ndarray, size: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """Counts of pairs, rounded down to a power of two, 0 for pairs seen less than twice."""
+    """Counts of pairs, rounded down to a power of two, 0 for pairs never seen."""
     found = np.zeros(len(pairs))
     row, level = np.arange(len(pairs)), 1
-    while len(row) and level < 64:
+    while len(row) and level <= 64:
         for probe in range(PROBES):
             at = _positions(pairs[row], level, probe, size[row]).astype(np.int64)
             row = row[(filters[start[row] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
-        found[row] = 2.0 ** level
+        found[row] = 2.0 ** (level - 1)
         level += 1
     return found
 
@@ -139,7 +139,7 @@ def count_corpus(docs: DataFrame, buckets: int) -> DataFrame:
             answer.append(planes(sums[codes[at: at + len(w)]]))
             at += len(w)
         _, pairs, times = total([np.cumsum(p, dtype=np.uint64) for p in column["pairs"]], column["times"])
-        bits = build_filter(pairs[times > 1], times[times > 1]).tobytes()
+        bits = build_filter(pairs, times).tobytes()
         n = table.num_rows
         return pa.table({"block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
                          "bucket": pa.array([table.column("bucket")[0].as_py()] * (n + 1), pa.int64()),
@@ -218,7 +218,7 @@ def score(docs: DataFrame, learn: Column, slice_bytes: int = SLICE_BYTES) -> Dat
             here = size[bucket] > 0
             # A pair can't be seen more often than either of its words.
             most = np.minimum(before, seen)
-            ask = np.flatnonzero(here & (most > 1))
+            ask = np.flatnonzero(here & (most > 0))
             times = np.zeros(len(tokens))
             times[ask] = np.minimum(read_counts(pairs[ask], first[bucket[ask]], size[bucket[ask]], filters), most[ask])
             mixed = PAIR_WEIGHT * times / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * single

@@ -46,3 +46,12 @@ def test_odd_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string")
     check(ngrams.score(df, F.lit(True)).collect(), rows, lambda i: True)
     assert ngrams.score(df.limit(0), F.lit(True)).collect() == []
+
+
+def test_pairs_seen_once_count(spark):
+    rows = [(1, "red fox"), (2, "red dog"), (3, "red fox")]
+    scored = ngrams.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3).collect()
+    # Learned: 6 tokens of 4 kinds; each word's share after the one before it, and its own count.
+    parts = [(2 / 2, 2), (1 / 2, 1), (1 / 1, 2)]
+    expected = sum(math.log10(0.1 * pair + 0.9 * (count + 1) / 11) for pair, count in parts)
+    assert {r["doc_id"]: r["score"] for r in scored}[3] == pytest.approx(expected, rel=1e-9)
