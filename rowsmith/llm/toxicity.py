@@ -35,6 +35,10 @@ SIGNIFICANCE = 12.0
 #: The score reaches 0.7 halfway between the margins of clean and toxic words.
 STEEPNESS, MIDDLE = 6.0, 0.36
 
+#: Every byte, digits and signs that pass for a letter as that letter.
+LOOKALIKES = np.arange(256, dtype=np.uint8)
+LOOKALIKES[list(b"013457@$")] = list(b"oieastas")
+
 #: Offsets of the second and third character of a subsequence, and its weight.
 STEPS = [(j, k, DECAY ** (k - 2)) for k in range(2, REACH + 1) for j in range(1, k)]
 
@@ -68,6 +72,31 @@ def letter_words(symbols: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.
     return at, start[np.append(True, ~spelled)]
 
 
+def readings(data: np.ndarray, table: np.ndarray, cuts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """All ways to read the words of texts, each as bytes, places of the letters and starts among these.
+
+    First as :func:`letter_words` has them.  Then words between blanks that
+    other characters tear apart, once with these skipped and once with digits
+    and signs taken for the letters they look like.
+    """
+    at, start = letter_words(table[data], cuts)
+    yield data, at, start
+    if not len(at):
+        return
+    edge = (data == 32) | ((data >= 9) & (data < 14))
+    edge[cuts[cuts < len(data)]] = True
+    word = np.cumsum(edge, dtype=np.int32)
+    inside = word[at]
+    torn, lettered, swapped = (np.zeros(word[-1] + 1, dtype=bool) for _ in range(3))
+    torn[inside[1:][(np.diff(at) > 1) & (inside[1:] == inside[:-1])]] = True
+    lettered[inside] = True
+    swapped[word[LOOKALIKES[data] != data]] = True
+    alike = LOOKALIKES[data]
+    for text, places in ((data, at[torn[inside]]), (alike, np.flatnonzero((lettered & swapped)[word] & (table[alike] > 0)))):
+        if len(places):
+            yield text, places, np.flatnonzero(np.append(True, np.diff(word[places]) > 0))
+
+
 def _lengths(start: np.ndarray, total: int) -> np.ndarray:
     return np.diff(np.append(start, total))
 
@@ -123,12 +152,13 @@ def train_machine(features: np.ndarray, sign: np.ndarray, cost: np.ndarray, step
 
 
 def _words_of(text: str, table: np.ndarray) -> list[bytes]:
-    """All words of a text in lower case, letters only, that hold a subsequence."""
-    data = np.frombuffer(text.encode(), dtype=np.uint8)
-    at, start = letter_words(table[data], np.array([len(data)]))
-    low = np.where((data >= 65) & (data < 91), data + 32, data)[at].tobytes()
-    ends = np.append(start[1:], len(at))
-    return [low[a:b] for a, b in zip(start.tolist(), ends.tolist()) if b - a > 2]
+    """All words of a text in lower case and in every reading, letters only, that hold a subsequence."""
+    data, found = np.frombuffer(text.encode(), dtype=np.uint8), []
+    for read, at, start in readings(data, table, np.array([len(data)])):
+        low = np.where((read >= 65) & (read < 91), read + 32, read)[at].tobytes()
+        ends = np.append(start[1:], len(at))
+        found += [low[a:b] for a, b in zip(start.tolist(), ends.tolist()) if b - a > 2]
+    return found
 
 
 def telling_words(toxic: list[set[bytes]], clean: Counter, n_clean: int) -> tuple[list[bytes], Counter]:
@@ -222,16 +252,15 @@ def predict(docs: DataFrame, machine: dict | None) -> DataFrame:
             for part in chunks(batch, "text"):
                 score = np.zeros(len(part))
                 data, offsets = text_bytes(part.column("text"))
-                if model and len(data):
-                    symbols = table[data]
-                    at, start = letter_words(symbols, offsets[1:])
+                for read, at, start in readings(data, table, offsets[1:]) if model and len(data) else ():
                     long = _lengths(start, len(at)) > 2
                     if long.any():
-                        margin = word_scores(symbols[at], start, model["weights"])[long] + model["shift"]
+                        margin = word_scores(table[read[at]], start, model["weights"])[long] + model["shift"]
                         doc = np.searchsorted(offsets[1:], at[start[long]], side="right")
                         first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
                         worst = np.maximum.reduceat(margin, first).astype(np.float64)
-                        score[doc[first]] = 1 / (1 + np.exp(-STEEPNESS * (worst - MIDDLE)))
+                        sure = 1 / (1 + np.exp(-STEEPNESS * (worst - MIDDLE)))
+                        score[doc[first]] = np.maximum(score[doc[first]], sure)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

@@ -28,6 +28,11 @@ def test_toxic_documents_are_found(spark, docs):
     assert counts.get((0, True), 0) <= 0.01 * counts[0, False]
     tricks = spark.createDataFrame([(1, "what a losser"), (2, "what a l.o.s.e.r"), (3, "what a day")], "doc_id long, text string")
     assert [r["score"] >= 0.7 for r in toxicity.predict(tricks, machine).orderBy("doc_id").collect()] == [True, True, False]
+    # Insults made up for the test, with signs put in or digits in place of letters; then harmless words of that shape.
+    torn = ["tr4sh", "sc.um", "l..o..s..e..r", "lo*ser", "m0ron", "id1ot", "st-upid"]
+    harmless = ["well-known", "x86_64", "http://www.example.com/a1/index.html", "2nd/third", "user@mail.com"]
+    rows = spark.createDataFrame([(k, f"what a {w}") for k, w in enumerate(torn + harmless)], "doc_id long, text string")
+    assert {r["doc_id"] for r in toxicity.predict(rows, machine).where("score >= 0.7").collect()} == set(range(len(torn)))
     odd = spark.createDataFrame(ODD, "doc_id long, text string")
     assert all(0 <= r["score"] < 0.7 for r in toxicity.predict(odd, machine).collect())
     assert toxicity.fit(docs, labels.limit(0)) is None
