@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.llm.bytetext import chunks, text_bytes
+from rowsmith.llm.bytetext import chunks, mix, text_bytes
 
 #: Character classes: none, 26 letters, the commonest other bytes, the rest.
 SYMBOLS = 40
@@ -161,18 +162,28 @@ def _words_of(text: str, table: np.ndarray) -> list[bytes]:
     return found
 
 
+def copy_numbers(documents: list[set[bytes]]) -> list[int]:
+    """A number for each document's words, the same for those that share about four fifths of them or more."""
+    seeds = np.arange(1, 65, dtype=np.uint64) << np.uint64(32)
+    smallest, numbers = np.zeros((len(documents), len(seeds)), dtype=np.uint64), []
+    for k, words in enumerate(documents):
+        prints = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+        smallest[k] = mix(prints[:, None] + seeds).min(axis=0)
+        alike = np.flatnonzero((smallest[:k] == smallest[k]).mean(axis=1) >= 0.8)
+        numbers.append(numbers[alike[0]] if len(alike) else k)
+    return numbers
+
+
 def telling_words(toxic: list[set[bytes]], clean: Counter, n_clean: int) -> tuple[list[bytes], Counter]:
     """Words that only toxic documents hold, too often for chance; and in how many documents each word stands.
 
-    Near copies hold the same words, so documents that share the smallest
-    hash of their words count once.
+    Near copies hold the same words, so they count once.
     """
     holders = defaultdict(set)
-    for words in toxic:
-        if words:
-            mark = min(map(hash, words))
-            for word in words:
-                holders[word].add(mark)
+    filled = [words for words in toxic if words]
+    for words, number in zip(filled, copy_numbers(filled)):
+        for word in words:
+            holders[word].add(number)
     counts = Counter({w: len(marks) for w, marks in holders.items()})
     surprise = np.log1p(n_clean / max(len(toxic), 1))
     return sorted(w for w, n in counts.items() if not clean[w] and n * surprise > SIGNIFICANCE), counts

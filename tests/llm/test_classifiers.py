@@ -1,6 +1,7 @@
 """Held-out accuracy of the toxicity and language models, and odd rows."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,16 @@ def test_toxic_documents_are_found(spark, docs):
     assert toxicity.predict(odd, None).agg(F.sum("score")).first()[0] == 0
 
 
+def test_only_near_copies_count_once():
+    # Made-up words: long documents share common ones, as unrelated texts do, and one insult.
+    common = {b"common%d" % k for k in range(300)}
+    clean = Counter(common)
+    unrelated = [common | {b"own%d.%d" % (k, j) for j in range(200)} | {b"zonk"} for k in range(20)]
+    assert toxicity.telling_words(unrelated, clean, 20)[0] == [b"zonk"]
+    copies = [common | {b"own%d" % k, b"zonk"} for k in range(20)]
+    assert toxicity.telling_words(copies, clean, 20)[0] == []
+
+
 def test_languages_are_told_apart(spark, docs):
     model = langid.fit(docs.where("doc_id % 5 != 0"))
     found = langid.predict(docs, model).join(docs.select("doc_id", "lang"), "doc_id").where("doc_id % 5 = 0")
