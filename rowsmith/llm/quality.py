@@ -4,8 +4,8 @@ Every document is measured against a few rules.  Failures are counted by host,
 and each host's failure rate is drawn towards the rate of all hosts by a beta
 prior that is itself fitted to the hosts: a host with few documents says
 little, one with many speaks for itself.  A host whose rate stays well above
-the usual one is held to stricter limits.  No host is thrown out as a whole,
-so its good documents stay.
+that of the others is held to stricter limits, the more so the more of its
+documents fail.  No host is thrown out as a whole, so its good documents stay.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 
-#: Most symbols per word and largest share of repeated lines, by the host's verdict.
-USUAL_LIMITS = {"symbols": 0.2, "lines": 0.4}
-STRICT_LIMITS = {"symbols": 0.1, "lines": 0.35}
-#: A host is suspect when its shrunk failure rate is this many times the rate of all documents.
+#: Most symbols per word, largest share of repeated lines and of words in repeated 3-word windows:
+#: for most hosts, and for one whose documents all fail.
+USUAL_LIMITS = {"symbols": 0.2, "lines": 0.4, "windows": 0.5}
+STRICT_LIMITS = {"symbols": 0.1, "lines": 0.2, "windows": 0.15}
+#: A host is suspect when its shrunk odds of failure are this many times those of all other hosts.
 SUSPECT_TIMES = 2.0
 
 
@@ -68,9 +69,12 @@ def measure(docs: DataFrame) -> DataFrame:
     return placed.select(*counts, covered.alias("n_repeat_words")).drop("upper")
 
 
-def breaks(limits: dict[str, float]) -> Column:
-    return ((F.col("n_symbols") > limits["symbols"] * F.col("n_words"))
-            | (F.col("n_dup_lines") > limits["lines"] * F.col("n_lines")))
+def breaks(strictness: Column) -> Column:
+    """Whether a document is beyond the limits; ``strictness`` moves them from the usual (0) to the strict ones (1)."""
+    limit = {k: F.lit(usual) - strictness * (usual - STRICT_LIMITS[k]) for k, usual in USUAL_LIMITS.items()}
+    return ((F.col("n_symbols") > limit["symbols"] * F.col("n_words"))
+            | (F.col("n_dup_lines") > limit["lines"] * F.col("n_lines"))
+            | (F.col("n_repeat_words") > limit["windows"] * F.col("n_words")))
 
 
 def host_verdicts(measured: DataFrame) -> DataFrame:
@@ -78,27 +82,35 @@ def host_verdicts(measured: DataFrame) -> DataFrame:
 
     The prior's mean is the failure rate of all documents, its weight the one
     that explains how far hosts' rates lie apart (method of moments).  Hosts
-    that differ no more than chance allows all get the common rate.
+    that differ no more than chance allows all get the common rate.  A host is
+    held against all others together, so that a large one can't set its own
+    standard; their rate is shrunk in the same way.
     """
-    failed = F.col("base_failed") | breaks(USUAL_LIMITS)
+    failed = F.col("base_failed") | breaks(F.lit(0.0))
     hosts = measured.groupBy("source").agg(F.count("*").alias("n_docs"),
                                            F.sum(failed.cast("long")).alias("n_failed"))
     rate = F.col("n_failed") / F.col("n_docs")
     overall = hosts.agg(F.sum("n_docs").alias("docs"), F.count("*").alias("hosts"),
+                        F.sum("n_failed").alias("failed"),
                         (F.sum("n_failed") / F.sum("n_docs")).alias("mean"),
                         F.sum(F.col("n_docs") * F.col("n_docs")).alias("squares"))
     spread = hosts.crossJoin(F.broadcast(overall)).agg(
         F.sum(F.col("n_docs") * (rate - F.col("mean")) ** 2).alias("spread"),
-        *(F.first(c).alias(c) for c in ("docs", "hosts", "mean", "squares")))
+        *(F.first(c).alias(c) for c in ("docs", "failed", "hosts", "mean", "squares")))
     noise = (F.col("hosts") - 1) * F.col("mean") * (1 - F.col("mean"))
-    between = (F.col("spread") - noise) / (F.col("docs") - F.col("squares") / F.col("docs"))
+    between = F.try_divide(F.col("spread") - noise, F.col("docs") - F.col("squares") / F.col("docs"))
     weight = F.when(between > 0, F.greatest(F.col("mean") * (1 - F.col("mean")) / between - 1, F.lit(1.0))) \
         .otherwise(F.lit(1e9))
-    prior = spread.select("mean", F.coalesce(weight, F.lit(1e9)).alias("weight"))
-    shrunk = (F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n_docs") + F.col("weight"))
+    prior = spread.select("docs", "failed", "mean", F.coalesce(weight, F.lit(1e9)).alias("weight"))
+
+    def shrink(failed: Column, docs: Column) -> Column:
+        return (failed + F.col("mean") * F.col("weight")) / (docs + F.col("weight"))
+
+    shrunk = shrink(F.col("n_failed"), F.col("n_docs"))
+    others = shrink(F.col("failed") - F.col("n_failed"), F.col("docs") - F.col("n_docs"))
     return hosts.crossJoin(F.broadcast(prior)).select(
         "source", "n_docs", "n_failed", shrunk.alias("host_rate"),
-        (shrunk > SUSPECT_TIMES * F.col("mean")).alias("suspect"))
+        (shrunk * (1 - others) > SUSPECT_TIMES * others * (1 - shrunk)).alias("suspect"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -115,6 +127,6 @@ def judge(docs: DataFrame) -> DataFrame:
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
     hosts = host_verdicts(measured).select(F.col("source").alias("host"), "host_rate", "suspect")
     joined = measured.join(hosts, F.col("source").eqNullSafe(F.col("host")), "left")
-    broken = F.when(F.col("suspect"), breaks(STRICT_LIMITS)).otherwise(breaks(USUAL_LIMITS))
+    broken = breaks(F.when(F.col("suspect"), F.col("host_rate")).otherwise(0.0))
     return joined.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", (~F.col("base_failed") & ~broken).alias("kept"), "source", "host_rate")

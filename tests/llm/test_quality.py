@@ -55,3 +55,20 @@ def test_suspect_hosts_meet_stricter_limits(spark):
     kept = {r["doc_id"]: r["kept"] for r in
             quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert kept[5000] and not kept[5001] and kept[5002] and not kept[1000]
+
+
+def test_large_hosts_are_held_against_the_others(spark):
+    # Made-up documents: a host with half of all rows fails throughout; in a second table one with a third fails at 60%.
+    good = " ".join(f"w{k}" for k in range(100))
+    lines = "\n".join(good.replace("w", f"{k}w") for k in range(7))
+    borderline = lines + 3 * ("\n" + good.replace("w", "0w"))
+    whole = [(k, good, f"good{k % 5}") for k in range(300)] + [(1000 + k, "#" * 70, "bad") for k in range(300)]
+    third = [(k, "short" if k % 25 < (15 if k % 3 == 0 else 4) else good, ("bad", "good1", "good2")[k % 3])
+             for k in range(900)]
+    for rows in (whole, third):
+        rows = rows + [(5000, borderline, "good1"), (5001, borderline, "bad"), (5002, lines, "bad")]
+        kept = {r["doc_id"]: r["kept"] for r in
+                quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+        assert kept[5000] and not kept[5001] and kept[5002]
+    alone = spark.createDataFrame([(1, borderline, "only"), (2, "short", "only")], "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["kept"] for r in quality.judge(alone).collect()} == {1: True, 2: False}
