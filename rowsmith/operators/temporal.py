@@ -39,6 +39,32 @@ def versions_from_log(changes: DataFrame, key: str, columns: list[str], time_col
                     F.coalesce(F.col("_next_" + time_col).cast("timestamp_ntz"), open_end()).alias("valid_to")))
 
 
+def images_at(changes: DataFrame, key: str, columns: list[str], time_col: str, seq_col: str, op_col: str,
+              times: dict[str, dt.datetime | None], delete_op: str = "delete") -> DataFrame:
+    """Each key's row at several instants, straight from the change log by one aggregate.
+
+    For every name in ``times`` there is a struct of ``columns``, ``valid_from``
+    and ``valid_to``, null where the key did not exist then; an instant of None
+    means after all changes.  Partial results are combined before the shuffle,
+    so a key with a long history costs one row per task.
+    """
+    when = F.col(time_col).cast("timestamp_ntz")
+    image = F.struct(F.col(op_col).alias("op"), *columns, when.alias("valid_from"))
+    aggregates = []
+    for name, t in times.items():
+        done = F.lit(True) if t is None else when <= ts(t)
+        aggregates += [F.max_by(image, F.when(done, F.struct(time_col, seq_col))).alias("_i_" + name),
+                       F.min(F.when(~done, when)).alias("_n_" + name)]
+
+    def state(name: str) -> Column:
+        found = F.col("_i_" + name)
+        return F.when(found["op"] != delete_op, F.struct(
+            *[found[c].alias(c) for c in (*columns, "valid_from")],
+            F.coalesce("_n_" + name, open_end()).alias("valid_to"))).alias(name)
+
+    return changes.groupBy(key).agg(*aggregates).select(key, *[state(name) for name in times])
+
+
 def current(versions: DataFrame, keep_period: bool = False) -> DataFrame:
     out = versions.where(F.col("valid_to") == open_end())
     return out if keep_period else out.drop(*PERIOD)
@@ -133,3 +159,32 @@ def apply_changes(versions: DataFrame, key: str, changes: DataFrame, at: dt.date
               .select(F.col(key).cast(types[key]).alias(key), *[F.col("_n_" + c).cast(types[c]).alias(c) for c in cols],
                       ts(at).alias("valid_from"), open_end().alias("valid_to")))
     return kept.unionByName(opened.select(*versions.columns))
+
+
+def changes_back_to(versions: DataFrame, key: str, t: dt.datetime) -> DataFrame:
+    """The changes that turn the present state into the one at ``t``, as :func:`apply_changes` takes them.
+
+    Keys whose two states are equal, nulls counting as equal, give no row.
+    """
+    cols = [c for c in versions.columns if c not in (key, *PERIOD)]
+    then = (F.col("valid_from") <= ts(t)) & (F.col("valid_to") > ts(t))
+    now = F.col("valid_to") == open_end()
+    image = F.struct(*cols)
+    # At most one version of a key holds at an instant, so any one is the one.
+    both = versions.where(then | now).groupBy(key).agg(
+        F.first(F.when(then, image), ignorenulls=True).alias("then"),
+        F.first(F.when(now, image), ignorenulls=True).alias("now"))
+    action = (F.when(F.col("now").isNull(), F.lit("INSERT")).when(F.col("then").isNull(), F.lit("DELETE"))
+              .otherwise(F.lit("UPDATE")))
+    return both.where(~F.col("then").eqNullSafe(F.col("now"))).select(
+        key, action.alias("action"), *[F.col("then")[c].alias("new_" + c) for c in cols])
+
+
+def evolve(versions: DataFrame, add: dict[str, Column] | None = None, drop: tuple[str, ...] = ()) -> DataFrame:
+    """Adds columns with defaults and drops others in all versions, open and closed.
+
+    The periods stay as they are: a change of columns begins no version, and
+    neighbours that differed only in a dropped column stay apart.
+    """
+    kept = [c for c in versions.columns if c not in (*drop, *PERIOD)]
+    return versions.select(*kept, *[value.alias(name) for name, value in (add or {}).items()], *PERIOD)

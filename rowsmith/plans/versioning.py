@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.money import percent
+from rowsmith.functions.sqltext import div_half_up
 from rowsmith.operators import temporal
+from rowsmith.operators.asof import as_of_join
 from rowsmith.sources.tables import PRODUCT_COLUMNS, Tables
-from rowsmith.session import save_table
+from rowsmith.session import cut_lineage, save_table
 
 COLS = list(PRODUCT_COLUMNS)
 OUT = ["productid", *COLS, "valid_from", "valid_to"]
@@ -49,9 +52,16 @@ def product_history_from_log(spark: SparkSession, base: str, path: str | None =
 PRODUCT_HISTORY_FROM_LOG_SQL = VERSIONS_CTE + "SELECT * FROM v"
 
 
+def product_states(spark: SparkSession, base: str, columns: list[str], times: dict[str, dt.datetime | None]) -> DataFrame:
+    """Each product's ``columns`` at the named instants, from the log without building its history."""
+    log = Tables(spark, base).read("product_changes")
+    return temporal.images_at(log, "productid", columns, "changed_at", "change_id", "op", times)
+
+
 def product_current(spark: SparkSession, base: str) -> DataFrame:
     """Current product rows, without period columns."""
-    return temporal.current(product_versions(spark, base))
+    now = product_states(spark, base, COLS, {"now": None})
+    return now.where(F.col("now").isNotNull()).select("productid", "now.*").drop(*temporal.PERIOD)
 
 
 PRODUCT_CURRENT_SQL = VERSIONS_CTE + """
@@ -70,7 +80,8 @@ PRODUCT_CLOSED_VERSIONS_SQL = VERSIONS_CTE + "SELECT * FROM v WHERE valid_to < T
 
 def product_as_of(spark: SparkSession, base: str, t: dt.datetime = dt.datetime(2022, 6, 30, 12)) -> DataFrame:
     """Product state at one instant."""
-    return temporal.as_of(product_versions(spark, base), t)
+    state = product_states(spark, base, COLS, {"then": t})
+    return state.where(F.col("then").isNotNull()).select("productid", "then.*")
 
 
 PRODUCT_AS_OF_SQL = VERSIONS_CTE + """
@@ -111,18 +122,15 @@ SELECT * FROM v WHERE valid_from >= TIMESTAMP '2021-01-01 00:00:00' AND valid_to
 
 def product_price_compare(spark: SparkSession, base: str, t1: dt.datetime = dt.datetime(2021, 1, 1),
                           t2: dt.datetime = dt.datetime(2024, 1, 1)) -> DataFrame:
-    """Products dearer at t2 than at t1, with the percentage increase (two snapshots joined)."""
-    versions = product_versions(spark, base)
-    old = temporal.as_of(versions, t1).select("productid", F.col("unitprice").alias("old_price"))
-    new = temporal.as_of(versions, t2).select("productid", F.col("unitprice").alias("new_price"))
-    j = old.join(new, "productid").where((F.col("old_price") > 0) & (F.col("new_price") > F.col("old_price")))
+    """Products dearer at t2 than at t1, with the percentage increase; one pass gives both states."""
+    states = product_states(spark, base, ["unitprice"], {"t1": t1, "t2": t2})
+    j = states.select("productid", F.col("t1.unitprice").alias("old_price"), F.col("t2.unitprice").alias("new_price")) \
+        .where((F.col("old_price") > 0) & (F.col("new_price") > F.col("old_price")))
     pct = F.round(F.lit(100) * (F.col("new_price") - F.col("old_price")) / F.col("old_price"), 2)
     return j.select("productid", "old_price", "new_price", pct.cast("decimal(10,2)").alias("pct_increase"))
 
 
 def _pct_sql():
-    from rowsmith.functions.sqltext import div_half_up
-
     return div_half_up("100 * (n.unitprice - o.unitprice)", "o.unitprice", 2, 4, 4, "DECIMAL(10,2)")
 
 
@@ -224,3 +232,78 @@ SELECT custid, {cols}, TIMESTAMP '2025-04-01 00:00:00', TIMESTAMP '9999-12-31 23
 
 
 VERSIONED_CUSTOMER_UPSERT_SQL = _versioned_upsert_sql()
+
+
+def order_line_list_prices(spark: SparkSession, base: str) -> DataFrame:
+    """Every order line beside the product's list price on the order date, and the charged price's departure from it.
+
+    Lines without an order are left out; a product that did not exist on that
+    day, or had no price, gives a null list price.
+    """
+    t = Tables(spark, base)
+    lines = t.read("order_details", "orderid", "productid", "qty", "unitprice") \
+        .join(t.read("sales_orders", "orderid", "orderdate"), "orderid")
+    log = t.read("product_changes", "productid", "changed_at", "change_id", "unitprice", "op")
+    prices = log.withColumn("unitprice", F.when(F.col("op") != "delete", F.col("unitprice")))
+    priced = as_of_join(lines, prices, "productid", "orderdate", "changed_at", "change_id", {"list_price": "unitprice"})
+    diff = percent(F.col("unitprice") - F.col("list_price"), F.col("list_price"), "decimal(10,2)")
+    return priced.select("orderid", "productid", "orderdate", "qty", "unitprice", "list_price",
+                         F.when(F.col("list_price") > 0, diff).alias("pct_diff"))
+
+
+_PRICE_DIFF = div_half_up("100 * (d.unitprice - v.unitprice)", "v.unitprice", 2, 4, 4, "DECIMAL(10,2)", try_cast=True)
+ORDER_LINE_LIST_PRICES_SQL = VERSIONS_CTE + f"""
+SELECT d.orderid, d.productid, o.orderdate, d.qty, d.unitprice, v.unitprice AS list_price,
+       CASE WHEN v.unitprice > 0 THEN {_PRICE_DIFF} END AS pct_diff
+FROM order_details d JOIN sales_orders o ON o.orderid = d.orderid
+LEFT JOIN v ON v.productid = d.productid AND v.valid_from <= o.orderdate AND v.valid_to > o.orderdate
+"""
+
+
+RESTORE_TO = dt.datetime(2022, 6, 30, 12)
+
+
+def restore_products_as_of(spark: SparkSession, base: str, t: dt.datetime = RESTORE_TO,
+                           path: str | None = None) -> DataFrame:
+    """Bring the versioned products back to their state at ``t`` and return the changes this takes.
+
+    The restore is one more batch of changes, a second after the last logged
+    one: it closes versions and opens others, and every earlier version stays.
+    """
+    versions = product_versions(spark, base)
+    last = Tables(spark, base).read("product_changes", "changed_at").agg(F.max("changed_at")).first()[0]
+    changes = cut_lineage(temporal.changes_back_to(versions, "productid", t))
+    if last is not None:
+        versions = temporal.apply_changes(versions, "productid", changes, last + dt.timedelta(seconds=1))
+    save_table(versions.sortWithinPartitions("productid", "valid_from"), "product_versions", path)
+    return changes.select("productid", "action", *[F.col("new_" + c).alias(c) for c in COLS])
+
+
+RESTORE_PRODUCTS_AS_OF_SQL = VERSIONS_CTE + """,
+a AS (SELECT * FROM v WHERE valid_from <= TIMESTAMP '2022-06-30 12:00:00' AND valid_to > TIMESTAMP '2022-06-30 12:00:00'),
+c AS (SELECT * FROM v WHERE valid_to = TIMESTAMP '9999-12-31 23:59:59')
+SELECT COALESCE(a.productid, c.productid) AS productid,
+       CASE WHEN c.productid IS NULL THEN 'INSERT' WHEN a.productid IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS action,
+       a.productname, a.supplierid, a.categoryid, a.unitprice, a.discontinued
+FROM a FULL JOIN c ON c.productid = a.productid
+WHERE a.productid IS NULL OR c.productid IS NULL
+   OR a.productname IS DISTINCT FROM c.productname OR a.supplierid IS DISTINCT FROM c.supplierid
+   OR a.categoryid IS DISTINCT FROM c.categoryid OR a.unitprice IS DISTINCT FROM c.unitprice
+   OR a.discontinued IS DISTINCT FROM c.discontinued
+"""
+
+
+def evolve_product_history(spark: SparkSession, base: str, current_path: str | None = None,
+                           history_path: str | None = None) -> DataFrame:
+    """Add launchdate (1900-01-01) to all product versions and drop discontinued; returns all versions.
+
+    Current rows and closed ones are written as two tables with the same columns.
+    """
+    evolved = temporal.evolve(product_versions(spark, base), {"launchdate": F.lit(dt.date(1900, 1, 1))}, ("discontinued",))
+    now = save_table(temporal.current(evolved, keep_period=True), "current_products", current_path)
+    return now.unionByName(save_table(temporal.history(evolved), "product_history", history_path))
+
+
+EVOLVE_PRODUCT_HISTORY_SQL = VERSIONS_CTE + """
+SELECT productid, productname, supplierid, categoryid, unitprice, DATE '1900-01-01' AS launchdate, valid_from, valid_to FROM v
+"""
