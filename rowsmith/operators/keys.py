@@ -25,6 +25,19 @@ def assign_keys(batch: DataFrame, order, start: int, name: str, step: int = 1) -
     return numbered.withColumn(name, (F.lit(start) + (F.col("_k") - 1) * step).cast("bigint")).drop("_k")
 
 
+def draw_from_sequence(batch: DataFrame, order, name: str, start: int = 1, step: int = 1,
+                       maximum: int = (1 << 63) - 1) -> DataFrame:
+    """Number ``batch`` in ``order`` from a sequence that doesn't cycle.
+
+    The rows are counted first: if the last would pass ``maximum``, nothing is
+    drawn and an error is raised.
+    """
+    last = start + (batch.count() - 1) * step
+    if last > maximum:
+        raise OverflowError(f"the sequence ends at {maximum}; the last row would need {last}")
+    return assign_keys(batch, order, start, name, step)
+
+
 def cycling(position: Column, start: int = 1, minimum: int = 1, maximum: int = 1000, step: int = 1) -> Column:
     """Value a cycling sequence gives at 1-based ``position`` (wraps from maximum back to minimum)."""
     span = (maximum - minimum) // step + 1

@@ -94,3 +94,35 @@ UNION ALL
 SELECT orderid, custid, empid, orderdate, NULL, NULL, NULL, CAST(0 AS DECIMAL(19,4)), NULL, NULL, NULL, NULL, NULL, NULL
 FROM acc
 """
+
+
+def order_load_balance(spark: SparkSession, base: str, orders_path: str | None = None,
+                       quarantine_path: str | None = None) -> DataFrame:
+    """Run the order load and account for every line of every landed file.
+
+    Accepted orders are appended to a copy of the order table, or to the one at
+    ``orders_path``; rejected lines go to the quarantine table with their reasons.
+    """
+    t = Tables(spark, base)
+    orders = t.read("sales_orders")
+    accepted, rejected, balance = order_files.load_with_balance(t.read("order_loads"), orders.select("orderid"))
+    if orders_path is None:
+        orders_path = new_table_path(spark, "sales_orders")
+        save_table(orders, "sales_orders", orders_path)
+    save_table(as_orders(accepted, orders.schema), "sales_orders", orders_path, append=True)
+    save_table(rejected, "rejected_order_lines", quarantine_path, append=True)
+    return balance
+
+
+ORDER_LOAD_BALANCE_SQL = LOADED_ORDERS_CTE + """,
+n AS (SELECT file_name, COUNT(*) AS n_lines FROM l GROUP BY 1),
+s AS (SELECT file_name, COUNT(*) AS skipped FROM l
+      WHERE t = 'orderid,orderdate,empid,custid' OR regexp_full_match(t, '[ \t]*') GROUP BY 1),
+a AS (SELECT file_name, COUNT(*) AS accepted FROM acc GROUP BY 1),
+w AS (SELECT r.file_name, COUNT(*) AS superseded FROM r LEFT JOIN acc ON acc.file_name = r.file_name AND acc.line_no = r.line_no
+      WHERE r.reason IS NULL AND acc.line_no IS NULL GROUP BY 1),
+x AS (SELECT file_name, COUNT(*) AS rejected FROM r WHERE reason IS NOT NULL GROUP BY 1)
+SELECT n.file_name, n_lines, COALESCE(skipped, 0) AS skipped, COALESCE(accepted, 0) AS accepted,
+       COALESCE(superseded, 0) AS superseded, COALESCE(rejected, 0) AS rejected
+FROM n LEFT JOIN s USING (file_name) LEFT JOIN a USING (file_name) LEFT JOIN w USING (file_name) LEFT JOIN x USING (file_name)
+"""

@@ -60,11 +60,16 @@ def first_arrivals(lines: DataFrame) -> DataFrame:
     return lines.join(first, ["file_name", "arrived_at"], "left_semi")
 
 
+def marked_lines(lines: DataFrame) -> DataFrame:
+    """Lines with one trailing carriage return dropped (as ``text``); ``skipped`` marks headers and blank lines."""
+    text = F.regexp_replace("line", r"\r\z", "")
+    return lines.withColumn("text", text) \
+        .withColumn("skipped", (F.col("text") == HEADER) | F.col("text").rlike(r"^[ \t]*\z"))
+
+
 def content_lines(lines: DataFrame) -> DataFrame:
     """Lines with one trailing carriage return dropped (as ``text``), minus headers and blank lines."""
-    text = F.regexp_replace("line", r"\r\z", "")
-    return (lines.withColumn("text", text)
-            .where((F.col("text") != HEADER) & ~F.col("text").rlike(r"^[ \t]*\z")))
+    return marked_lines(lines).where(~F.col("skipped")).drop("skipped")
 
 
 def _digits(c: Column) -> Column:
@@ -122,6 +127,30 @@ def load(lines: DataFrame, existing_ids: DataFrame, once: bool = False) -> tuple
     parsed = parse_records(content_lines(first_arrivals(lines)), existing_ids)
     if once:
         parsed = cut_lineage(parsed)
+    return _split(parsed)
+
+
+def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = latest_per_order(parsed.where(F.col("reason").isNull()))
     rejected = parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     return accepted, rejected
+
+
+def load_with_balance(lines: DataFrame, existing_ids: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accepted, rejected, balance) of a batch of landed lines, all from one checkpointed parse.
+
+    The balance accounts for every line of each file's first arrival: skipped,
+    accepted, superseded by another record of the same order, or rejected.
+    """
+    parsed = cut_lineage(parse_records(marked_lines(first_arrivals(lines)), existing_ids))
+    accepted, rejected = _split(parsed.where(~F.col("skipped")))
+    valid = F.col("reason").isNull() & ~F.col("skipped")
+    counts = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if("skipped").alias("skipped"), F.count_if(valid).alias("valid"),
+        F.count_if(F.col("reason").isNotNull() & ~F.col("skipped")).alias("rejected"))
+    won = accepted.groupBy("file_name").agg(F.count(F.lit(1)).alias("won"))
+    accepted_rows = F.coalesce("won", F.lit(0))
+    balance = counts.join(won, "file_name", "left").select(
+        "file_name", "n_lines", "skipped", accepted_rows.alias("accepted"),
+        (F.col("valid") - accepted_rows).alias("superseded"), "rejected")
+    return accepted, rejected, balance

@@ -13,7 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app="rowsmith-tests", shuffle_partitions=8,
-                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="rowsmith-test-ckpt-")})
+                            extra={"spark.checkpoint.dir": tempfile.mkdtemp(prefix="rowsmith-test-ckpt-"),
+                                   "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="rowsmith-test-tables-")})
     yield session
     session.stop()
 
