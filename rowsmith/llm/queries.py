@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm import bpe, embeddings, jaccard, langid, ngrams, packing, quality, sharding, toxicity
+from rowsmith.llm import bpe, embeddings, jaccard, langid, ngrams, packing, quality, sharding, toxicity, warc
+from rowsmith.session import new_table_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +72,11 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     machine = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
     return toxicity.predict(docs, machine).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Archive all pages and list what the archives hold."""
+    root = root or new_table_path(spark, "archives")
+    warc.write(_table(spark, folder, "pages"), root)
+    return warc.read(spark, root, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
