@@ -1,11 +1,10 @@
 """Walking an adjacency-list hierarchy (id, parent) by pointer doubling.
 
 A recursive CTE walks the tree one level per step, a join and a job per level.
-Pointer doubling gets every node's full ancestor list in ``ceil(log2(depth))``
-rounds instead: each node keeps the ancestors it already knows (nearest
-first) and a *jump* pointer to the ancestor just beyond them; one round joins
-each node to its jump target and appends that target's list, doubling the
-distance covered.  Every round is checkpointed to the shared checkpoint folder,
+Pointer doubling needs ``ceil(log2(depth))`` rounds instead: each node keeps a
+pointer to an ancestor, and one round joins it to that one and takes over its
+pointer, doubling the distance covered.  Levels and counts need one number per
+node; only :func:`ancestors` carries the whole list, because that is its result.  Every round is checkpointed to the shared checkpoint folder,
 which cuts the lineage and makes the loop restartable after a lost executor.
 
 The join is on the jump target, which for late rounds is mostly the root: a
@@ -16,11 +15,12 @@ looping; depth has no limit.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowsmith.session import ensure_checkpoint_dir
-
+from rowsmith.session import cut_lineage, ensure_checkpoint_dir
 
 
 def ancestors(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
@@ -63,19 +63,61 @@ def _settle(state: DataFrame) -> tuple[DataFrame, int, int | None]:
     return done, pending, cyclic
 
 
-def descendants_of(walked: DataFrame, id_col: str, seed: int) -> DataFrame:
-    """The seed and every node below it, with ``lvl`` = distance below the seed."""
-    pos = F.array_position("ups", F.lit(seed))
-    return (walked.where((F.col(id_col) == seed) | (pos > 0))
-            .select(id_col, F.when(F.col(id_col) == seed, F.lit(0)).otherwise(pos).cast("int").alias("lvl")))
+def _links(edges: DataFrame, id_col: str, parent_col: str) -> tuple[DataFrame, int]:
+    """Every node with its parent as ``to`` (null at the end of a line), and how many nodes there are."""
+    nodes = edges.select(F.col(id_col).alias("id"), F.col(parent_col).alias("to"))
+    linked = cut_lineage(nodes.join(nodes.select(F.col("id").alias("to"), F.lit(True).alias("_known")), "to", "left")
+                         .select("id", F.when(F.col("_known"), F.col("to")).alias("to")))
+    return linked, linked.count()
+
 
+def _fail_on_cycle(pending: DataFrame, reach: int, nodes: int) -> None:
+    if reach > nodes:
+        raise RuntimeError(f"the parent links above node {pending.first()['id']} form a cycle")
 
-def subtree_sizes(walked: DataFrame, id_col: str) -> DataFrame:
-    """Number of nodes strictly below each node that has any.
 
-    Each node adds one to every ancestor in its list; exploding the lists and
-    counting per ancestor is combined map-side, so the root (everyone's
-    ancestor) costs one partial count per task.
+def levels_below(edges: DataFrame, id_col: str, parent_col: str, top: int) -> DataFrame:
+    """``top`` and every node below it, with ``lvl`` = its distance below.
+
+    Each node carries one pointer upward and how far it leads; a round lets it
+    take over its target's pointer, which doubles the distance.  Nodes that have
+    reached the end of their line leave the loop.
+    """
+    linked, n_nodes = _links(edges, id_col, parent_col)
+    linked = linked.withColumn("to", F.when(F.col("id") != top, F.col("to")))
+    pending = linked.where(F.col("to").isNotNull()).select("id", "to", F.lit(1).alias("dist"))
+    arrived = linked.where(F.col("to").isNull()).select("id", F.lit(0).alias("dist"), F.col("id").alias("end"))
+    reach = 1
+    while not pending.isEmpty():
+        _fail_on_cycle(pending, reach, n_nodes)
+        targets = pending.unionByName(arrived, allowMissingColumns=True).select(
+            F.col("id").alias("to"), F.col("to").alias("next"), F.col("dist").alias("more"), "end")
+        moved = cut_lineage(pending.join(targets, "to").select(
+            "id", F.col("next").alias("to"), (F.col("dist") + F.col("more")).alias("dist"), "end"))
+        pending = moved.where(F.col("to").isNotNull()).select("id", "to", "dist")
+        arrived = arrived.unionByName(moved.where(F.col("to").isNull()).select("id", "dist", "end"))
+        reach *= 2
+    return arrived.where(F.col("end") == top).select(F.col("id").alias(id_col), F.col("dist").alias("lvl"))
+
+
+def subtree_sizes(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
+    """The number of nodes strictly below each node that has any.
+
+    In round k a node hands the count of its nearest 2**k levels to the ancestor
+    2**k above it.  Counts are added up before the shuffle, and a node with no
+    ancestor that far up leaves the loop.
     """
-    return (walked.select(F.explode("ups").alias(id_col))
-            .groupBy(id_col).agg(F.count(F.lit(1)).alias("total")))
+    linked, n_nodes = _links(edges, id_col, parent_col)
+    state = linked.where(F.col("to").isNotNull()).withColumn("size", F.lit(1).cast("long"))
+    handed, reach = [], 1
+    while not state.isEmpty():
+        _fail_on_cycle(state, reach, n_nodes)
+        gains = cut_lineage(state.groupBy(F.col("to").alias("id")).agg(F.sum("size").alias("gain")))
+        handed.append(gains)
+        further = state.select(F.col("id").alias("to"), F.col("to").alias("next"))
+        state = cut_lineage(state.join(further, "to").join(gains, "id", "left").select(
+            "id", F.col("next").alias("to"), (F.col("size") + F.coalesce("gain", F.lit(0))).alias("size")))
+        reach *= 2
+    if not handed:
+        return linked.where(F.lit(False)).select(F.col("id").alias(id_col), F.lit(0).cast("long").alias("total"))
+    return functools.reduce(DataFrame.unionByName, handed).groupBy(F.col("id").alias(id_col)).agg(F.sum("gain").alias("total"))

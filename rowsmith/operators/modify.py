@@ -150,6 +150,11 @@ def merge(target: DataFrame, source: DataFrame, key: list[str], columns: list[st
     return Change(table, changes)
 
 
+def overlay(table: DataFrame, changed: DataFrame, key: list[str]) -> DataFrame:
+    """The table as it is after an update whose changed and new rows were written apart."""
+    return table.join(changed, key, "left_anti").select(*table.columns).unionByName(changed)
+
+
 def latest_per_key(df: DataFrame, key: list[str], order: list[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (an aggregate, combined map-side)."""
     others = [c for c in df.columns if c not in key]

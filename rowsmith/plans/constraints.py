@@ -130,13 +130,15 @@ def classify_order_lines(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     lines = t.read("order_details").distinct()
     orders = t.read("sales_orders", "orderid").withColumn("_has_order", F.lit(True))
-    products = t.read("products", "productid").withColumn("_has_product", F.lit(True))
+    # Ids without a product are few, and looking for them by distinct id spares the best seller's lines a shuffle.
+    unknown = (lines.select("productid").where(F.col("productid").isNotNull()).distinct()
+               .join(t.read("products", "productid"), "productid", "left_anti").withColumn("_no_product", F.lit(True)))
     dup = (lines.groupBy("orderid", "productid").agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > 1).select("orderid", "productid", F.lit(True).alias("_dup")))
-    joined = (lines.join(orders, "orderid", "left").join(products, "productid", "left")
+    joined = (lines.join(orders, "orderid", "left").join(unknown, "productid", "left")
               .join(dup, ["orderid", "productid"], "left"))
     rules = LINE_RULES + [Rule("orphan_order", "_has_order IS NOT NULL"),
-                          Rule("orphan_product", "_has_product IS NOT NULL"),
+                          Rule("orphan_product", "productid IS NOT NULL AND _no_product IS NULL"),
                           Rule("duplicate_key", "_dup IS NULL")]
     return joined.select("orderid", "productid", "unitprice", "qty", "discount", failed_rules(rules).alias("reasons"))
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.operators.hierarchy import ancestors, descendants_of, subtree_sizes
+from rowsmith.operators.hierarchy import ancestors, levels_below, subtree_sizes
 from rowsmith.sources.tables import Tables
 
 
 def employee_subordinates(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
     """The seed employee and everyone below it, with depth below the seed."""
     emps = Tables(spark, base).read("employees", "empid", "mgrid", "firstname", "lastname")
-    below = descendants_of(ancestors(emps, "empid", "mgrid"), "empid", seed)
+    below = levels_below(emps, "empid", "mgrid", seed)
     return below.join(emps, "empid").select("empid", "mgrid", "firstname", "lastname", "lvl")
 
 
@@ -28,17 +28,14 @@ SELECT empid, mgrid, firstname, lastname, CAST(lvl AS INTEGER) AS lvl FROM r
 def employee_team_sizes(spark: SparkSession, base: str, top: int = 1) -> DataFrame:
     """Direct and total reports of every employee, and depth below employee ``top``.
 
-    One ancestor walk serves all three: totals count how many ancestor lists
-    name an employee, directs count employees naming it as manager, depth is
-    the employee's distance below ``top`` (NULL when ``top`` is not above it).
+    The depth is NULL for employees that are not below ``top``.
     """
     emps = Tables(spark, base).read("employees", "empid", "mgrid")
-    walked = ancestors(emps, "empid", "mgrid")
     directs = (emps.where(F.col("mgrid").isNotNull()).groupBy(F.col("mgrid").alias("empid"))
                .agg(F.count(F.lit(1)).alias("directs")))
-    depth = descendants_of(walked, "empid", top).select("empid", F.col("lvl").alias("depth"))
+    depth = levels_below(emps, "empid", "mgrid", top).select("empid", F.col("lvl").alias("depth"))
     return (emps.select("empid")
-            .join(directs, "empid", "left").join(subtree_sizes(walked, "empid"), "empid", "left")
+            .join(directs, "empid", "left").join(subtree_sizes(emps, "empid", "mgrid"), "empid", "left")
             .join(depth, "empid", "left")
             .select("empid", F.coalesce("directs", F.lit(0)).cast("bigint").alias("directs"),
                     F.coalesce("total", F.lit(0)).cast("bigint").alias("total"), "depth"))

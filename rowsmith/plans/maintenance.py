@@ -52,19 +52,31 @@ FROM customers c FULL JOIN src s ON s.custid = c.custid
 """
 
 
-def sync_customers_from_staging(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Make customers equal to the staging batch (update, insert, delete the rest) and write the new table."""
-    return save_table(customer_upsert(spark, base, delete_not_in_source=True).table, "customers", table_path)
+def sync_customers_from_staging(spark: SparkSession, base: str, table_path: str | None = None,
+                                changes_path: str | None = None) -> DataFrame:
+    """Make customers equal to the staging batch: update, insert, delete the rest.
+
+    The new table is written, and so are the change rows, those of deleted customers included.
+    """
+    result = customer_upsert(spark, base, delete_not_in_source=True, once=True)
+    save_table(result.changes, "customer_changes", changes_path)
+    return save_table(result.table, "customers", table_path)
 
 
 SYNC_CUSTOMERS_FROM_STAGING_SQL = STAGED_SOURCE_SQL + "SELECT custid, " + ", ".join(CUSTOMER_COLS) + " FROM src"
 
 
-def merge_customers_changed_only(spark: SparkSession, base: str, table_path: str | None = None) -> DataFrame:
-    """Customers the merge really touches, with the columns that change; the new table is written."""
-    result = customer_upsert(spark, base, when_matched="changed", once=True)
-    save_table(result.table, "customers", table_path)
-    return result.changes.select("custid", "action", "changed")
+def merge_customers_changed_only(spark: SparkSession, base: str, changed_path: str | None = None) -> DataFrame:
+    """Customers the merge really touches, with the columns that change.
+
+    Only changed and new rows are written, as a table that lies over the stored
+    one; :func:`rowsmith.operators.modify.overlay` reads both as the new table.
+    """
+    t = Tables(spark, base)
+    changes = cut_lineage(merge(t.read("customers"), staged_customers(t), ["custid"], CUSTOMER_COLS,
+                                when_matched="changed", check_source=False).changes)
+    save_table(changes.select("custid", *[F.col("new_" + c).alias(c) for c in CUSTOMER_COLS]), "changed_customers", changed_path)
+    return changes.select("custid", "action", "changed")
 
 
 _DIFF = ", ".join(f"CASE WHEN c.{col} IS DISTINCT FROM s.{col} THEN '{col}' END" for col in CUSTOMER_COLS)

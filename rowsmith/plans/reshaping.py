@@ -67,11 +67,12 @@ CROSS JOIN LATERAL (VALUES ('region', c.region), ('postalcode', c.postalcode), (
 def grouping_sets_orders(spark: SparkSession, base: str) -> DataFrame:
     """Quantity over (empid, custid, year), (empid, year) and (custid, year) in one pass.
 
-    GROUPING SETS reads the joined lines once and fans each row out through an
-    ``Expand``, instead of one scan and shuffle per grouping.
+    The lines are summed to the finest grouping first; only those sums are
+    fanned out to the three sets.
     """
     lines = order_lines_with_orders(Tables(spark, base)).withColumn("orderyear", F.year("orderdate"))
-    return (lines.groupingSets([["empid", "custid", "orderyear"], ["empid", "orderyear"], ["custid", "orderyear"]],
+    finest = lines.groupBy("empid", "custid", "orderyear").agg(F.sum("qty").alias("qty"))
+    return (finest.groupingSets([["empid", "custid", "orderyear"], ["empid", "orderyear"], ["custid", "orderyear"]],
                                "empid", "custid", "orderyear")
             .agg(F.grouping_id("empid", "custid", "orderyear").cast("int").alias("groupingset"),
                  F.sum("qty").cast("bigint").alias("sumqty"))
@@ -87,9 +88,9 @@ GROUP BY GROUPING SETS ((o.empid, o.custid, year(o.orderdate)), (o.empid, year(o
 
 
 def cube_employee_customer(spark: SparkSession, base: str) -> DataFrame:
-    """Quantity over every subset of (empid, custid), with GROUPING flags."""
-    lines = order_lines_with_orders(Tables(spark, base))
-    return (lines.cube("empid", "custid")
+    """Quantity over every subset of (empid, custid), with GROUPING flags; lines are summed to the pairs first."""
+    pairs = order_lines_with_orders(Tables(spark, base)).groupBy("empid", "custid").agg(F.sum("qty").alias("qty"))
+    return (pairs.cube("empid", "custid")
             .agg(F.grouping("empid").cast("int").alias("gemp"), F.grouping("custid").cast("int").alias("gcust"),
                  F.sum("qty").cast("bigint").alias("sumqty")))
 

@@ -18,6 +18,7 @@ from rowsmith.operators.ordering import (Key, global_neighbours, global_ranks, g
                                          ntile_of, page, partitioned_ranks, partitioned_row_number,
                                          partitioned_shift)
 from rowsmith.plans.common import ORDER_VALUES_CTE, order_lines_with_orders, order_values
+from rowsmith.session import cut_lineage
 from rowsmith.sources.tables import Tables
 
 PCT = lambda num, den: div_half_up(num, den, 2, 2, 2, "DECIMAL(5,2)", try_cast=True)
@@ -156,12 +157,12 @@ FROM m
 def order_value_percent_of_total(spark: SparkSession, base: str) -> DataFrame:
     """Each order's value beside the grand and customer totals and its share of each.
 
-    The grand total is a one-row aggregate (a scalar subquery); customer totals
-    are an aggregate joined back, with NULL custid forming one group.
+    The order values are computed once.  Customer totals are joined back, with
+    NULL custid forming one group, and add up to the grand total.
     """
-    vals = order_values(Tables(spark, base)).select("orderid", "custid", "val")
-    total = vals.select(F.sum("val").cast("decimal(22,2)")).scalar()
+    vals = cut_lineage(order_values(Tables(spark, base)).select("orderid", "custid", "val"))
     cust = vals.groupBy("custid").agg(F.sum("val").cast("decimal(22,2)").alias("custval"))
+    total = cust.select(F.sum("custval").cast("decimal(22,2)")).scalar()
     out = _null_safe_join(vals, cust, "custid").withColumn("totalval", total)
     return out.select("orderid", "custid", "val", "totalval", "custval",
                       percent(F.col("val"), F.col("totalval")).alias("pcttotal"),

@@ -121,12 +121,16 @@ def test_batches_of_change_rows_equal_the_log_build(spark):
 def test_hierarchies_may_be_deep_but_not_cyclic(spark):
     import pytest
 
-    from rowsmith.operators.hierarchy import ancestors
+    from rowsmith.operators.hierarchy import ancestors, levels_below, subtree_sizes
 
     chain = spark.range(1, 301).select("id", F.when(F.col("id") > 1, F.col("id") - 1).alias("boss"))
     assert {r["id"]: len(r["ups"]) for r in ancestors(chain, "id", "boss").collect()} == {k: k - 1 for k in range(1, 301)}
-    with pytest.raises(RuntimeError):
-        ancestors(spark.createDataFrame([(1, 3), (2, 1), (3, 2), (4, 1)], "id long, boss long"), "id", "boss")
+    assert {r["id"]: r["lvl"] for r in levels_below(chain, "id", "boss", 100).collect()} == {k: k - 100 for k in range(100, 301)}
+    assert {r["id"]: r["total"] for r in subtree_sizes(chain, "id", "boss").collect()} == {k: 300 - k for k in range(1, 300)}
+    ring = spark.createDataFrame([(1, 3), (2, 1), (3, 2), (4, 1), (5, None)], "id long, boss long")
+    for walk in (ancestors, subtree_sizes, lambda *edges: levels_below(*edges, 5)):
+        with pytest.raises(RuntimeError):
+            walk(ring, "id", "boss")
 
 
 def test_merge_rejects_a_repeated_source_key(spark):

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from rowsmith.operators.modify import overlay
 from rowsmith.plans import loading, maintenance, versioning, views
 from rowsmith.session import save_table
 from rowsmith.sources.order_files import content_lines
@@ -14,7 +15,21 @@ def test_merge_writes_table_and_change_rows(spark, small, scratch):
     changes = spark.read.parquet(f"{scratch}/c")
     old = Tables(spark, small).read("customers").count()
     assert table.count() == old + changes.where("action = 'INSERT'").count() == spark.read.parquet(f"{scratch}/t").count()
-    assert maintenance.sync_customers_from_staging(spark, small, f"{scratch}/s").count() == changes.count()
+    synced = maintenance.sync_customers_from_staging(spark, small, f"{scratch}/s", f"{scratch}/sc")
+    assert synced.count() == changes.count()
+    gone = spark.read.parquet(f"{scratch}/sc").where("action = 'DELETE'")
+    customers = Tables(spark, small).read("customers")
+    assert {r[0] for r in gone.select("custid").collect()} == {
+        r[0] for r in customers.join(synced, "custid", "left_anti").select("custid").collect()} != set()
+
+
+def test_a_merge_of_changed_rows_writes_only_those(spark, odd, scratch):
+    touched = maintenance.merge_customers_changed_only(spark, odd, f"{scratch}/c")
+    written = spark.read.parquet(f"{scratch}/c")
+    stored = Tables(spark, odd).read("customers")
+    assert 0 < written.count() == touched.count() < stored.count()
+    now, want = overlay(stored, written, ["custid"]), maintenance.merge_customer_staging(spark, odd)
+    assert now.exceptAll(want).count() == want.exceptAll(now).count() == 0
 
 
 def test_deleted_and_remaining_orders_add_up(spark, small, scratch):
