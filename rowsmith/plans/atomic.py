@@ -5,24 +5,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowsmith.plans.maintenance import price_rise
-from rowsmith.session import new_table_path
-from rowsmith.sources import commits
+from rowsmith.sources.published import switch_table
 from rowsmith.sources.tables import Tables
-from rowsmith.session import cut_lineage
 
 
-def atomic_update_with_audit(spark: SparkSession, base: str, root: str | None = None,
+def atomic_update_with_audit(spark: SparkSession, base: str, table: str = "audited_products",
                              at: dt.datetime | None = None) -> DataFrame:
-    """Raise supplier 1's prices by 15% and commit the new products with their audit rows as one version.
+    """Raise supplier 1's prices by 15% and commit the new products together with their audit rows.
 
-    Both outputs come from one checkpointed computation and are published by
-    one rename (see :mod:`rowsmith.sources.commits`).  Returns the audit rows
-    as readers see them in the committed version.
+    A product's row carries its own audit entry, if it has one, and the table
+    moves to the new rows in a single step.  So no reader finds a new price
+    without its entry or the reverse.  Returns the audit rows as readers see them.
     """
     at = at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    root = root or new_table_path(spark, "products_with_audit")
-    table, audit = price_rise(Tables(spark, base).read("products"), 1, "1.15", at)
-    commits.commit(spark, root, {"products": cut_lineage(table), "audit": cut_lineage(audit)})
-    return commits.read_latest(spark, root, "audit")
+    products, audit = price_rise(Tables(spark, base).read("products"), 1, "1.15", at)
+    entries = audit.select("productid", F.struct(*audit.columns).alias("audit"))
+    committed = switch_table(products.join(entries, "productid", "left"), table)
+    return committed.where(F.col("audit").isNotNull()).select("audit.*")

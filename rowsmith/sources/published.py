@@ -36,6 +36,23 @@ def publish_table(df: DataFrame, name: str, columns: str, key: str | None = None
     return spark.table(name)
 
 
+def switch_table(df: DataFrame, name: str) -> DataFrame:
+    """Makes ``df`` the content of the table ``name`` in one step, creating the table if it isn't there.
+
+    The rows are written to a new folder first; then the catalogue entry is
+    pointed at it.  A job that fails before that leaves readers the old rows.
+    """
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    save_table(df, name, path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return spark.table(name)
+
+
 def empty_table(spark: SparkSession, name: str) -> None:
     """Removes all rows of a published table; its columns, types and place stay.
 

@@ -14,49 +14,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.operators.modify import latest_per_key
 from rowsmith.sources.tables import CUSTOMER_COLUMNS
-from rowsmith.streaming.state import BucketedTable, existing_buckets, sized_buckets
+from rowsmith.streaming.appended import AppendedTable
 
 COLS = ["custid", *CUSTOMER_COLUMNS]
 
 
 class CustomerMerge:
-    """Customer table (with the stamp of the last applied staged row) under ``root``."""
+    """The customer table under ``root``: the starting rows and every staged row applied since.
 
-    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, staging_schema: T.StructType,
-                 buckets: int | None = None):
-        """``buckets`` fixes the hash-bucket count; by default it is sized from the starting table
-        (about a million customers per bucket) and kept in the table folder's name for restarts."""
-        self.spark, self.root = spark, root.rstrip("/")
-        self.staging_schema = staging_schema
-        self.schema = T.StructType([customers.schema[c] for c in COLS]
-                                   + [T.StructField("staged_at", T.TimestampNTZType()),
-                                      T.StructField("stage_id", T.LongType())])
-        self.customers = customers
-        self.buckets = buckets
-        self._table = None
-
-    @property
-    def table(self) -> BucketedTable:
-        if self._table is None:
-            n = existing_buckets(self.spark, self.root, "customers") or self.buckets \
-                or sized_buckets(self.customers.count())
-            self._table = BucketedTable(self.spark, f"{self.root}/customers-b{n}", "custid", self.schema, n)
-        return self._table
+    Each batch adds the latest row of every customer it holds; readers take the
+    latest of all.  A batch costs no more than its own rows, however large the
+    table is.
+    """
 
-    def bootstrap(self) -> None:
-        """Load the starting customer table once (no applied stamp yet)."""
-        if not self.table.exists():
-            start = self.customers.select(*COLS, F.lit(None).cast("timestamp_ntz").alias("staged_at"),
-                                          F.lit(None).cast("bigint").alias("stage_id"))
-            self.table.replace(start)
+    def __init__(self, spark: SparkSession, root: str, customers: DataFrame, staging_schema: T.StructType):
+        self.spark, self.root = spark, root.rstrip("/")
+        self.staging_schema, self.customers = staging_schema, customers
+        self.table = AppendedTable(spark, f"{self.root}/customers", T.StructType(
+            [customers.schema[c] for c in COLS]
+            + [T.StructField("staged_at", T.TimestampNTZType()), T.StructField("stage_id", T.LongType())]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        staged = latest_per_key(batch.select(*COLS, "staged_at", "stage_id"), ["custid"], ["staged_at", "stage_id"])
-        current = self.table.read(self.table.touched(staged))
-        self.table.replace(latest_per_key(current.unionByName(staged), ["custid"], ["staged_at", "stage_id"]))
+        self.table.add(latest_per_key(batch.select(*COLS, "staged_at", "stage_id"), ["custid"], ["staged_at", "stage_id"]))
 
     def start(self, landing: str, max_files_per_trigger: int = 1) -> StreamingQuery:
-        self.bootstrap()
+        if not self.table.exists():
+            # The starting rows carry no stamp, so any staged row is later.
+            self.table.add(self.customers.withColumn("staged_at", F.lit(None).cast("timestamp_ntz"))
+                           .withColumn("stage_id", F.lit(None).cast("bigint")))
         stream = (self.spark.readStream.schema(self.staging_schema)
                   .option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing))
         return (stream.writeStream.foreachBatch(self.apply)
@@ -64,4 +49,4 @@ class CustomerMerge:
                 .trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        return self.table.read().select(*COLS)
+        return latest_per_key(self.table.read(), ["custid"], ["staged_at", "stage_id"]).select(*COLS)

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowsmith.sources.order_files import (LANDED_LINES, content_lines, latest_per_order, lines_of_files,
                                           parse_records)
-from rowsmith.streaming.state import BucketedTable
+from rowsmith.streaming.appended import AppendedTable
 from rowsmith.session import cut_lineage
 
 ACCEPTED = T.StructType([
@@ -27,40 +27,33 @@ ACCEPTED = T.StructType([
 ])
 FIRST_ARRIVALS = T.StructType([T.StructField("file_name", T.StringType()),
                                T.StructField("arrived_at", T.TimestampNTZType())])
+REJECTED = "file_name string, line_no int, line string, reason string, arrived_at timestamp_ntz"
 
 
 class OrderFileIngest:
     """State and per-batch logic of the ingestion job rooted at ``root``.
 
-    Tables under ``root``: ``orders`` (accepted records, one per order id),
-    ``files`` (first arrival per file name), ``rejected/batch=<id>`` (the
-    quarantine) and ``_progress`` (the stream's checkpoint).
+    Tables under ``root``: ``orders`` (valid records), ``files`` (arrivals of
+    files), ``rejected`` (the quarantine) and ``_progress`` (the stream's checkpoint).
     """
 
-    def __init__(self, spark: SparkSession, root: str, existing_orders: DataFrame, buckets: int = 64,
-                 order_range: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str, existing_orders: DataFrame):
         self.spark, self.root = spark, root.rstrip("/")
-        # Order ids grow over time: range buckets keep a batch of new orders in the newest buckets.
-        self.orders = BucketedTable(spark, f"{self.root}/orders", "orderid", ACCEPTED, range_width=order_range)
-        self.files = BucketedTable(spark, f"{self.root}/files", "file_name", FIRST_ARRIVALS, buckets)
+        self.orders = AppendedTable(spark, f"{self.root}/orders", ACCEPTED)
+        self.files = AppendedTable(spark, f"{self.root}/files", FIRST_ARRIVALS)
+        self.quarantine = AppendedTable(spark, f"{self.root}/rejected", REJECTED)
         self.existing = existing_orders.select("orderid")
 
+    def _first_arrivals(self, rows: DataFrame) -> DataFrame:
+        """The rows that came with the first arrival of their file."""
+        first = self.files.read().groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
+        return rows.join(first, ["file_name", "arrived_at"], "left_semi")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            arrivals = batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-            known = self.files.read(self.files.touched(arrivals))
-            firsts = known.unionByName(arrivals).groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at"))
-            lines = batch.join(firsts, ["file_name", "arrived_at"], "left_semi")
-            parsed = cut_lineage(parse_records(content_lines(lines), self.existing))
-            (parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
-             .write.mode("overwrite").parquet(f"{self.root}/rejected/batch={batch_id}"))
-            accepted = latest_per_order(parsed.where(F.col("reason").isNull()))
-            current = self.orders.read(self.orders.touched(accepted))
-            self.orders.replace(latest_per_order(current.unionByName(accepted)))
-            self.files.replace(firsts)
-        finally:
-            batch.unpersist()
+        self.files.add(batch.groupBy("file_name").agg(F.min("arrived_at").alias("arrived_at")))
+        parsed = cut_lineage(parse_records(content_lines(self._first_arrivals(batch)), self.existing))
+        self.quarantine.add(parsed.where(F.col("reason").isNotNull()))
+        self.orders.add(latest_per_order(parsed.where(F.col("reason").isNull())))
 
     def start(self, landing: str, max_files_per_trigger: int = 1, raw: bool = False) -> StreamingQuery:
         """Process every landed file not yet processed, then stop (restartable).
@@ -80,8 +73,9 @@ class OrderFileIngest:
                 .trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        return self.orders.read().drop("arrived_at")
+        """One record per order: the latest of all batches."""
+        return latest_per_order(self._first_arrivals(self.orders.read())).drop("arrived_at")
 
     def rejected(self) -> DataFrame:
-        """Quarantined lines; a line quarantined again by a replayed batch is listed once."""
-        return self.spark.read.parquet(f"{self.root}/rejected").drop("batch").distinct()
+        """Quarantined lines; a line quarantined again by a repeated batch is listed once."""
+        return self._first_arrivals(self.quarantine.read()).select("file_name", "line_no", "line", "reason").distinct()

@@ -1,48 +1,44 @@
 """Keeping the product version history current as change-log rows arrive.
 
-The counted changes of every product are kept (one per product and commit
-time); a batch merges its rows into the changes of the products it touches
-and recomputes those products' versions, so a late change splits or closes
+A batch adds its rows to the stored log and writes the versions of the products
+it touches anew, from all their changes.  A late change so splits or closes
 versions exactly as the batch build would place it, and a redelivered row
-changes nothing.
+changes nothing.  Of each product the versions of its latest batch hold.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from rowsmith.operators.modify import latest_per_key
 from rowsmith.operators.temporal import versions_from_log
 from rowsmith.sources.tables import PRODUCT_COLUMNS
-from rowsmith.streaming.state import BucketedTable
-from rowsmith.session import cut_lineage
+from rowsmith.streaming.appended import AppendedTable
 
 COLS = list(PRODUCT_COLUMNS)
 CHANGE_COLS = ["productid", "change_id", "op", "changed_at", *COLS]
 
 
 class ProductHistory:
-    """Counted changes and versions of the products, under ``root``."""
+    """The received changes and the versions of the products, under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, log_schema: T.StructType, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str, log_schema: T.StructType):
         self.spark, self.root, self.log_schema = spark, root.rstrip("/"), log_schema
-        change_schema = T.StructType([log_schema[c] for c in CHANGE_COLS])
-        version_schema = T.StructType([log_schema[c] for c in ["productid", *COLS]]
-                                      + [T.StructField("valid_from", T.TimestampNTZType()),
-                                         T.StructField("valid_to", T.TimestampNTZType())])
-        self.changes = BucketedTable(spark, f"{self.root}/changes", "productid", change_schema, buckets)
-        self.versions = BucketedTable(spark, f"{self.root}/versions", "productid", version_schema, buckets)
+        self.changes = AppendedTable(spark, f"{self.root}/changes", T.StructType([log_schema[c] for c in CHANGE_COLS]))
+        self.versions = AppendedTable(spark, f"{self.root}/versions", T.StructType(
+            [log_schema[c] for c in ["productid", *COLS]]
+            + [T.StructField("valid_from", T.TimestampNTZType()), T.StructField("valid_to", T.TimestampNTZType()),
+               T.StructField("batch", T.LongType())]))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.select(*CHANGE_COLS).distinct()
-        buckets = self.changes.touched(new)
-        merged = self.changes.read(buckets).unionByName(new).distinct()
-        counted = cut_lineage(latest_per_key(merged, ["productid", "changed_at"], ["change_id"]).select(*CHANGE_COLS))
-        versions = versions_from_log(counted, "productid", COLS, "changed_at", "change_id", "op")
-        self.versions.replace(versions)
-        self.changes.replace(counted)
+        self.changes.add(batch)
+        touched = batch.select("productid").distinct()
+        log = self.changes.read().join(touched, "productid", "left_semi")
+        versions = versions_from_log(log, "productid", COLS, "changed_at", "change_id", "op")
+        # A row without a period stands for a product that has no version left.
+        self.versions.add(versions.unionByName(touched, allowMissingColumns=True).withColumn("batch", F.lit(batch_id)))
 
     def start(self, landing: str, max_files_per_trigger: int = 1) -> StreamingQuery:
         stream = (self.spark.readStream.schema(self.log_schema)
@@ -52,4 +48,7 @@ class ProductHistory:
                 .trigger(availableNow=True).start())
 
     def result(self) -> DataFrame:
-        return self.versions.read()
+        versions = self.versions.read()
+        latest = versions.groupBy("productid").agg(F.max("batch").alias("batch"))
+        return (versions.where(F.col("valid_from").isNotNull()).join(latest, ["productid", "batch"], "left_semi")
+                .drop("batch").distinct())

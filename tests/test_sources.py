@@ -1,11 +1,14 @@
-"""Reading landed files, and the two-table commit."""
+"""Reading landed files, and changing a table in one step."""
 
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from rowsmith.sources import commits, order_files
+from rowsmith.plans import atomic
+from rowsmith.sources import order_files
+from rowsmith.sources.published import switch_table
+from rowsmith.sources.tables import Tables
 
 
 def test_read_landed_files_keeps_lines_and_numbers(spark, scratch):
@@ -27,23 +30,18 @@ def test_read_landed_files_keeps_lines_and_numbers(spark, scratch):
     assert sorted((r.line_no, r.reason) for r in rejected.collect()) == [(2, "exists"), (4, "empid")]
 
 
-def test_commit_publishes_both_outputs_together(spark, scratch):
-    root = os.path.join(scratch, "commits")
-    a = spark.range(3).withColumn("kind", F.lit("table"))
-    b = spark.range(2).withColumn("kind", F.lit("audit"))
-    first = commits.commit(spark, root, {"table": a, "audit": b})
-    assert first.endswith("v00000001")
-    assert commits.read_latest(spark, root, "table").count() == 3
-    assert commits.read_latest(spark, root, "audit").count() == 2
-    # A failed job leaves only a staging folder; readers still see the first commit whole.
-    failing = spark.range(5).select(F.raise_error(F.lit("made-up failure while writing")).alias("x"))
-    with pytest.raises(Exception):
-        commits.commit(spark, root, {"table": spark.range(9), "audit": failing})
-    assert commits.versions(spark, root) == [1]
-    assert commits.read_latest(spark, root, "table").count() == 3
-    second = commits.commit(spark, root, {"table": spark.range(9), "audit": b})
-    assert second.endswith("v00000002")
-    assert commits.read_latest(spark, root, "table").count() == 9
+def test_a_table_and_its_audit_rows_change_together(spark, small):
+    audit = atomic.atomic_update_with_audit(spark, small, "test_audited")
+    products = spark.table("test_audited")
+    assert products.count() == Tables(spark, small).products.count()
+    assert 0 < audit.count() == products.where("audit.newval = CAST(unitprice AS STRING)").count()
+    # A job that fails while writing leaves readers the old rows.
+    failing = spark.range(5).select(F.raise_error(F.lit("made-up failure while writing")).alias("productid"))
+    with pytest.raises(Exception, match="made-up failure"):
+        switch_table(failing, "test_audited")
+    assert spark.table("test_audited").count() == products.count()
+    switch_table(products.where("productid < 5"), "test_audited")
+    assert spark.table("test_audited").count() == 4
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
