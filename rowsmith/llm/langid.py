@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,96 +21,113 @@ from pyspark.sql import functions as F
 from rowsmith.llm.bytetext import chunks, text_bytes
 
 ORDER = 3
-#: Byte classes: one for all ASCII characters but letters, 26 letters, the commonest other bytes, the rest.
-SYMBOLS = 40
-#: The models learn from about this many documents of each language, and this much of each.
+#: The models learn from about this many documents of each language.
 SAMPLE_DOCS = 600
-SAMPLE_CHARS = 20_000
 UNKNOWN = "und"
+_BLANK = 0x20
+_SMALL = np.arange(256, dtype=np.uint32)
+_SMALL[65:91] += 32
 
 
-def byte_symbols(common: list[int]) -> np.ndarray:
-    """The class of every byte; ``common`` are bytes beyond ASCII that get a class of their own."""
-    table = np.zeros(256, dtype=np.int32)
-    table[128:] = SYMBOLS - 1
-    table[97:123] = table[65:91] = np.arange(1, 27)
-    table[common] = np.arange(27, 27 + len(common))
-    return table
-
-
-def context_codes(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Each byte with the three before it as one number; before a text stand blanks."""
-    codes = symbols.astype(np.int32)
+def grams(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each byte, A-Z in lower case, with the three before it as one number; before a text stand blanks."""
+    symbols = _SMALL[data]
+    codes = symbols.copy()
     for k in range(1, ORDER + 1):
-        before = np.zeros_like(codes)
-        before[k:] = symbols[:-k] if k < len(symbols) + 1 else 0
+        before = np.full_like(symbols, _BLANK)
+        before[k:] = symbols[:-k]
         for j in range(k):
             at = starts + j
-            before[at[at < len(before)]] = 0
-        codes += before * SYMBOLS ** k
+            before[at[at < len(before)]] = _BLANK
+        codes |= before << np.uint32(8 * k)
     return codes
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for every byte class after every context of three, from its counts."""
-    costs = np.full(SYMBOLS, 1.0 / SYMBOLS)
+def _find(sorted_codes: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each code stands among the sorted ones, and whether it is there."""
+    at = np.minimum(np.searchsorted(sorted_codes, codes), max(len(sorted_codes) - 1, 0))
+    return at, (sorted_codes[at] == codes if len(sorted_codes) else np.zeros(len(codes), dtype=bool))
+
+
+def _probabilities(levels: list[tuple], codes: np.ndarray, order: int, languages: int) -> np.ndarray:
+    """Probability of the last byte of each code after the ``order`` bytes before it, for every language."""
+    if order < 0:
+        return np.full((len(codes), languages), 1 / 256)
+    lower = _probabilities(levels, codes & np.uint32((1 << 8 * order) - 1), order - 1, languages)
+    seen, counts, contexts, totals, kinds, unseen = levels[order]
+    at, known = _find(seen, codes)
+    times = np.where(known[:, None], counts[at], 0)
+    at, known = _find(contexts, codes >> np.uint32(8))
+    total, kind, rest = (np.where(known[:, None], x[at], 0) for x in (totals, kinds, unseen))
+    # Where every byte was seen there is nothing to escape to.
+    escape = np.where(rest > 1e-12, kind, 0)
+    whole = np.maximum(total + escape, 1)
+    return np.where(total > 0, np.where(times > 0, times / whole, escape / whole * lower / np.maximum(rest, 1e-12)), lower)
+
+
+def learn(codes: np.ndarray, counts: np.ndarray) -> list[tuple]:
+    """The context trees of all languages from counts of byte groups, a row for each group and a column for each language.
+
+    Every length of context has the groups that end in it with their counts, and
+    the contexts with their totals, the kinds of bytes seen after them and what
+    share the shorter context gives to the bytes not seen.
+    """
+    levels: list[tuple] = []
     for order in range(ORDER + 1):
-        # Leaving out the longest-ago bytes gives the counts of the shorter contexts.
-        seen = counts.reshape(-1, SYMBOLS ** order, SYMBOLS).sum(axis=0, dtype=np.float64)
-        lower = np.tile(costs.reshape(-1, SYMBOLS), (SYMBOLS if order else 1, 1))
-        total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
-        open_share = np.where(seen > 0, 0.0, lower).sum(axis=1, keepdims=True)
-        # Where every class was seen there is nothing to escape to.
-        escape = np.where(open_share > 1e-12, kinds, 0)
-        new = escape / np.maximum(total + escape, 1) * lower / np.maximum(open_share, 1e-12)
-        costs = np.where(total > 0, np.where(seen > 0, seen / np.maximum(total + escape, 1), new), lower)
-    return -np.log2(costs).reshape(-1).astype(np.float32)
+        short = codes & np.uint32((1 << 8 * (order + 1)) - 1)
+        seen, place = np.unique(short, return_inverse=True)
+        times = np.zeros((len(seen), counts.shape[1]))
+        np.add.at(times, place, counts)
+        contexts, parent = np.unique(seen >> np.uint32(8), return_inverse=True)
+        lower = _probabilities(levels, seen & np.uint32((1 << 8 * order) - 1), order - 1, counts.shape[1])
+        sums = []
+        for part in (times, times > 0, np.where(times > 0, lower, 0)):
+            total = np.zeros((len(contexts), counts.shape[1]))
+            np.add.at(total, parent, part)
+            sums.append(total)
+        levels.append((seen, times.astype(np.float32), contexts, sums[0], sums[1], 1 - sums[2]))
+    return levels
 
 
 def fit(docs: DataFrame) -> dict:
-    """Context counts of every language in ``lang``, from a bounded sample of the labelled rows.
+    """Context trees of every language in ``lang``, from whole texts of a bounded sample of the labelled rows.
 
-    The sample is drawn by a hash of the text from all rows, about
-    ``SAMPLE_DOCS`` of each language.  Rows without a language or text are left
-    out.  Without any labelled row there is no model, and every text is unknown.
+    The sample is drawn by a hash of id and text from all rows, about
+    ``SAMPLE_DOCS`` of each language; their byte groups are counted in Spark.
+    Rows without a language or text are left out.  Without any labelled row
+    there is no model, and every text is unknown.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not sizes:
         return {"languages": []}
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = np.array(batch.column("lang").to_pylist())
+            for lang in np.unique(names):
+                part = batch.filter(pa.array(names == lang))
+                for texts in chunks(part, "text"):
+                    data, offsets = text_bytes(texts.column("text"))
+                    codes, times = np.unique(grams(data, offsets[:-1]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int64)),
+                                                      pa.array(times)], ["lang", "gram", "times"])
+
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
     share = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, SAMPLE_DOCS / n))))
-    rows = labelled.where(draw < share[F.col("lang")]) \
-        .select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
-    texts: dict[str, list[bytes]] = {}
-    for r in sorted(rows, key=lambda r: (r["lang"], r["text"])):
-        texts.setdefault(r["lang"], []).append(r["text"].encode())
-    every = np.bincount(np.frombuffer(b"".join(t for x in texts.values() for t in x), dtype=np.uint8), minlength=256)
-    every[:128] = 0
-    common = [int(b) for b in np.argsort(-every, kind="stable")[: SYMBOLS - 28] if every[b]]
-    table, counts = byte_symbols(common), {}
-    for lang, parts in texts.items():
-        data = np.frombuffer(b"".join(parts), dtype=np.uint8)
-        starts = np.cumsum([0, *map(len, parts)])[:-1]
-        counts[lang] = np.unique(context_codes(table[data], starts), return_counts=True)
-    return {"languages": sorted(counts), "common": common, "counts": counts}
-
-
-_scorers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-
-def _scorer(key: int, model: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Byte classes and code lengths of all languages, laid out once in each worker."""
-    if key not in _scorers:
-        _scorers.clear()
-        costs = np.empty((SYMBOLS ** (ORDER + 1), len(model["languages"])), dtype=np.float32)
-        for k, lang in enumerate(model["languages"]):
-            codes, n = model["counts"][lang]
-            counts = np.zeros(len(costs), dtype=np.float32)
-            counts[codes] = n
-            costs[:, k] = code_lengths(counts)
-        _scorers[key] = byte_symbols(model["common"]), costs
-    return _scorers[key]
+    table = labelled.where(draw < share[F.col("lang")]).select("lang", "text") \
+        .mapInArrow(count, "lang string, gram long, times long").groupBy("lang", "gram").agg(F.sum("times").alias("times")) \
+        .toPandas()
+    languages = sorted(table["lang"].unique())
+    codes, row = np.unique(table["gram"].to_numpy().astype(np.uint32), return_inverse=True)
+    counts = np.zeros((len(codes), len(languages)))
+    counts[row, np.searchsorted(languages, table["lang"].to_numpy())] = table["times"]
+    return {"languages": languages, "trees": learn(codes, counts)}
+
+
+def code_lengths(model: dict, codes: np.ndarray) -> np.ndarray:
+    """Bits that each language needs for the last byte of each code."""
+    return -np.log2(_probabilities(model["trees"], codes, ORDER, len(model["languages"])))
 
 
 def predict(docs: DataFrame, model: dict) -> DataFrame:
@@ -132,9 +150,11 @@ def predict(docs: DataFrame, model: dict) -> DataFrame:
                 score = np.zeros(len(part))
                 full = np.flatnonzero(lettered & (np.diff(offsets) > 0))
                 if len(full) and languages:
-                    table, costs = _scorer(shared.id if hasattr(shared, "id") else id(shared), shared.value)
                     starts = offsets[:-1][np.diff(offsets) > 0]
-                    bits = np.add.reduceat(costs[context_codes(table[data], starts)], starts, axis=0, dtype=np.float64)
+                    # Few of a chunk's byte groups are distinct, so only those are looked up.
+                    places, distinct = pd.factorize(grams(data, starts))
+                    costs = code_lengths(shared.value, distinct)
+                    bits = np.stack([np.add.reduceat(costs[places, k], starts) for k in range(len(languages))], axis=1)
                     bits = bits[np.searchsorted(starts, offsets[:-1][full])]
                     best = bits.argmin(axis=1)
                     score[full] = 1 / np.exp2(np.maximum(bits.min(axis=1, keepdims=True) - bits, -1000)).sum(axis=1)

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,3 +59,27 @@ def test_languages_are_told_apart(spark, docs):
     assert {r["doc_id"] for r in odd if r["lang_pred"] == "und"} == {1, 2, 3}
     assert all(0 <= r["score"] <= 1 for r in odd)
     assert langid.predict(docs.limit(0), langid.fit(docs.limit(0))).collect() == []
+
+
+def test_code_lengths_equal_a_plain_tree():
+    text, other = b" the cat; the hat \xc3\xa9 that", b" \xc3\xa9t\xc3\xa9 le th"
+    model = {"languages": ["a", "b"]}
+    counted = [Counter(langid.grams(np.frombuffer(t, np.uint8), np.array([0])).tolist()) for t in (text, other)]
+    codes = np.array(sorted(counted[0] | counted[1]), dtype=np.uint32)
+    model["trees"] = langid.learn(codes, np.array([[c[int(x)] for c in counted] for x in codes], dtype=float))
+
+    def plain(data, context, byte):
+        data = b"   " + data
+        lower = plain(data[3:], context[1:], byte) if context else 1 / 256
+        after = Counter(data[k] for k in range(3, len(data)) if data[k - len(context):k] == context)
+        total, kinds = sum(after.values()), len(after)
+        if not total or after[byte]:
+            return after[byte] / (total + kinds) if total else lower
+        seen = sum(plain(data[3:], context[1:], b) if context else 1 / 256 for b in after)
+        return kinds / (total + kinds) * lower / (1 - seen)
+
+    for context in (b"the", b"xth", b"qqq", b" \xc3\xa9"):
+        asked = np.array([b | context[2] << 8 | context[1] << 16 | context[0] << 24 for b in range(256)], dtype=np.uint32)
+        got = np.exp2(-langid.code_lengths(model, asked))
+        assert np.allclose(got.sum(axis=0), 1)
+        assert np.allclose(got, [[plain(t, context, b) for t in (text, other)] for b in range(256)])
