@@ -39,10 +39,8 @@ def measure(docs: DataFrame) -> DataFrame:
                         F.array_remove(F.split(text, SPACE), "").alias("words"),
                         F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"))
     symbols = sum((F.octet_length("text") - F.octet_length(F.replace("text", F.lit(c))) for c in SYMBOLS), F.lit(0))
-    # The low bits of a window's fingerprint give way to its place; the mask keeps the others.
-    upper = F.bitwise_not((F.pow(F.lit(2.0), F.ceil(F.log2(F.size("words") + 1))) - 1).cast("long"))
     counted = split.select("doc_id", "source", F.transform("words", lambda w: F.xxhash64(w)).alias("prints"),
-                           upper.alias("upper"), F.size("words").cast("long").alias("n_words"),
+                           F.size("words").cast("long").alias("n_words"),
                            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
                            symbols.cast("long").alias("n_symbols"),
                            F.size("lines").cast("long").alias("n_lines"),
@@ -50,23 +48,19 @@ def measure(docs: DataFrame) -> DataFrame:
     counts = [c for c in counted.columns if c != "prints"]
 
     def window(first: Column, i: Column) -> Column:
-        return F.xxhash64(first, F.get("prints", i + 1), F.get("prints", i + 2)) \
-            .bitwiseAND(F.col("upper")).bitwiseOR(i.cast("long"))
+        return F.struct(F.xxhash64(first, F.get("prints", i + 1), F.get("prints", i + 2)).alias("print"), i.alias("place"))
 
     marks = F.transform(F.slice("prints", F.lit(1), F.greatest(F.size("prints") - 2, F.lit(0))), window)
     windows = counted.select(*counts, F.sort_array(marks).alias("marks"))
-
-    def same(x: Column, other: Column) -> Column:
-        return x.bitwiseXOR(other).bitwiseAND(F.col("upper")) == 0
-
-    places = F.filter("marks", lambda x, i: same(x, F.get("marks", i + 1)) | same(x, F.get("marks", i - 1)))
-    placed = windows.select(*counts, F.sort_array(F.transform(
-        places, lambda x: x.bitwiseAND(F.bitwise_not(F.col("upper"))))).alias("places"))
+    # Equal windows now stand side by side.
+    repeated = F.filter("marks", lambda x, i: F.coalesce(x["print"] == F.get("marks", i + 1)["print"], F.lit(False))
+                        | F.coalesce(x["print"] == F.get("marks", i - 1)["print"], F.lit(False)))
+    placed = windows.select(*counts, F.sort_array(F.transform(repeated, lambda x: x["place"])).alias("places"))
     # A window covers three words, fewer when the next repeated window starts among them.
     covered = F.aggregate(
         F.transform("places", lambda x, i: F.least(F.lit(3), F.coalesce(F.get("places", i + 1) - x, F.lit(3)))),
         F.lit(0).cast("long"), lambda total, x: total + x)
-    return placed.select(*counts, covered.alias("n_repeat_words")).drop("upper")
+    return placed.select(*counts, covered.alias("n_repeat_words"))
 
 
 def breaks(strictness: Column) -> Column:
