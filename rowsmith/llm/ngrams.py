@@ -23,14 +23,14 @@ from rowsmith.llm.bytetext import chunks, mix, numbers, planes, text_bytes, word
 from rowsmith.session import cut_lineage
 
 #: Tokens that a task works on at once.
-_BLOCK_TOKENS = 1_000_000
+_BLOCK_TOKENS = 500_000
 #: Bytes of text whose words one bucket should count.
 _BUCKET_BYTES = 16 << 20
 #: Bits of a word pair's fingerprint.
 _PAIR_BITS = 48
 BITS_PER_ENTRY, PROBES = 16, 8
 #: Largest part of the filter that is broadcast at once.
-SLICE_BYTES = 64 << 20
+SLICE_BYTES = 48 << 20
 #: Share of the pair model in a probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
 #: Stands for a missing document id inside packed arrays.
@@ -231,8 +231,11 @@ def score(docs: DataFrame, learn: Column, slice_bytes: int = SLICE_BYTES) -> Dat
         edges = np.array([b * (1 << _PAIR_BITS) // buckets for b in range(1, buckets)], dtype=np.uint64)
         names = [f.split()[0] for f in schema.split(", ")]
         answers = counted.where("block is not null").select("block", "bucket", "counts")
-        return sent.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+        done = cut_lineage(sent.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema))
+        shared.destroy()
+        return done
 
+    # One slice at a time: its share of the scores is stored before the next one is broadcast.
     scored = part(slices[0])
     for buckets_here in slices[1:]:
         scored = scored.unionByName(part(buckets_here))
