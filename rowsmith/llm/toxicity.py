@@ -26,8 +26,8 @@ SYMBOLS = 40
 #: Weight that each character skipped inside a subsequence costs, and how far one may reach.
 DECAY, REACH = 0.5, 5
 LANDMARKS = 300
-#: Training documents of each kind, and characters read of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 3_000, 10_000
+#: Training documents of each kind.
+SAMPLE_DOCS = 3_000
 #: Clean words that training starts with, and the hardest ones that each later step adds.
 CLEAN_WORDS, HARD_WORDS = 20_000, 5_000
 ROUNDS = 3
@@ -102,7 +102,10 @@ def _lengths(start: np.ndarray, total: int) -> np.ndarray:
     return np.diff(np.append(start, total))
 
 
-_NORMS = np.array([1.0] * 3 + [sum((n - k) * w * w for _, k, w in STEPS if n > k) ** 0.5 for n in range(3, 65)])
+def _norms(size: np.ndarray) -> np.ndarray:
+    """The length that a word of each size has in the kernel; 1 where it holds no subsequence."""
+    squares = sum(np.maximum(size - k, 0) * (w * w) for _, k, w in STEPS)
+    return np.sqrt(np.where(size > 2, squares, 1.0))
 
 
 def word_scores(letters: np.ndarray, start: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -117,7 +120,7 @@ def word_scores(letters: np.ndarray, start: np.ndarray, weights: np.ndarray) ->
         part = weights[head + padded[j: j + n] * SYMBOLS + padded[k: k + n]]
         part[left <= k] = 0
         total += weight * part
-    return np.add.reduceat(total, start, axis=0) / _NORMS[np.minimum(size, 64)].reshape(-1, *[1] * (total.ndim - 1))
+    return np.add.reduceat(total, start, axis=0) / _norms(size).reshape(-1, *[1] * (total.ndim - 1))
 
 
 def _letters_of(words: list[bytes], table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,7 +136,7 @@ def kernel_rows(landmarks: list[bytes], table: np.ndarray) -> np.ndarray:
         for j, k, weight in STEPS:
             if len(x) > k:
                 codes = (x[:-k] * SYMBOLS + x[j: len(x) - k + j]) * SYMBOLS + x[k:]
-                np.add.at(columns[:, m], codes, weight / _NORMS[min(len(x), 64)])
+                np.add.at(columns[:, m], codes, weight / _norms(np.array(len(x))))
     return columns
 
 
@@ -193,7 +196,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict | None:
     """A machine trained on texts and their ``toxic`` labels (0 or 1), from a bounded sample.
 
     About ``SAMPLE_DOCS`` labels of each kind are drawn from all rows by a hash
-    of ``doc_id``; only these are broadcast to find their texts.
+    of ``doc_id``; only these are broadcast to find their texts.  Whole texts are
+    read in Spark tasks, which return the distinct words of each.
     Labels are for documents, so the toxic words are found first: those that
     chance doesn't explain, then what the machine finds like them.  Without toxic
     and clean examples, or words that tell them apart, there is no machine.
@@ -204,14 +208,24 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict | None:
         return None
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
     share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE_DOCS / sizes[1])).otherwise(min(1.0, SAMPLE_DOCS / sizes[0]))
-    drawn_texts = docs.where("text is not null").join(F.broadcast(rows.where(draw < share)), "doc_id") \
-        .select("toxic", F.substring("text", 1, SAMPLE_CHARS).alias("text")).collect()
-    sample = sorted((r["toxic"], r["text"]) for r in drawn_texts)
-    every = np.bincount(np.frombuffer("".join(t for _, t in sample).encode(), dtype=np.uint8), minlength=256)
-    every[:128] = 0
-    common = [int(b) for b in np.argsort(-every, kind="stable")[: SYMBOLS - 28] if every[b]]
+    texts = docs.where("text is not null").join(F.broadcast(rows.where(draw < share)), "doc_id").select("toxic", "text")
+
+    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = np.bincount(text_bytes(batch.column("text"))[0], minlength=256)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(128, 256)), pa.array(times[128:])], ["byte", "times"])
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for toxic, text in zip(*(batch.column(c).to_pylist() for c in ("toxic", "text"))):
+                yield pa.RecordBatch.from_pylist([{"toxic": toxic, "words": sorted(set(_words_of(text, table)))}], schema=words)
+
+    words = pa.schema([("toxic", pa.int32()), ("words", pa.list_(pa.binary()))])
+    every = texts.select("text").mapInArrow(count_bytes, "byte long, times long").groupBy("byte").agg(F.sum("times").alias("n"))
+    common = [r["byte"] for r in every.where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 28).collect()]
     table = byte_symbols(common)
-    sets = {kind: [set(_words_of(t, table)) for k, t in sample if k == kind] for kind in (0, 1)}
+    sample = texts.mapInArrow(distinct_words, "toxic int, words array<binary>").collect()
+    sets = {kind: sorted(({bytes(w) for w in r["words"]} for r in sample if r["toxic"] == kind), key=sorted) for kind in (0, 1)}
     clean = Counter(w for s in sets[0] for w in s)
     toxic, counts = telling_words(sets[1], clean, len(sets[0]))
     if not toxic or not clean:

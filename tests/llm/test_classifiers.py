@@ -35,6 +35,10 @@ def test_toxic_documents_are_found(spark, docs):
     harmless = ["well-known", "x86_64", "http://www.example.com/a1/index.html", "2nd/third", "user@mail.com"]
     rows = spark.createDataFrame([(k, f"what a {w}") for k, w in enumerate(torn + harmless)], "doc_id long, text string")
     assert {r["doc_id"] for r in toxicity.predict(rows, machine).where("score >= 0.7").collect()} == set(range(len(torn)))
+    # Made-up runs of random letters, longer than any word.
+    rng = np.random.default_rng(1)
+    runs = [(n, bytes(rng.integers(97, 123, 1000 if n % 2 else 5000, dtype=np.uint8)).decode()) for n in range(40)]
+    assert toxicity.predict(spark.createDataFrame(runs, "doc_id long, text string"), machine).where("score >= 0.7").count() == 0
     odd = spark.createDataFrame(ODD, "doc_id long, text string")
     assert all(0 <= r["score"] < 0.7 for r in toxicity.predict(odd, machine).collect())
     assert toxicity.fit(docs, labels.limit(0)) is None
