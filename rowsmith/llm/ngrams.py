@@ -4,12 +4,13 @@ Word counts are exact: each task sends the words of its texts once, with their
 counts, and gets the corpus counts back in the same order.  Counts of word pairs
 are rounded down to powers of two and kept in a Bloom filter, one entry for each
 power, so a few membership probes read a pair's count.  The filter is broadcast
-in slices of bounded size; a token needs the slice of its own pair only, so each
-slice adds its share to every text's score.
+in slices of bounded size.  Each block of texts asks once for every pair that it
+holds, in the slice of that pair, and the answers then meet the texts.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.bytetext import chunks, mix, numbers, planes, text_bytes, words
-from rowsmith.session import cut_lineage
+from rowsmith.session import cut_lineage, new_table_path
 
 #: Tokens that a task works on at once.
 _BLOCK_TOKENS = 500_000
@@ -33,6 +34,8 @@ BITS_PER_ENTRY, PROBES = 16, 8
 SLICE_BYTES = 48 << 20
 #: Share of the pair model in a probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
+SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+COUNTED = "block long, bucket long, counts binary, pairs binary, filter binary, tokens long, types long"
 #: Stands for a missing document id inside packed arrays.
 _NO_ID = np.iinfo(np.int64).min
 
@@ -111,13 +114,15 @@ def _ranges(values: np.ndarray, bits: int, buckets: int) -> list[slice]:
 
 
 def count_corpus(docs: DataFrame, buckets: int) -> DataFrame:
-    """Corpus counts of every block's words, and for each bucket its filter and totals (null ``block``)."""
+    """Corpus counts of every block's words, beside its pairs, and for each bucket its filter and totals (null ``block``)."""
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in _blocks(batches):
             learned = np.repeat(b["learn"], b["size"])
             counts = np.bincount(b["tokens"][learned], minlength=len(b["words"]))
             starts = np.cumsum(b["size"]) - b["size"]
-            pairs, times = np.unique(pair_prints(b["words"][b["tokens"]], starts)[learned], return_counts=True)
+            codes, unique = pd.factorize(pair_prints(b["words"][b["tokens"]], starts))
+            order = np.argsort(unique)
+            pairs, times = unique[order], np.bincount(codes[learned], minlength=len(unique))[order]
             rows = [(b["block"], k, planes(b["words"][w]), planes(counts[w]),
                      planes(np.diff(pairs[p], prepend=np.uint64(0))), planes(times[p]))
                     for k, (w, p) in enumerate(zip(_ranges(b["words"], 64, buckets),
@@ -144,13 +149,13 @@ def count_corpus(docs: DataFrame, buckets: int) -> DataFrame:
         return pa.table({"block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
                          "bucket": pa.array([table.column("bucket")[0].as_py()] * (n + 1), pa.int64()),
                          "counts": pa.array([*answer, None], pa.binary()),
+                         "pairs": pa.array([*table.column("pairs").to_pylist(), None], pa.binary()),
                          "filter": pa.array([None] * n + [bits], pa.binary()),
                          "tokens": pa.array([0] * n + [int(sums.sum())], pa.int64()),
                          "types": pa.array([0] * n + [int((sums > 0).sum())], pa.int64())})
 
     sent = docs.mapInArrow(send, "block long, bucket long, words binary, counts binary, pairs binary, times binary")
-    return sent.groupBy("bucket").applyInArrow(
-        add, "block long, bucket long, counts binary, filter binary, tokens long, types long")
+    return sent.groupBy("bucket").applyInArrow(add, COUNTED)
 
 
 def score(docs: DataFrame, learn: Column, slice_bytes: int = SLICE_BYTES) -> DataFrame:
@@ -166,7 +171,10 @@ def score(docs: DataFrame, learn: Column, slice_bytes: int = SLICE_BYTES) -> Dat
     docs = docs.select("doc_id", "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(8, size // _BUCKET_BYTES)
-    counted = cut_lineage(count_corpus(docs, buckets))
+    # Stored by bucket, so that each slice of the filter reads its own pairs only.
+    path = new_table_path(docs.sparkSession, "word-counts")
+    count_corpus(docs, buckets).write.partitionBy("bucket").parquet(path)
+    counted = docs.sparkSession.read.schema(COUNTED).parquet(path)
     totals = counted.where("block is null").agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
                                                 F.coalesce(F.sum("types"), F.lit(0)).alias("types")).first()
     n_tokens, rest = totals["tokens"], totals["tokens"] + totals["types"] + 1
@@ -186,10 +194,10 @@ def score(docs: DataFrame, learn: Column, slice_bytes: int = SLICE_BYTES) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array([b["block"]]), *(pa.array([p]) for p in packed)],
                                              ["block", "ids", "size", "words", "tokens"])
 
-    sent = docs.mapInArrow(texts, "block long, ids binary, size binary, words binary, tokens binary")
-    schema = "doc_id long, row long, block long, n_tokens long, n_known long, base_score double, score double"
+    edges = np.array([b * (1 << _PAIR_BITS) // buckets for b in range(1, buckets)], dtype=np.uint64)
 
-    def part(buckets_here: list[int]) -> DataFrame:
+    def ask(buckets_here: list[int]) -> DataFrame:
+        """The answers of one slice of the filter: for each block the level of every pair, in order."""
         rows = counted.where("block is null").where(F.col("bucket").isin(buckets_here)) \
             .select("bucket", "filter").collect()
         bits = {r["bucket"]: np.frombuffer(r["filter"], dtype=np.uint8) for r in rows}
@@ -197,50 +205,52 @@ def score(docs: DataFrame, learn: Column, slice_bytes: int = SLICE_BYTES) -> Dat
         joined = np.concatenate([np.zeros(0, dtype=np.uint8), *(bits[b] for b in sorted(bits))])
         shared = docs.sparkSession.sparkContext.broadcast((np.cumsum(lengths) - lengths, lengths * 8, joined))
 
-        def finish(payload: pa.Table, answers: pa.Table) -> pa.Table:
-            block = payload.column("block")[0].as_py()
-            ids, count, vocabulary, tokens = (
-                numbers(payload.column(c)[0].as_py(), np.uint64 if c == "words" else np.int64)
-                for c in ("ids", "size", "words", "tokens"))
-            answers = answers.sort_by("bucket")
-            known = np.concatenate([numbers(x.as_py(), np.int64) for x in answers.column("counts")])
-            if len(known) != len(vocabulary):
-                raise RuntimeError("the documents changed while they were being scored")
-            starts = np.cumsum(count) - count
-            seen = known[tokens]
-            single = (seen + 1) / rest
-            before = np.empty_like(seen)
-            before[1:] = seen[:-1]
-            before[starts] = known[np.searchsorted(vocabulary, END)]
-            pairs = pair_prints(vocabulary[tokens], starts)
-            bucket = np.searchsorted(edges, pairs, side="right")
+        def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, size, filters = shared.value
-            here = size[bucket] > 0
-            # A pair can't be seen more often than either of its words.
-            most = np.minimum(before, seen)
-            ask = np.flatnonzero(here & (most > 0))
-            times = np.zeros(len(tokens))
-            times[ask] = np.minimum(read_counts(pairs[ask], first[bucket[ask]], size[bucket[ask]], filters), most[ask])
-            mixed = PAIR_WEIGHT * times / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * single
-            sums = [np.add.reduceat(x, starts) for x in (np.log10(single), np.where(here, np.log10(mixed), 0.0))]
-            return pa.table([pa.array([None if x == _NO_ID else x for x in ids.tolist()], pa.int64()),
-                             pa.array(np.arange(len(ids))), pa.array(np.full(len(ids), block)), pa.array(count),
-                             pa.array(np.add.reduceat((seen > 0).astype(np.int64), starts)), *map(pa.array, sums)],
-                            names)
-
-        edges = np.array([b * (1 << _PAIR_BITS) // buckets for b in range(1, buckets)], dtype=np.uint64)
-        names = [f.split()[0] for f in schema.split(", ")]
-        answers = counted.where("block is not null").select("block", "bucket", "counts")
-        done = cut_lineage(sent.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema))
+            for batch in batches:
+                levels = []
+                for packed in batch.column("pairs"):
+                    pairs = np.cumsum(numbers(packed.as_py(), np.uint64), dtype=np.uint64)
+                    bucket = np.searchsorted(edges, pairs, side="right")
+                    counts = read_counts(pairs, first[bucket], size[bucket], filters)
+                    levels.append(np.frexp(counts)[1].astype(np.uint8).tobytes())
+                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("block", "bucket", "counts")),
+                                                  pa.array(levels, pa.binary())], ["block", "bucket", "counts", "levels"])
+
+        answers = cut_lineage(counted.where("block is not null").where(F.col("bucket").isin(buckets_here))
+                              .select("block", "bucket", "counts", "pairs")
+                              .mapInArrow(probe, "block long, bucket long, counts binary, levels binary"))
         shared.destroy()
-        return done
-
-    # One slice at a time: its share of the scores is stored before the next one is broadcast.
-    scored = part(slices[0])
-    for buckets_here in slices[1:]:
-        scored = scored.unionByName(part(buckets_here))
-    if len(slices) > 1:
-        scored = scored.groupBy("block", "row").agg(
-            *(F.first(c).alias(c) for c in ("doc_id", "n_tokens", "n_known", "base_score")), F.sum("score").alias("score"))
-    return scored.select("doc_id", "n_tokens", "n_known", F.lit(n_tokens).cast("long").alias("train_tokens"),
-                         "base_score", "score")
+        return answers
+
+    def finish(payload: pa.Table, answers: pa.Table) -> pa.Table:
+        ids, count, vocabulary, tokens = (
+            numbers(payload.column(c)[0].as_py(), np.uint64 if c == "words" else np.int64)
+            for c in ("ids", "size", "words", "tokens"))
+        answers = answers.sort_by("bucket")
+        known = np.concatenate([numbers(x.as_py(), np.int64) for x in answers.column("counts")])
+        levels = np.frombuffer(b"".join(x.as_py() for x in answers.column("levels")), dtype=np.uint8)
+        starts = np.cumsum(count) - count
+        codes, unique = pd.factorize(pair_prints(vocabulary[tokens], starts))
+        if len(known) != len(vocabulary) or len(levels) != len(unique):
+            raise RuntimeError("the documents changed while they were being scored")
+        level = np.empty_like(levels)
+        level[np.argsort(unique)] = levels
+        seen = known[tokens]
+        single = (seen + 1) / rest
+        before = np.empty_like(seen)
+        before[1:] = seen[:-1]
+        before[starts] = known[np.searchsorted(vocabulary, END)]
+        # A pair can't be seen more often than either of its words.
+        times = np.minimum(np.where(level > 0, np.exp2(level - 1.0), 0)[codes], np.minimum(before, seen))
+        mixed = PAIR_WEIGHT * times / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * single
+        return pa.table([pa.array([None if x == _NO_ID else x for x in ids.tolist()], pa.int64()), pa.array(count),
+                         pa.array(np.add.reduceat((seen > 0).astype(np.int64), starts)),
+                         pa.array(np.full(len(ids), n_tokens)),
+                         *(pa.array(np.add.reduceat(np.log10(x), starts)) for x in (single, mixed))],
+                        [f.split()[0] for f in SCORES.split(", ")])
+
+    # One slice at a time: its answers are stored before the next one is broadcast.
+    answers = functools.reduce(DataFrame.unionByName, [ask(buckets_here) for buckets_here in slices])
+    sent = docs.mapInArrow(texts, "block long, ids binary, size binary, words binary, tokens binary")
+    return sent.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, SCORES)
