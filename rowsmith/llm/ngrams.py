@@ -26,7 +26,7 @@ from rowsmith.session import cut_lineage, new_table_path
 #: Tokens that a task works on at once.
 _BLOCK_TOKENS = 500_000
 #: Bytes of text whose words one bucket should count.
-_BUCKET_BYTES = 16 << 20
+_BUCKET_BYTES = 8 << 20
 #: Bits of a word pair's fingerprint.
 _PAIR_BITS = 48
 BITS_PER_ENTRY, PROBES = 16, 8
