@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowsmith.llm.bytetext import chunks, mix, text_bytes
+from rowsmith.session import cut_lineage
 
 #: Character classes: none, 26 letters, the commonest other bytes, the rest.
 SYMBOLS = 40
@@ -165,26 +166,29 @@ def _words_of(text: str, table: np.ndarray) -> list[bytes]:
     return found
 
 
-def copy_numbers(documents: list[set[bytes]]) -> list[int]:
-    """A number for each document's words, the same for those that share about four fifths of them or more."""
+def signature(words: set[bytes]) -> np.ndarray:
+    """The smallest of each of 64 hashes of the words; alike words have mostly equal ones."""
     seeds = np.arange(1, 65, dtype=np.uint64) << np.uint64(32)
-    smallest, numbers = np.zeros((len(documents), len(seeds)), dtype=np.uint64), []
-    for k, words in enumerate(documents):
-        prints = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
-        smallest[k] = mix(prints[:, None] + seeds).min(axis=0)
-        alike = np.flatnonzero((smallest[:k] == smallest[k]).mean(axis=1) >= 0.8)
+    prints = np.fromiter(map(crc32, words), dtype=np.uint64, count=len(words))
+    return mix(prints[:, None] + seeds).min(axis=0, initial=np.iinfo(np.uint64).max)
+
+
+def copy_numbers(signatures: list[np.ndarray]) -> list[int]:
+    """A number for each document, the same for those that share about four fifths of their words or more."""
+    every, numbers = np.array(signatures).reshape(len(signatures), -1), []
+    for k, own in enumerate(every):
+        alike = np.flatnonzero((every[:k] == own).mean(axis=1) >= 0.8)
         numbers.append(numbers[alike[0]] if len(alike) else k)
     return numbers
 
 
-def telling_words(toxic: list[set[bytes]], clean: Counter, n_clean: int) -> tuple[list[bytes], Counter]:
+def telling_words(toxic: list[set[bytes]], numbers: list[int], clean: Counter, n_clean: int) -> tuple[list[bytes], Counter]:
     """Words that only toxic documents hold, too often for chance; and in how many documents each word stands.
 
-    Near copies hold the same words, so they count once.
+    Near copies hold the same words, so documents with equal ``numbers`` count once.
     """
     holders = defaultdict(set)
-    filled = [words for words in toxic if words]
-    for words, number in zip(filled, copy_numbers(filled)):
+    for words, number in zip(toxic, numbers):
         for word in words:
             holders[word].add(number)
     counts = Counter({w: len(marks) for w, marks in holders.items()})
@@ -218,16 +222,27 @@ def fit(docs: DataFrame, labels: DataFrame) -> dict | None:
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for toxic, text in zip(*(batch.column(c).to_pylist() for c in ("toxic", "text"))):
-                yield pa.RecordBatch.from_pylist([{"toxic": toxic, "words": sorted(set(_words_of(text, table)))}], schema=words)
+                found = set(_words_of(text, table))
+                yield pa.RecordBatch.from_pylist([{"toxic": toxic, "signature": signature(found).tobytes(),
+                                                   "words": sorted(found)}], schema=schema)
 
-    words = pa.schema([("toxic", pa.int32()), ("words", pa.list_(pa.binary()))])
+    schema = pa.schema([("toxic", pa.int32()), ("signature", pa.binary()), ("words", pa.list_(pa.binary()))])
     every = texts.select("text").mapInArrow(count_bytes, "byte long, times long").groupBy("byte").agg(F.sum("times").alias("n"))
     common = [r["byte"] for r in every.where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 28).collect()]
     table = byte_symbols(common)
-    sample = texts.mapInArrow(distinct_words, "toxic int, words array<binary>").collect()
-    sets = {kind: sorted(({bytes(w) for w in r["words"]} for r in sample if r["toxic"] == kind), key=sorted) for kind in (0, 1)}
-    clean = Counter(w for s in sets[0] for w in s)
-    toxic, counts = telling_words(sets[1], clean, len(sets[0]))
+    sample = cut_lineage(texts.mapInArrow(distinct_words, "toxic int, signature binary, words array<binary>")
+                         .withColumn("doc", F.monotonically_increasing_id()))
+    # Clean documents come to the driver as counts of words, toxic ones without the words that clean ones hold.
+    said = sample.select("toxic", "doc", F.explode("words").alias("word"))
+    usual = said.where("toxic = 0").groupBy("word").agg(F.count("*").alias("n"))
+    table_of = usual.toPandas()
+    clean = Counter(dict(zip(map(bytes, table_of["word"]), table_of["n"].tolist())))
+    own = said.where("toxic = 1").join(usual, "word", "left_anti").groupBy("doc").agg(F.collect_list("word").alias("own"))
+    suspects = sample.where("toxic = 1 AND size(words) > 0").select("doc", "signature").join(own, "doc", "left").collect()
+    suspects.sort(key=lambda r: (bytes(r["signature"]), sorted(r["own"] or [])))
+    toxic, counts = telling_words(
+        [set(map(bytes, r["own"] or [])) for r in suspects],
+        copy_numbers([np.frombuffer(r["signature"], dtype=np.uint64) for r in suspects]), clean, sample.where("toxic = 0").count())
     if not toxic or not clean:
         return None
 

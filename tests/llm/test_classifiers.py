@@ -50,9 +50,10 @@ def test_only_near_copies_count_once():
     common = {b"common%d" % k for k in range(300)}
     clean = Counter(common)
     unrelated = [common | {b"own%d.%d" % (k, j) for j in range(200)} | {b"zonk"} for k in range(20)]
-    assert toxicity.telling_words(unrelated, clean, 20)[0] == [b"zonk"]
+    numbers = lambda documents: toxicity.copy_numbers([toxicity.signature(words) for words in documents])
+    assert toxicity.telling_words(unrelated, numbers(unrelated), clean, 20)[0] == [b"zonk"]
     copies = [common | {b"own%d" % k, b"zonk"} for k in range(20)]
-    assert toxicity.telling_words(copies, clean, 20)[0] == []
+    assert toxicity.telling_words(copies, numbers(copies), clean, 20)[0] == []
 
 
 def test_languages_are_told_apart(spark, docs):
