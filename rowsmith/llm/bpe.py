@@ -1,18 +1,21 @@
 """Byte-pair encoding with a deterministic automaton, and decoding from its arc labels.
 
-The states of the automaton are tokens and an arc from one token to the next
-is labelled with the bytes of the latter.  Each merge of the vocabulary works
-as a gadget that takes arcs away: where the merge would have joined the last
-symbol of one token to the first symbol of the next before either was used up,
-those two tokens never stand side by side.  What remains accepts exactly one
-path for every word, the one that applying the merges in order gives.  The arc
-table is filled as arcs are first asked for, since most of the 2.5 billion
-possible arcs of a 50,000-token vocabulary never occur in text.
+The states of the automaton are the tokens just read, and an arc to the next
+token is labelled with the bytes of the latter.  At first only the single bytes
+are there, with arcs from each to all.  The merges are then built in one by one:
+the merge of a and b into ab closes the arc from a to b, opens one to ab wherever
+one to a is open, and lets ab go on as b does.  What remains accepts exactly one
+path for every word, the one that applying the merges in order gives.
+
+Tokens are numbered so that every merge closes one range of arcs.  The table of
+these ranges is complete before the first word is read: about a million for
+50,000 merges, where the open arcs would be 2.5 billion.
 """
 
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 from rowsmith.llm.bytetext import chunks
 from rowsmith.llm.tokens import FIRST_MARK, WordStore, mark_special
 
-_ARC_SLOTS = 1 << 21
-_NEVER = np.int64(1) << 40
-_MATCH, _NONE = -2, -1
+_NONE = -1
+#: Places in words that are looked at together.
+_WINDOW = 1 << 18
 
 
 def byte_symbols() -> dict[str, int]:
@@ -65,22 +68,17 @@ class MergeAutomaton(ArcLabels):
 
     def __init__(self, spec: dict):
         super().__init__(spec)
-        vocab, merges = spec["model"]["vocab"], spec["model"]["merges"]
-        ends = self.label_first + self.label_size
-        labels = [self.label_bytes[a:b].tobytes() for a, b in zip(self.label_first, ends)]
-        self._build_trie(labels, vocab.values())
-        self._add_gadgets(vocab, merges)
-        self.arc_keys = np.full(_ARC_SLOTS, -1, dtype=np.int64)
-        self.arc_open = np.zeros(_ARC_SLOTS, dtype=bool)
-
-    def _build_trie(self, labels, ids) -> None:
-        """Byte transitions to the longest token at a place, and each token's next shorter one."""
+        vocab = spec["model"]["vocab"]
+        self._build_trie(vocab.values())
+        self._build_arcs([(vocab[a], vocab[b], vocab[a + b]) for a, b in spec["model"]["merges"]])
+
+    def _build_trie(self, ids) -> None:
+        """Byte transitions that find the tokens starting at a place."""
         nodes: list[dict[int, int]] = [{}]
         token_at = [_NONE]
-        paths = {}
         for k in ids:
             node = 0
-            for b in labels[k]:
+            for b in self.label_bytes[self.label_first[k]: self.label_first[k] + self.label_size[k]].tolist():
                 following = nodes[node].get(b)
                 if following is None:
                     following = nodes[node][b] = len(nodes)
@@ -88,94 +86,72 @@ class MergeAutomaton(ArcLabels):
                     token_at.append(_NONE)
                 node = following
             token_at[node] = k
-            paths[k] = labels[k]
         moves = sorted((node << 8 | b, to) for node, out in enumerate(nodes) for b, to in out.items())
         self.move_keys, self.move_to = np.array([*moves, (-1, 0)], dtype=np.int64).T.copy()
-        self.token_at = np.array(token_at, dtype=np.int64)
-        self.shorter = np.full(self.size, _NONE, dtype=np.int64)
-        for k, label in paths.items():
-            node = 0
-            for b in label[:-1]:
-                node = nodes[node][b]
-                if token_at[node] != _NONE:
-                    self.shorter[k] = token_at[node]
-
-    def _add_gadgets(self, vocab, merges) -> None:
-        pairs = np.array([(vocab[a], vocab[b]) for a, b in merges], dtype=np.int64).reshape(-1, 2)
-        made = np.array([vocab[a + b] for a, b in merges], dtype=np.int64)
-        self.left = np.full(self.size, _NONE, dtype=np.int64)
-        self.right = np.full(self.size, _NONE, dtype=np.int64)
-        self.made_at = np.full(self.size, _NEVER, dtype=np.int64)
-        self.left[made[::-1]], self.right[made[::-1]] = pairs[::-1, 0], pairs[::-1, 1]
-        self.made_at[made[::-1]] = np.arange(len(made))[::-1]
-        keys = pairs[:, 0] * self.size + pairs[:, 1]
-        order = np.argsort(keys, kind="stable")
-        self.gadget_keys, self.gadget_rank = np.append(keys[order], -1), np.append(order, _NEVER)
-
-    def _gadget(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-        """The step at which x and y merge, or never."""
-        keys = x * self.size + y
-        at = np.searchsorted(self.gadget_keys[:-1], keys)
-        return np.where(self.gadget_keys[at] == keys, self.gadget_rank[at], _NEVER)
-
-    def _find_arcs(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        """Whether the gadgets leave an arc from each token in ``before`` to the one in ``after``."""
-        is_open = np.ones(len(before), dtype=bool)
-        x, x_used, row = before, np.full(len(before), _NEVER), np.arange(len(before))
-        while len(row):
-            y, y_used, sub = after[row], np.full(len(row), _NEVER), np.arange(len(row))
-            while len(sub):
-                step = self._gadget(x[sub], y)
-                # Of equal merges the leftmost comes first, so it wins against the right token only.
-                blocks = (step < x_used[sub]) & (step <= y_used) & (step < _NEVER)
-                is_open[row[sub[blocks]]] = False
-                y_used, y = self.made_at[y], self.left[y]
-                on = (y != _NONE) & ~blocks
-                y, y_used, sub = y[on], y_used[on], sub[on]
-            x_used, x = self.made_at[x], self.right[x]
-            on = (x != _NONE) & is_open[row]
-            x, x_used, row = x[on], x_used[on], row[on]
-        return is_open
-
-    def arcs(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
-        keys = before * self.size + after
-        slots = (keys * 0x9E3779B1 >> 12) & (_ARC_SLOTS - 1)
-        missing = np.flatnonzero(self.arc_keys[slots] != keys)
-        found = self.arc_open[slots]
-        if len(missing):
-            found[missing] = self._find_arcs(before[missing], after[missing])
-            # Two keys may share a slot, so key and answer are written for the last one only.
-            _, last = np.unique(slots[missing][::-1], return_index=True)
-            keep = missing[len(missing) - 1 - last]
-            self.arc_keys[slots[keep]] = keys[keep]
-            self.arc_open[slots[keep]] = found[keep]
-        return found
-
-    def _move(self, node: np.ndarray, byte: np.ndarray) -> np.ndarray:
-        """The node that each byte leads to, or 0."""
-        keys = node << 8 | byte
-        at = np.searchsorted(self.move_keys[:-1], keys)
-        return np.where(self.move_keys[at] == keys, self.move_to[at], 0)
-
-    def _longest(self, data: np.ndarray, at: np.ndarray, end: np.ndarray) -> np.ndarray:
-        best = np.full(len(at), _NONE, dtype=np.int64)
-        node, row, at = np.zeros(len(at), dtype=np.int64), np.arange(len(at)), at.copy()
+        self.token_at = np.array(token_at, dtype=np.int32)
+
+    def _build_arcs(self, merges: list[tuple[int, int, int]]) -> None:
+        """Ranges of closed arcs, by building in one merge after the other.
+
+        A token is numbered before all tokens that begin with it by a merge, and
+        of these the last made comes first.  So the arcs that a merge closes, to
+        b and to what is made from b later on, are neighbours.
+        """
+        heirs = [1] * self.size
+        for a, _, ab in reversed(merges):
+            heirs[a] += heirs[ab]
+        made = {ab for *_, ab in merges}
+        number, free = [0] * self.size, 0
+        for token in range(self.size):
+            if token not in made:
+                number[token] = free
+                free += heirs[token]
+        # From here on, ``heirs`` counts a token and what is still to be made from it.
+        closed, first, behind = [array("i") for _ in range(self.size)], [], []
+        for step, (a, b, ab) in enumerate(merges):
+            first.append(number[b])
+            behind.append(number[b] + heirs[b])
+            heirs[a] -= heirs[ab]
+            number[ab] = number[a] + heirs[a]
+            closed[ab] = closed[b][:]
+            closed[a].append(step)
+        steps = np.concatenate([np.frombuffer(x, dtype=np.int32) for x in closed if x] or [np.zeros(0, dtype=np.int32)])
+        state = np.repeat(np.arange(self.size), [len(x) for x in closed]) * self.size
+        low, high = (state + np.array(x, dtype=np.int64)[steps] for x in (first, behind))
+        order = np.argsort(low)
+        self.closed_from = np.append(-1, low[order])
+        self.closed_to = np.maximum.accumulate(np.append(-1, high[order]))
+        self.number = np.array(number, dtype=np.int64)
+
+    def is_open(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Whether there is an arc from each token in ``before`` to the one in ``after``."""
+        arc = before * np.int64(self.size) + self.number[after]
+        return arc >= self.closed_to[np.searchsorted(self.closed_from, arc, side="right") - 1]
+
+    def _tokens_from(self, data: np.ndarray, at: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All tokens that start at the places ``at`` and stop by ``end``, with the index of their place, in its order."""
+        rows, tokens = [], []
+        node, row, place = np.zeros(len(at), dtype=np.int64), np.arange(len(at)), at
         while len(row):
-            node = self._move(node, data[at])
+            keys = node << 8 | data[place]
+            move = np.searchsorted(self.move_keys[:-1], keys)
+            known = self.move_keys[move] == keys
+            node, row, place = self.move_to[move[known]], row[known], place[known] + 1
             token = self.token_at[node]
-            hit = (node > 0) & (token != _NONE)
-            best[row[hit]] = token[hit]
-            at += 1
-            on = (node > 0) & (at < end[row])
-            node, row, at = node[on], row[on], at[on]
-        return best
+            rows.append(row[token != _NONE])
+            tokens.append(token[token != _NONE])
+            on = place < end[row]
+            node, row, place = node[on], row[on], place[on]
+        found = np.concatenate(rows)
+        order = np.argsort(found, kind="stable")
+        return found[order], np.concatenate(tokens)[order]
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words, one after the other, and the number of ids of each.
 
-        All words advance together.  A word takes the longest token that an
-        arc allows, and steps back where the path ends.  A place from which
-        the path has ended once is never entered again.
+        All words advance together, a byte at a time.  Exactly one path leads
+        to each place in a word, so its last token is all there is to remember,
+        and no path is ever taken back.
         """
         marks = {chr(FIRST_MARK + k): i for k, i in enumerate(self.special.values())}
         coded = [b"" if w in marks else w.encode() for w in words]
@@ -183,43 +159,39 @@ class MergeAutomaton(ArcLabels):
         data = np.frombuffer(b"".join(coded), dtype=np.uint8)
         end = np.cumsum(size)
         start = end - size
-        path = np.zeros(len(data) + 1, dtype=np.int64)
-        closed = np.zeros(len(data) + 1, dtype=bool)
-        depth = np.zeros(len(words), dtype=np.int64)
-        row = np.flatnonzero(size)
-        at, token = start[row].copy(), np.full(len(row), _MATCH, dtype=np.int64)
+        # The token that ends with each byte on the path to it.
+        last = np.full(len(data), _NONE, dtype=np.int32)
+        done, row = 0, np.flatnonzero(size)
         while len(row):
-            fresh = np.flatnonzero(token == _MATCH)
-            token[fresh] = self._longest(data, at[fresh], end[row[fresh]])
-            top = start[row] + depth[row]
-            real = np.flatnonzero(token != _NONE)
-            goal = at[real] + self.label_size[token[real]]
-            # The end of a word is also the start of the next, so it is never closed.
-            good = ~closed[goal] | (goal == end[row[real]])
-            inner = np.flatnonzero(good & (depth[row[real]] > 0))
-            good[inner] = self.arcs(path[top[real[inner]] - 1], token[real[inner]])
-            push, shorten = real[good], real[~good]
-            back = np.flatnonzero(token == _NONE)
-            path[top[push]] = token[push]
-            depth[row[push]] += 1
-            at[push] = goal[good]
-            token[push] = _MATCH
-            token[shorten] = self.shorter[token[shorten]]
-            if len(back):
-                closed[at[back]] = True
-                depth[row[back]] -= 1
-                last = path[top[back] - 1]
-                at[back] -= self.label_size[last]
-                token[back] = self.shorter[last]
-            on = at < end[row]
-            row, at, token = row[on], at[on], token[on]
-        take = np.repeat(start - (np.cumsum(depth) - depth), depth) + np.arange(depth.sum())
-        ids = path[take]
+            steps = np.arange(min(max(_WINDOW // len(row), 1), size[row].max() - done))[:, None]
+            inside = steps < size[row] - done
+            at = (start[row] + done + steps)[inside]
+            place, token = self._tokens_from(data, at, np.broadcast_to(end[row], inside.shape)[inside])
+            before, goal = at[place] - 1, at[place] + self.label_size[token] - 1
+            bounds = np.searchsorted(place, np.append(0, np.cumsum(inside.sum(axis=1)))).tolist()
+            if not done:
+                last[goal[:bounds[1]]] = token[:bounds[1]]
+                bounds = bounds[1:]
+            for a, b in zip(bounds, bounds[1:]):
+                good = self.is_open(last[before[a:b]], token[a:b])
+                last[goal[a:b][good]] = token[a:b][good]
+            done += len(steps)
+            row = row[size[row] > done]
+        on_path = np.zeros(len(data) + 1, dtype=bool)
+        row = np.flatnonzero(size)
+        at, first = end[row] - 1, start[row]
+        while len(at):
+            on_path[at] = True
+            at = at - self.label_size[last[at]]
+            at, first = at[at >= first], first[at >= first]
+        ids = last[on_path[:-1]].astype(np.int64)
+        passed = np.append(0, np.cumsum(on_path[:-1]))
+        count = passed[end] - passed[start]
         for k, w in enumerate(words):
             if w in marks:
-                ids = np.insert(ids, depth[:k].sum(), marks[w])
-                depth[k] = 1
-        return ids, depth
+                ids = np.insert(ids, count[:k].sum(), marks[w])
+                count[k] = 1
+        return ids, count
 
 
 _automata: dict[int, tuple[MergeAutomaton, WordStore]] = {}

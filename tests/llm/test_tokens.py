@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 from tokenizers import Tokenizer
@@ -44,6 +45,28 @@ def test_encoding_equals_the_library(spark, rows):
     assert bpe.encode(spark.createDataFrame([], SCHEMA), vocabulary).collect() == []
 
 
+def test_automaton_equals_merging_in_order():
+    # A made-up vocabulary whose merges overlap, repeat a token and compete for the same letters.
+    merges = [("a", "a"), ("a", "b"), ("b", "aa"), ("aa", "ab"), ("b", "b"), ("ab", "b"), ("aa", "aa"), ("baa", "b"), ("c", "ab")]
+    vocab = {t: k for k, t in enumerate([*"abc", *(a + b for a, b in merges)])}
+    automaton = bpe.MergeAutomaton({"model": {"vocab": vocab, "merges": merges}, "added_tokens": []})
+
+    def merged(word):
+        parts = list(word)
+        for pair in merges:
+            k = 0
+            while k < len(parts) - 1:
+                if (parts[k], parts[k + 1]) == pair:
+                    parts[k: k + 2] = ["".join(pair)]
+                k += 1
+        return [vocab[p] for p in parts]
+
+    words = ["".join(w) for n in range(9) for w in product("abc", repeat=n)]
+    ids, count = automaton.encode_words(words)
+    ends = count.cumsum().tolist()
+    assert [ids[b - n: b].tolist() for b, n in zip(ends, count.tolist())] == [merged(w) for w in words]
+
+
 def test_packing_loses_no_token(spark, rows):
     vocabulary, library = _tokenizer("word_bpe_49k.json")
     rows = [r for r in rows if r[0] not in (None, 1)]
