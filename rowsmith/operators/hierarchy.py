@@ -92,7 +92,9 @@ def levels_below(edges: DataFrame, id_col: str, parent_col: str, top: int) -> Da
         _fail_on_cycle(pending, reach, n_nodes)
         targets = pending.unionByName(arrived, allowMissingColumns=True).select(
             F.col("id").alias("to"), F.col("to").alias("next"), F.col("dist").alias("more"), "end")
-        moved = cut_lineage(pending.join(targets, "to").select(
+        # Every target exists.  A left join keeps the partitions of ``pending``, where an inner one may
+        # take those of all earlier rounds, more in each.
+        moved = cut_lineage(pending.join(targets, "to", "left").select(
             "id", F.col("next").alias("to"), (F.col("dist") + F.col("more")).alias("dist"), "end"))
         pending = moved.where(F.col("to").isNotNull()).select("id", "to", "dist")
         arrived = arrived.unionByName(moved.where(F.col("to").isNull()).select("id", "dist", "end"))
@@ -112,7 +114,7 @@ def subtree_sizes(edges: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     handed, reach = [], 1
     while not state.isEmpty():
         _fail_on_cycle(state, reach, n_nodes)
-        gains = cut_lineage(state.groupBy(F.col("to").alias("id")).agg(F.sum("size").alias("gain")))
+        gains = state.groupBy(F.col("to").alias("id")).agg(F.sum("size").alias("gain"))
         handed.append(gains)
         further = state.select(F.col("id").alias("to"), F.col("to").alias("next"))
         state = cut_lineage(state.join(further, "to").join(gains, "id", "left").select(
