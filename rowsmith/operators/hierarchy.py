@@ -4,8 +4,9 @@ A recursive CTE walks the tree one level per step, a join and a job per level.
 Pointer doubling needs ``ceil(log2(depth))`` rounds instead: each node keeps a
 pointer to an ancestor, and one round joins it to that one and takes over its
 pointer, doubling the distance covered.  Levels and counts need one number per
-node; only :func:`ancestors` carries the whole list, because that is its result.  Every round is checkpointed to the shared checkpoint folder,
-which cuts the lineage and makes the loop restartable after a lost executor.
+node; only :func:`ancestors` carries the whole list, because that is its result.
+Every round is checkpointed to the shared checkpoint folder, which cuts the
+lineage and makes the loop restartable after a lost executor.
 
 The join is on the jump target, which for late rounds is mostly the root: a
 hot key on one side only, which AQE's skew-join handling splits.  A node that
