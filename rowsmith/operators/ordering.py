order_value_rank_per_customer: rank by one window, split only large customers

Symptom: Ranking each customer's orders shuffled about three times the size of its input and computed all order values twice.
Evidence: On 0.09 GB it wrote 269 MB and read 292 MB of shuffle data, read 12,985,520 rows and took 371 s of JVM CPU a GB; the plan had 15 exchanges and 4 joins.
Fix: Order values are computed once, and customers that fit a task are ranked by a plain window after one shuffle. Only customers with more than two shuffle partitions' share of the rows are still ranked over many tasks; only their keys are broadcast, fewer than there are partitions.
Effect: at 1 GB of input CPU 883 -> 747 s, shuffle 2.67 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.84 -> 0.72 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 3386 -> 2091 s, shuffle 15.98 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.30 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 940 -> 319 MB; with hot keys, at 1 GB of input CPU 842 -> 582 s, shuffle 2.39 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.70 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 604 -> 201 MB.

@@ -7,6 +7,9 @@ leading value is split too.  Each range is sorted by itself, every row is marked
 with its range and its place there, and the result is checkpointed, which fixes
 the marks.  Totals of the ranges (one small row each) are added up on the driver
 and tell each row what lies before its range.
+
+An ordering within groups needs this only for groups too large for one task;
+:func:`split_by_size` sets them apart, and a plain window serves the others.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from rowsmith.session import cut_lineage
 
 #: ``monotonically_increasing_id`` keeps the partition above this many bits and the row below.
 PLACE_BITS = 33
+#: A group is large if it has more rows than so many shuffle partitions have on average.
+LARGE_GROUP = 2
 
 
 @dataclass(frozen=True)
@@ -200,11 +205,27 @@ def page(df: DataFrame, order, offset: int, size: int, name: str = "rownum") ->
     return numbered.where(F.col(name) > offset)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, names: list[str]) -> DataFrame:
-    """Inner join on ``names`` where NULL matches NULL; keeps the left key columns."""
+def _null_safe_join(left: DataFrame, right: DataFrame, names: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``names`` where NULL matches NULL; keeps the left key columns."""
     renamed = right.select(*[F.col(c).alias("_r_" + c) if c in names else F.col(c) for c in right.columns])
     cond = functools.reduce(lambda a, b: a & b, [F.col(n).eqNullSafe(F.col("_r_" + n)) for n in names])
-    return left.join(renamed, on=cond, how="inner").drop(*["_r_" + n for n in names])
+    return left.join(renamed, on=cond, how=how).drop(*["_r_" + n for n in names])
+
+
+def split_by_size(df: DataFrame, group: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups that a single task can hold, and those of large groups (None if there are none).
+
+    ``df`` is computed once.  NULL values of ``group`` form one group.  Only the
+    keys of large groups are broadcast, and there are fewer of them than shuffle
+    partitions.
+    """
+    rows = cut_lineage(df)
+    most = LARGE_GROUP * rows.count() / int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    large = cut_lineage(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > most).select(*group))
+    if large.isEmpty():
+        return rows, None
+    return (_null_safe_join(rows, F.broadcast(large), group, "left_anti"),
+            _null_safe_join(rows, F.broadcast(large), group, "left_semi"))
 
 
 def partitioned_row_number(df: DataFrame, partition: list[str], order, name: str = "rownum") -> DataFrame:
@@ -257,11 +278,24 @@ def partitioned_ranks(df: DataFrame, partition: list[str], order, rank: str = "r
                       dense: str = "drnk") -> DataFrame:
     """RANK and DENSE_RANK within each partition, safe for hot keys.
 
+    A window ranks the partitions that one task can hold, with one shuffle of
+    their rows; larger partitions are ranked over many tasks.
+    """
+    okeys = keys_of(order)
+    small, large = split_by_size(df, partition)
+    w = Window.partitionBy(*partition).orderBy(*[k.sort_col() for k in okeys])
+    ranked = small.withColumn(rank, F.rank().over(w).cast("bigint")) \
+        .withColumn(dense, F.dense_rank().over(w).cast("bigint"))
+    return ranked if large is None else ranked.unionByName(_ranks_over_tasks(large, partition, okeys, rank, dense))
+
+
+def _ranks_over_tasks(df: DataFrame, partition: list[str], okeys: list[Key], rank: str, dense: str) -> DataFrame:
+    """Ranks within large partitions.
+
     Rows are first collapsed to one row per (partition, order value) with a
     count; ranks are prefix counts over those rows in order, less what lies
     before the partition's first row, joined back on the value.
     """
-    okeys = keys_of(order)
     names = [k.name for k in okeys]
     r = in_order(df.groupBy(*partition, *names).agg(F.count(F.lit(1)).alias("_n")), [Key(p) for p in partition] + okeys)
     stats = r.totals(F.count(F.lit(1)), F.sum("_n"))

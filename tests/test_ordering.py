@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowsmith.operators import ordering
 from rowsmith.operators.ordering import (Key, global_neighbours, global_ranks, global_row_number,
                                          global_running_sum, ntile_of, partitioned_ranks,
                                          partitioned_row_number, partitioned_shift)
@@ -82,6 +83,25 @@ def test_partitioned(rows, ranges):
     assert _collect(got, ["id", "rn", "pv", "nv", "r", "d"]) == _collect(want, ["id", "rn", "pv", "nv", "r", "d"])
 
 
+@pytest.mark.parametrize("large", [0, 0.5, 2, 20])
+def test_ranks_of_small_and_large_groups(rows, ranges, monkeypatch, large):
+    # Key 1 has a third of the made-up rows and the missing key has some; each row comes twice.
+    monkeypatch.setattr(ordering, "LARGE_GROUP", large)
+    twice = rows.unionByName(rows)
+    w = Window.partitionBy("k").orderBy(F.col("v").desc())
+    want = twice.select("id", "k", "v", F.rank().over(w).cast("long").alias("r"),
+                        F.dense_rank().over(w).cast("long").alias("d"))
+    got = partitioned_ranks(twice, ["k"], [Key("v", False)], "r", "d")
+    assert got.columns == want.columns
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_ranks_shuffle_the_rows_of_small_groups_once(rows):
+    ranked = partitioned_ranks(rows.where("k > 1"), ["k"], [Key("v", False)])
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_ntile_in_group(rows, ranges):
     from rowsmith.operators.ordering import ntile_in_group
 
