@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from rowsmith.operators import ordering
 from rowsmith.operators.asof import as_of_join
 
 DAY = dt.datetime(2024, 1, 1)
@@ -18,7 +19,9 @@ def several_ranges(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
 
 
-def test_every_row_finds_the_state_in_force(spark, several_ranges):
+@pytest.mark.parametrize("large", [0, 2, 20])
+def test_every_row_finds_the_state_in_force(spark, several_ranges, monkeypatch, large):
+    monkeypatch.setattr(ordering, "LARGE_GROUP", large)
     # Made-up prices: item 1 holds most rows and most states; item 7 has rows but no state.
     rnd = random.Random(5)
     items = [1] * 6 + [2, 3, None, 7]
@@ -44,3 +47,21 @@ def test_empty_sides(spark):
     join = lambda r: as_of_join(r, states, "item", "at", "since", "seq", {"found": "price"}).collect()
     assert [tuple(r) for r in join(rows)] == [(1, DAY, None)]
     assert join(rows.where(F.lit(False))) == []
+
+
+def test_rows_are_computed_once(spark):
+    # Made-up rows, two for each item; the accumulator counts how often one is computed.
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(200).select(F.col("id").alias("n"), (F.col("id") % 100).alias("item"), F.lit(DAY).alias("at")) \
+        .mapInArrow(count, "n long, item long, at timestamp")
+    states = spark.range(100).select(F.col("id").alias("item"), F.lit(DAY).alias("since"), F.col("id").alias("seq"),
+                                     (F.col("id") * 3).alias("price"))
+    got = as_of_join(rows, states, "item", "at", "since", "seq", {"found": "price"}).collect()
+    assert len(got) == 200 and all(r["found"] == 3 * r["item"] for r in got)
+    assert seen.value == 200
