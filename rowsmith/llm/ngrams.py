op3: look up all pairs of a filter bucket together

Symptom: Scoring texts under the word pair model spent about two fifths of its task time looking up pairs in the Bloom filter, and its CPU time grew faster than the corpus.
Evidence: On 0.51 GB the two lookup stages took 57 s and 55 s of task time. The run took 456 s of Python CPU and 81 s of JVM CPU a GB, and CPU time grew with the input's power 1.30. Each block of texts looked up each bucket's pairs by itself, and a larger corpus leaves fewer pairs for each of these lookups.
Fix: All blocks in a batch look up their pairs of one bucket at once, in that bucket's own filter, so nothing is worked out per pair to find the filter. The filter's bits and the scores are the same. The driver no longer keeps a slice of the filter while tasks read it.
Effect: at 0.6 GB of input CPU 796 -> 703 s, shuffle 1.50 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 18067 -> 4824 s, shuffle 15.54 -> 15.54 GB, spill 0.00 -> 0.00 GB, read 25.67 -> 25.67 GB, longest task 99 -> 47 s, peak JVM execution memory of a task 371 -> 371 MB; with hot keys, at 0.6 GB of input CPU 362 -> 320 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -32,6 +32,8 @@ _PAIR_BITS = 48
 BITS_PER_ENTRY, PROBES = 16, 8
 #: Largest part of the filter that is broadcast at once.
 SLICE_BYTES = 48 << 20
+#: Pairs that are looked up in the filter together.
+_PROBED_PAIRS = 1 << 17
 #: Share of the pair model in a probability; the rest is the single word's.
 PAIR_WEIGHT = 0.1
 SCORES = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -50,8 +52,8 @@ def pair_prints(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(64 - _PAIR_BITS)
 
 
-def _positions(pairs: np.ndarray, level: int, probe: int, size: np.ndarray) -> np.ndarray:
-    return mix(pairs + np.uint64((level << 56) + (probe << 50))) % size.astype(np.uint64)
+def _positions(pairs: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
+    return (mix(pairs + np.uint64((level << 56) + (probe << 50))) % np.uint64(size)).view(np.int64)
 
 
 def build_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -62,23 +64,43 @@ def build_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     for level in range(1, int(levels.max(initial=0)) + 1):
         held = pairs[levels >= level]
         for probe in range(PROBES):
-            bits[_positions(held, level, probe, np.full(1, size))] = True
+            bits[_positions(held, level, probe, size)] = True
     return np.packbits(bits, bitorder="little")
 
 
-def read_counts(pairs: np.ndarray, start: np.ndarray, size: np.ndarray, filters: np.ndarray) -> np.ndarray:
-    """Counts of pairs, rounded down to a power of two, 0 for pairs never seen."""
+def read_counts(pairs: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    """Counts of pairs in one filter, rounded down to a power of two, 0 for pairs never seen."""
     found = np.zeros(len(pairs))
-    row, level = np.arange(len(pairs)), 1
-    while len(row) and level <= 64:
-        for probe in range(PROBES):
-            at = _positions(pairs[row], level, probe, size[row]).astype(np.int64)
-            row = row[(filters[start[row] + (at >> 3)] >> (at & 7).astype(np.uint8)) & 1 == 1]
-        found[row] = 2.0 ** (level - 1)
-        level += 1
+    for start in range(0, len(pairs), _PROBED_PAIRS):
+        left = pairs[start: start + _PROBED_PAIRS]
+        row, level = np.arange(start, start + len(left)), 1
+        while len(left) and level <= 64:
+            for probe in range(PROBES):
+                at = _positions(left, level, probe, len(bits) * 8)
+                held = (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+                left, row = left[held], row[held]
+            found[row] = 2.0 ** (level - 1)
+            level += 1
     return found
 
 
+def pair_levels(asked: pa.RecordBatch, filters: dict[int, bytes]) -> pa.Array:
+    """For each row of ``asked``, the filter levels of its pairs, a byte each and 0 for pairs never seen.
+
+    All blocks look up their pairs of one bucket together: the more blocks there
+    are, the fewer pairs each has in a bucket.
+    """
+    buckets, levels = asked.column("bucket").to_numpy(), [b""] * len(asked)
+    for bucket in np.unique(buckets).tolist():
+        rows = np.flatnonzero(buckets == bucket).tolist()
+        pairs = [np.cumsum(numbers(asked.column("pairs")[r].as_py(), np.uint64), dtype=np.uint64) for r in rows]
+        counts = read_counts(np.concatenate(pairs), np.frombuffer(filters[bucket], dtype=np.uint8))
+        ends = np.cumsum([len(p) for p in pairs])
+        for r, part in zip(rows, np.split(np.frexp(counts)[1].astype(np.uint8), ends[:-1])):
+            levels[r] = part.tobytes()
+    return pa.array(levels, pa.binary())
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Tokens of a few million words at a time, numbered by their order among the block's words."""
     held, size = [], 0
@@ -194,28 +216,17 @@ def score(docs: DataFrame, learn: Column, slice_bytes: int = SLICE_BYTES) -> Dat
             yield pa.RecordBatch.from_arrays([pa.array([b["block"]]), *(pa.array([p]) for p in packed)],
                                              ["block", "ids", "size", "words", "tokens"])
 
-    edges = np.array([b * (1 << _PAIR_BITS) // buckets for b in range(1, buckets)], dtype=np.uint64)
-
     def ask(buckets_here: list[int]) -> DataFrame:
         """The answers of one slice of the filter: for each block the level of every pair, in order."""
-        rows = counted.where("block is null").where(F.col("bucket").isin(buckets_here)) \
-            .select("bucket", "filter").collect()
-        bits = {r["bucket"]: np.frombuffer(r["filter"], dtype=np.uint8) for r in rows}
-        lengths = np.array([len(bits.get(b, b"")) for b in range(buckets)], dtype=np.int64)
-        joined = np.concatenate([np.zeros(0, dtype=np.uint8), *(bits[b] for b in sorted(bits))])
-        shared = docs.sparkSession.sparkContext.broadcast((np.cumsum(lengths) - lengths, lengths * 8, joined))
+        filters = counted.where("block is null").where(F.col("bucket").isin(buckets_here)).select("bucket", "filter")
+        # The driver keeps no copy of the slice while it is read.
+        shared = docs.sparkSession.sparkContext.broadcast({r["bucket"]: r["filter"] for r in filters.collect()})
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            first, size, filters = shared.value
             for batch in batches:
-                levels = []
-                for packed in batch.column("pairs"):
-                    pairs = np.cumsum(numbers(packed.as_py(), np.uint64), dtype=np.uint64)
-                    bucket = np.searchsorted(edges, pairs, side="right")
-                    counts = read_counts(pairs, first[bucket], size[bucket], filters)
-                    levels.append(np.frexp(counts)[1].astype(np.uint8).tobytes())
-                yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("block", "bucket", "counts")),
-                                                  pa.array(levels, pa.binary())], ["block", "bucket", "counts", "levels"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c) for c in ("block", "bucket", "counts")), pair_levels(batch, shared.value)],
+                    ["block", "bucket", "counts", "levels"])
 
         answers = cut_lineage(counted.where("block is not null").where(F.col("bucket").isin(buckets_here))
                               .select("block", "bucket", "counts", "pairs")

@@ -5,10 +5,13 @@ import os
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.llm import ngrams
+from rowsmith.llm.bytetext import planes
 
 from tests.conftest import data_root
 
@@ -55,3 +58,22 @@ def test_pairs_seen_once_count(spark):
     parts = [(2 / 2, 2), (1 / 2, 1), (1 / 1, 2)]
     expected = sum(math.log10(0.1 * pair + 0.9 * (count + 1) / 11) for pair, count in parts)
     assert {r["doc_id"]: r["score"] for r in scored}[3] == pytest.approx(expected, rel=1e-9)
+
+
+def test_blocks_look_up_their_pairs_together(monkeypatch):
+    # Made-up pairs of two buckets, asked for by forty blocks; one block has none.
+    known = {b: np.arange(b * 10_000, b * 10_000 + 3000, dtype=np.uint64) for b in (0, 1)}
+    times = np.arange(3000) % 9
+    filters = {b: ngrams.build_filter(pairs, times).tobytes() for b, pairs in known.items()}
+    rows = [(n % 2, known[n % 2][n * 70: n * 70 + 100] if n else known[0][:0]) for n in range(40)]
+    asked = pa.table({"bucket": [b for b, _ in rows],
+                      "pairs": [planes(np.diff(p, prepend=np.uint64(0))) for _, p in rows]}).to_batches()[0]
+    lookups, read = [], ngrams.read_counts
+    monkeypatch.setattr(ngrams, "read_counts", lambda pairs, bits: lookups.append(len(pairs)) or read(pairs, bits))
+    levels = ngrams.pair_levels(asked, filters).to_pylist()
+    assert len(lookups) == 2
+    found = [(level, int(times[p - b * 10_000]).bit_length())
+             for (b, pairs), row in zip(rows, levels, strict=True) for p, level in zip(pairs.tolist(), row, strict=True)]
+    # A filter may give a pair too high a level by chance, never one too low.
+    assert len(found) == 3900 and all(level >= true for level, true in found)
+    assert sum(level > true for level, true in found) < 20
