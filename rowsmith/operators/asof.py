@@ -55,6 +55,7 @@ def _found_over_tasks(df: DataFrame) -> DataFrame:
     earlier = df.sparkSession.createDataFrame(before, f"_range int, _earlier {kind}")
 
     so_far = r.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return r.df.join(F.broadcast(earlier), "_range").withColumn(
+    # Sorted rows of one key compress so well that Spark would join many ranges into one task.
+    return r.df.repartition(r.n_ranges, "_range").join(F.broadcast(earlier), "_range").withColumn(
         "_found", F.coalesce(F.last("_state", ignorenulls=True).over(so_far), F.col("_earlier"))) \
         .select(*df.columns, "_found")

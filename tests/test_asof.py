@@ -65,3 +65,14 @@ def test_rows_are_computed_once(spark):
     got = as_of_join(rows, states, "item", "at", "since", "seq", {"found": "price"}).collect()
     assert len(got) == 200 and all(r["found"] == 3 * r["item"] for r in got)
     assert seen.value == 200
+
+
+def test_ranges_of_a_busy_key_stay_apart(spark, several_ranges, monkeypatch):
+    # Made-up rows of a single item.
+    monkeypatch.setattr(ordering, "LARGE_GROUP", 0)
+    rows = spark.range(4000).select(F.col("id").alias("n"), F.lit(1).alias("item"), F.lit(DAY).alias("at"))
+    states = spark.createDataFrame([(1, DAY, 1, 5)], "item int, since timestamp, seq long, price long")
+    got = as_of_join(rows, states, "item", "at", "since", "seq", {"found": "price"})
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert got.rdd.getNumPartitions() >= 8
+    assert got.where("found = 5").count() == 4000
